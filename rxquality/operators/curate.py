@@ -60,7 +60,7 @@ MEMBER_COLUMNS = ["member_id", "contract_id", "plan_id", "state_code", "birth_ye
                   "enrollment_end_date", "is_active", "continuous_enrollment_days",
                   "enrolled_full_year"]
 
-CONTRACT_ID_RE = r"^H[0-9]{4}$"
+CONTRACT_ID_RE = r"^H[0-9]{4}\z"
 
 
 def member_base(raw_members: DataFrame) -> DataFrame:

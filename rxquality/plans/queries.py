@@ -8,8 +8,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.masks import mask_member_id
+from ..operators import approx as A
+from ..operators import audit as AU
 from ..operators import curate as C
+from ..operators import definitions as D
+from ..operators import gaps as G
+from ..operators import governance as Gov
 from ..operators import measures as M
+from ..operators import outreach as O
+from ..operators import quality as Q
+from ..operators import reports as R
+from ..operators import router as RT
+from ..operators import search as S
+from ..sources.ingest import ingest_report
 from .pipeline import AS_OF, Pipeline
 
 
@@ -118,3 +130,326 @@ def build_contract_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def build_member_risk_profile(spark: SparkSession, base: str) -> DataFrame:
     return _p(spark, base).profile()
+
+
+# ---------------------------------------------------------------- gap and risk reports
+
+def open_gaps_topk(spark: SparkSession, base: str, contract: str | None = None,
+                   measure: str | None = None, year: int = 2024, min_risk: str = "0.000",
+                   limit: int | None = 100) -> DataFrame:
+    return G.open_gaps_topk(_p(spark, base).fact(), contract, measure, year, min_risk, limit)
+
+
+def gap_summary(spark: SparkSession, base: str, contract: str | None = None,
+                measure: str | None = None, year: int = 2024, min_risk: str = "0.000",
+                limit: int | None = 100) -> DataFrame:
+    return G.gap_summary(_p(spark, base).fact(), contract, measure, year, min_risk, limit)
+
+
+def ranked_risk_profiles(spark: SparkSession, base: str, contract: str | None = None,
+                         year: int = 2024, tier: str | None = None) -> DataFrame:
+    return G.ranked_risk_profiles(_p(spark, base).profile(), contract, year, tier)
+
+
+def risk_summary(spark: SparkSession, base: str, contract: str | None = None, year: int = 2024,
+                 tier: str | None = None) -> DataFrame:
+    return G.risk_summary(_p(spark, base).profile(), contract, year, tier)
+
+
+def adherence_history(spark: SparkSession, base: str, member: str | None = None,
+                      year: int = 2024) -> DataFrame:
+    return G.adherence_history(_p(spark, base).fact(), member, year)
+
+
+def profile_with_facts(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return G.profile_with_facts(p.profile(), p.fact())
+
+
+def risk_metrics(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return G.risk_metrics(p.profile(), p.fact())
+
+
+def gap_rate(spark: SparkSession, base: str) -> DataFrame:
+    return G.gap_rate(_p(spark, base).fact())
+
+
+def high_risk_member_count(spark: SparkSession, base: str) -> DataFrame:
+    return G.high_risk_member_count(_p(spark, base).profile())
+
+
+def gap_count_anomalies(spark: SparkSession, base: str, z: float = 2.0) -> DataFrame:
+    return G.gap_count_anomalies(G.gap_rate(_p(spark, base).fact()), z)
+
+
+def high_risk_worklist(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    p = _p(spark, base)
+    return G.high_risk_worklist(p.fact(), p.claims(), p.profile(), year)
+
+
+# ---------------------------------------------------------------- outreach
+
+def intervention_history(spark: SparkSession, base: str) -> DataFrame:
+    return O.intervention_history(_p(spark, base).interventions())
+
+
+def formulary_alternatives(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    p = _p(spark, base)
+    return O.formulary_alternatives(p.claims(), p.raw.raw_drug_reference, year)
+
+
+def flag_evidence(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return O.flag_evidence(p.fact(), p.claims())
+
+
+def intervention_rationale(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return O.intervention_rationale(p.raw.agent_audit_log, p.raw.raw_document_chunks)
+
+
+def build_intervention_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    return _p(spark, base).recommendations()
+
+
+def apply_reviews(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return O.apply_reviews(p.recommendations(), p.raw.review_decisions)
+
+
+def member_outreach_list(spark: SparkSession, base: str, role: str = "ANALYST",
+                         user: str = "analyst_007", year: int = 2024,
+                         limit: int | None = 100) -> DataFrame:
+    """One user's outreach list: top open gaps in granted contracts, first action,
+    member ids masked for the role after every join."""
+    p = _p(spark, base)
+    gaps = Gov.contract_row_filter(G.open_gaps_topk(p.fact(), year=year, limit=limit),
+                                   p.raw.contract_user_access_map, role, user)
+    first = (p.recommendations().filter((F.col("measurement_year") == year)
+                                        & (F.col("recommendation_rank") == 1))
+             .select("member_id", F.col("recommendation_type").alias("first_action")))
+    return (gaps.join(first, "member_id", "left")
+            .select("contract_id", "gap_rank",
+                    mask_member_id("member_id", role).alias("member_id"),
+                    "measure_code", "risk_score", "first_action"))
+
+
+# ---------------------------------------------------------------- ingestion and quality
+
+def ingest_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_report(spark, base)
+
+
+def load_measure_definitions(spark: SparkSession, base: str) -> DataFrame:
+    """First load into an empty table, then a second load of the same rows:
+    the result is unchanged by the rerun."""
+    incoming = _p(spark, base).definitions()
+    empty = spark.createDataFrame([], incoming.schema)
+    once = D.load_measure_definitions(incoming, empty)
+    return D.load_measure_definitions(incoming, once)
+
+
+def recompute_late_claim_years(spark: SparkSession, base: str,
+                               cutoff: str = "2024-12-31 00:00:00") -> DataFrame:
+    cut = dt.datetime.fromisoformat(cutoff)
+    return Q.late_claim_years(_p(spark, base).raw.raw_pharmacy_claims, cut)
+
+
+def orphan_claims(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return Q.orphan_claims(p.raw.raw_pharmacy_claims, p.raw.raw_members, p.members())
+
+
+def member_quality_checks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return Q.member_quality_checks(_p(spark, base).raw.raw_members, as_of)
+
+
+def claim_quality_checks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    p = _p(spark, base)
+    members = p.members() if as_of == AS_OF else C.curate_members(p.raw.raw_members, as_of)
+    return Q.claim_quality_checks(p.raw.raw_pharmacy_claims, members, as_of)
+
+
+def known_issue_profile(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    p = _p(spark, base)
+    return Q.known_issue_profile(p.raw.raw_members, p.raw.raw_pharmacy_claims, as_of)
+
+
+# ---------------------------------------------------------------- governance
+
+def governed_claims_view(spark: SparkSession, base: str, role: str = "ANALYST",
+                         user: str = "analyst_007") -> DataFrame:
+    p = _p(spark, base)
+    return Gov.governed_claims_view(p.claims(), p.raw.contract_user_access_map, role, user)
+
+
+def governed_risk_profiles(spark: SparkSession, base: str, role: str = "ANALYST",
+                           user: str = "analyst_007") -> DataFrame:
+    p = _p(spark, base)
+    return Gov.governed_risk_profiles(p.profile(), p.raw.contract_user_access_map, role, user)
+
+
+def tokenize_member_ids(spark: SparkSession, base: str, key: str = "audit-extract-key") -> DataFrame:
+    return Gov.tokenize_member_ids(_p(spark, base).profile(), key)
+
+
+def redact_gap_evidence(spark: SparkSession, base: str) -> DataFrame:
+    return Gov.redact_gap_evidence(_p(spark, base).raw.raw_patient_safety_gaps)
+
+
+def chunk_phi_screen(spark: SparkSession, base: str) -> DataFrame:
+    return Gov.chunk_phi_screen(_p(spark, base).raw.raw_document_chunks)
+
+
+# ---------------------------------------------------------------- performance
+
+def contract_performance(spark: SparkSession, base: str, contract: str = "ALL", year: int = 2024,
+                         measure: str | None = None) -> DataFrame:
+    return R.contract_performance(_p(spark, base).summary(), contract, year, measure)
+
+
+def stars_trend(spark: SparkSession, base: str, contract: str = "ALL", measure: str | None = None,
+                start_year: int = 2022, end_year: int = 2024, k: int = 11) -> DataFrame:
+    return R.stars_trend(_p(spark, base).summary(), contract, measure, start_year, end_year, k)
+
+
+def yoy_rate_change(spark: SparkSession, base: str) -> DataFrame:
+    return R.yoy_rate_change(_p(spark, base).summary())
+
+
+def performance_with_definitions(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return R.performance_with_definitions(p.summary(), p.definitions()).select(
+        "contract_id", "measure_code", "measurement_year", "measure_rate",
+        "estimated_star_rating", "measure_name", "measure_domain", "star_rating_direction",
+        "spec_confirmed")
+
+
+def performance_metrics(spark: SparkSession, base: str,
+                        by: tuple[str, ...] = ("measure_domain", "measurement_year")) -> DataFrame:
+    p = _p(spark, base)
+    return R.performance_metrics(R.performance_with_definitions(p.summary(), p.definitions()), by)
+
+
+def gap_closure_rate(spark: SparkSession, base: str) -> DataFrame:
+    return R.gap_closure_rate(_p(spark, base).summary())
+
+
+def gap_closure_impact(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    p = _p(spark, base)
+    return R.gap_closure_impact(p.summary(), p.definitions(), n)
+
+
+def performance_alerts(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return R.performance_alerts(p.summary(), p.definitions())
+
+
+def segment_breakdown(spark: SparkSession, base: str, measure: str = M.PDC_STATIN,
+                      year: int = 2024) -> DataFrame:
+    return R.segment_breakdown(_p(spark, base).fact(), measure, year)
+
+
+def provider_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    p = _p(spark, base)
+    return R.provider_scorecard(p.fact(), p.claims())
+
+
+# ---------------------------------------------------------------- definitions
+
+def measure_definition_lookup(spark: SparkSession, base: str, codes=D.DEFAULT_CODES,
+                              year: int | None = None) -> DataFrame:
+    return D.measure_definition_lookup(spark, _p(spark, base).definitions(), codes, year)
+
+
+def measure_versions(spark: SparkSession, base: str) -> DataFrame:
+    return D.measure_versions(_p(spark, base).definitions())
+
+
+def measure_version_diff(spark: SparkSession, base: str) -> DataFrame:
+    return D.measure_version_diff(_p(spark, base).definitions())
+
+
+# ---------------------------------------------------------------- documents and search
+
+def chunk_documents(spark: SparkSession, base: str, size: int = 8192,
+                    overlap: int = 0) -> DataFrame:
+    return S.chunk_documents(_p(spark, base).raw.documents, size, overlap)
+
+
+def search_terms(spark: SparkSession, base: str) -> DataFrame:
+    return S.search_terms(_p(spark, base).raw.raw_document_chunks)
+
+
+def search_chunks(spark: SparkSession, base: str, doc_type: str | None = None) -> DataFrame:
+    p = _p(spark, base)
+    return S.search_chunks(p.raw.agent_calls, p.raw.raw_document_chunks, doc_type)
+
+
+def vector_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return S.vector_search(_p(spark, base).raw.embeddings, k)
+
+
+def approx_members_by_pharmacy(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_members_by_pharmacy(_p(spark, base).raw.raw_pharmacy_claims)
+
+
+def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_latency_quantiles(_p(spark, base).raw.agent_audit_log)
+
+
+# ---------------------------------------------------------------- assistant traffic
+
+def classify_intent(spark: SparkSession, base: str) -> DataFrame:
+    return AU.classify_intent(_p(spark, base).raw.agent_calls)
+
+
+def routing_agreement(spark: SparkSession, base: str) -> DataFrame:
+    return AU.routing_agreement(_p(spark, base).raw.agent_calls)
+
+
+def learned_intent_router(spark: SparkSession, base: str) -> DataFrame:
+    return RT.learned_intent_router(_p(spark, base).raw.agent_calls)
+
+
+def normalize_responses(spark: SparkSession, base: str) -> DataFrame:
+    return AU.normalize_responses(_p(spark, base).raw.agent_calls)
+
+
+def log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
+    return AU.log_agent_responses(_p(spark, base).raw.agent_calls)
+
+
+def evaluate_agent_calls(spark: SparkSession, base: str) -> DataFrame:
+    return AU.evaluate_agent_calls(_p(spark, base).raw.agent_calls)
+
+
+def scan_phi(spark: SparkSession, base: str) -> DataFrame:
+    return AU.scan_phi(_p(spark, base).raw.agent_audit_log)
+
+
+def grounding_score(spark: SparkSession, base: str) -> DataFrame:
+    return AU.grounding_score(_p(spark, base).raw.agent_audit_log)
+
+
+def evaluate_responses(spark: SparkSession, base: str) -> DataFrame:
+    return AU.evaluate_responses(_p(spark, base).raw.agent_audit_log)
+
+
+def evaluation_summary(spark: SparkSession, base: str) -> DataFrame:
+    return AU.evaluation_summary(AU.evaluate_responses(_p(spark, base).raw.agent_audit_log))
+
+
+def issues_by_agent(spark: SparkSession, base: str) -> DataFrame:
+    return AU.issues_by_agent(AU.evaluate_responses(_p(spark, base).raw.agent_audit_log))
+
+
+def audit_usage_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return AU.audit_usage_metrics(_p(spark, base).raw.agent_audit_log)
+
+
+def audit_log_search(spark: SparkSession, base: str, audit_id: str | None = None,
+                     agent: str = AU.GAP, since: str = "2024-10-01 00:00:00",
+                     until: str = "2024-11-01 00:00:00") -> DataFrame:
+    return AU.audit_log_search(_p(spark, base).raw.agent_audit_log, audit_id, agent, since, until)
