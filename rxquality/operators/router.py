@@ -1,41 +1,35 @@
 """A learned question router trained on the agents that screens forced.
 
-Spark ML pipeline: word and character n-gram hashing, TF-IDF and a
-multinomial logistic regression, trained on labelled calls outside a
-hold-out and applied to every call.  Features depend on the message text
-only, so equal texts always get equal predictions.
+Spark ML pipeline: word tokens hashed to term counts and a multinomial naive
+Bayes model, trained in a single distributed pass over the labelled calls
+outside a hold-out, then applied to every call.  Features depend on the
+message text only, so equal texts always get equal predictions.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, is_blank
 
 
-def holdout(audit_id) -> F.Column:
+def holdout(audit_id) -> Column:
     """Calls held out for evaluation: audit ids ending in 0, 1, 2 or 3."""
     c = F.col(audit_id) if isinstance(audit_id, str) else audit_id
     return F.substring(c, -1, 1).isin("0", "1", "2", "3")
 
 
-def router_pipeline(num_features: int = 1 << 16) -> Pipeline:
+def router_pipeline(num_features: int = 1 << 16, smoothing: float = 0.5) -> Pipeline:
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{Nd}]+",
                            toLowercase=True)
-    bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
-    tf_words = HashingTF(inputCol="_words", outputCol="_tf_w", numFeatures=num_features)
-    tf_bi = HashingTF(inputCol="_bigrams", outputCol="_tf_b", numFeatures=num_features)
-    idf_w = IDF(inputCol="_tf_w", outputCol="_idf_w")
-    idf_b = IDF(inputCol="_tf_b", outputCol="_idf_b")
-    features = VectorAssembler(inputCols=["_idf_w", "_idf_b"], outputCol="_features")
-    model = LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=100,
-                               regParam=0.01, elasticNetParam=0.0, family="multinomial")
-    return Pipeline(stages=[words, bigrams, tf_words, tf_bi, idf_w, idf_b, features, model])
+    counts = HashingTF(inputCol="_words", outputCol="_features", numFeatures=num_features)
+    model = NaiveBayes(featuresCol="_features", labelCol="_y", smoothing=smoothing,
+                       modelType="multinomial")
+    return Pipeline(stages=[words, counts, model])
 
 
 def learned_intent_router(calls: DataFrame) -> DataFrame:
@@ -46,7 +40,6 @@ def learned_intent_router(calls: DataFrame) -> DataFrame:
     train = data.filter(F.col("_labelled") & ~holdout("audit_id"))
     indexer = StringIndexer(inputCol="_label", outputCol="_y").fit(train)
     fitted = router_pipeline().fit(indexer.transform(train))
-    scored = fitted.transform(data)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_agent",
                              labels=indexer.labels)
-    return to_label.transform(scored).select("audit_id", "predicted_agent")
+    return to_label.transform(fitted.transform(data)).select("audit_id", "predicted_agent")
