@@ -25,12 +25,16 @@ def _date(d) -> Column:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (NULL is oldest).
 
-    Rows tied on every ordering column are interchangeable; exact repeats
-    collapse.  Runs as a partial + final aggregation.
+    Exact repeats collapse.  Rows tied on every ordering column but differing
+    elsewhere are resolved by the remaining columns in schema order, so a
+    rerun always keeps the same row.  Runs as a partial + final aggregation.
     """
     others = [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    picked = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*order_cols))
+    named = {c for c in order if isinstance(c, str)}
+    tie_break = [F.col(c) for c in others if c not in named]
+    picked = F.max_by(F.struct(*[F.col(c) for c in others]),
+                      F.struct(*order_cols, *tie_break))
     return df.groupBy(*keys).agg(picked.alias("_latest")).select(*keys, "_latest.*")
 
 

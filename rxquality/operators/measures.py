@@ -206,7 +206,7 @@ def overlap_counts(a: DataFrame, b: DataFrame, group_cols: list[str]) -> DataFra
     """
     def points(df: DataFrame, side: str) -> DataFrame:
         base = df.select(*group_cols, "claim_id", F.col("fill_date").alias("_s"),
-                         F.date_add("fill_date", F.col("days_supply")).alias("_e"),
+                         F.date_add("fill_date", F.col("days_supply").cast("int")).alias("_e"),
                          F.lit(side).alias("side"))
         # (time, order): ends sort before starts on the same day.
         return base.withColumn("_pt", F.explode(F.array(
@@ -279,7 +279,7 @@ def polypharmacy(claims: DataFrame, members: DataFrame, as_of, threshold: int =
     """
     day = as_of if isinstance(as_of, Column) else F.lit(as_of)
     active = claims.filter((F.col("fill_date") <= day)
-                           & (F.date_add("fill_date", F.col("days_supply")) > day))
+                           & (F.date_add("fill_date", F.col("days_supply").cast("int")) > day))
     drug = F.coalesce(F.upper(clean_text("drug_name")), F.concat(F.lit("NDC:"), F.col("ndc")))
     counts = (active.groupBy("member_id")
               .agg(F.count_distinct(drug).alias("active_drug_count"))

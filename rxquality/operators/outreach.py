@@ -103,7 +103,7 @@ def year_end_polypharmacy(claims: DataFrame, threshold: int = POLYPHARMACY_THRES
     year only, so every year is computed in one pass keyed by fill year.
     """
     dec31 = F.make_date(F.year("fill_date"), F.lit(12), F.lit(31))
-    active = claims.filter(F.date_add("fill_date", F.col("days_supply")) > dec31)
+    active = claims.filter(F.date_add("fill_date", F.col("days_supply").cast("int")) > dec31)
     drug = F.coalesce(F.upper(clean_text("drug_name")), F.concat(F.lit("NDC:"), F.col("ndc")))
     return (active.groupBy("member_id", F.year("fill_date").alias("measurement_year"))
             .agg(F.count_distinct(drug).alias("active_drug_count"))
