@@ -21,7 +21,9 @@ from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators import router as RT
 from ..operators import search as S
+from ..sources import synth as SY
 from ..sources.ingest import ingest_report
+from ..streaming import jobs as ST
 from .pipeline import AS_OF, Pipeline
 
 
@@ -453,3 +455,43 @@ def audit_log_search(spark: SparkSession, base: str, audit_id: str | None = None
                      agent: str = AU.GAP, since: str = "2024-10-01 00:00:00",
                      until: str = "2024-11-01 00:00:00") -> DataFrame:
     return AU.audit_log_search(_p(spark, base).raw.agent_audit_log, audit_id, agent, since, until)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_ingest_claims(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stream_ingest_claims(spark, base)
+
+
+def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stream_search_terms(spark, base)
+
+
+def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stream_audit_monitor(spark, base)
+
+
+def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
+    return ST.stream_log_agent_responses(spark, base).select(
+        "audit_id", "agent_name", "query_timestamp", "response_summary", "confidence_level",
+        "human_review_required", "latency_ms")
+
+
+# ---------------------------------------------------------------- synthetic data
+
+def synthesize_sample_tables(spark: SparkSession, base: str, n_per_member: int = 15,
+                             seed: int = 42) -> DataFrame:
+    """Seeded sample tables with one synthetic member per distinct member of the
+    raw member feed; returns each generated table's row and member counts."""
+    n = _p(spark, base).raw.raw_members.select("member_id").distinct().count()
+    tables = SY.synthesize_tables(spark, spark.range(n), n_per_member, seed)
+    parts = []
+    for name, df in tables.items():
+        members = (F.count_distinct("member_id") if "member_id" in df.columns
+                   else F.lit(0).cast("long"))
+        parts.append(df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"),
+                            members.alias("members")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
