@@ -38,10 +38,11 @@ def measure_results(members_y: DataFrame, claims: DataFrame, interventions: Data
         return df.select("member_id", code_col.alias("measure_code"), "measurement_year",
                          "in_numerator", pdc.alias("pdc_value"))
 
+    stats = M.member_year_claim_stats(claims, years)
     parts = [
-        shape(M.hrm_measure(members_y, claims, years), M.HRM),
+        shape(M.hrm_measure(members_y, claims, years, stats), M.HRM),
         shape(M.pdc_measure(members_y, claims, defs, years), None),
-        shape(M.supd_measure(members_y, claims, years), M.SUPD),
+        shape(M.supd_measure(members_y, claims, years, stats), M.SUPD),
         shape(M.ddi_measure(members_y, claims, years), M.DDI),
         shape(M.cmr_measure(members_y, interventions, years), M.CMR),
     ]

@@ -70,15 +70,31 @@ def full_year_members(members_y: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- HRM
 
-def hrm_measure(members_y: DataFrame, claims: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+def member_year_claim_stats(claims: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+    """One pass over the claims: per member and year, what HRM and SUPD need.
+
+    ``collect_set`` of diabetes fill dates is bounded by the days of a year
+    and, unlike a distinct count next to other aggregates, keeps the partial
+    (map-side) aggregation.
+    """
+    cls = F.col("therapeutic_class")
+    return (_in_years(claims, years).groupBy("member_id", "measurement_year")
+            .agg(F.count_if(F.col("is_high_risk_elderly") == F.lit(True))
+                 .alias("high_risk_fill_count"),
+                 F.size(F.collect_set(F.when(cls.isin(*DIABETES_CLASSES), F.col("fill_date"))))
+                 .cast("long").alias("diabetes_fill_dates"),
+                 F.max(F.coalesce(cls == STATIN_CLASS, F.lit(False))).alias("statin_fill")))
+
+
+def hrm_measure(members_y: DataFrame, claims: DataFrame, years=DEFAULT_YEARS,
+                stats: DataFrame | None = None) -> DataFrame:
     """High-risk medication in members aged 65 or more.  Lower is better."""
+    stats = member_year_claim_stats(claims, years) if stats is None else stats
     denom = full_year_members(members_y).filter(
         (F.col("measurement_year") - F.col("birth_year")) >= 65)
-    fills = (_in_years(claims, years).groupBy("member_id", "measurement_year")
-             .agg(F.count_if(F.col("is_high_risk_elderly") == F.lit(True))
-                  .alias("high_risk_fill_count")))
     count = F.coalesce(F.col("high_risk_fill_count"), F.lit(0)).cast("long")
-    return (denom.join(fills, ["member_id", "measurement_year"], "left")
+    return (denom.join(stats.select("member_id", "measurement_year", "high_risk_fill_count"),
+                       ["member_id", "measurement_year"], "left")
             .select("member_id", "contract_id", "measurement_year",
                     count.alias("high_risk_fill_count"), (count > 0).alias("in_numerator")))
 
@@ -176,18 +192,15 @@ def pdc_measure(members_y: DataFrame, claims: DataFrame, defs: DataFrame,
 
 # ---------------------------------------------------------------- SUPD
 
-def supd_measure(members_y: DataFrame, claims: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+def supd_measure(members_y: DataFrame, claims: DataFrame, years=DEFAULT_YEARS,
+                 stats: DataFrame | None = None) -> DataFrame:
     """Statin use in persons with diabetes.  Higher is better."""
-    cls = F.col("therapeutic_class")
-    stats = (_in_years(claims, years).groupBy("member_id", "measurement_year")
-             .agg(F.count_distinct(F.when(cls.isin(*DIABETES_CLASSES), F.col("fill_date")))
-                  .alias("diabetes_fill_dates"),
-                  F.max(F.coalesce(cls == STATIN_CLASS, F.lit(False))).alias("in_numerator")))
+    stats = member_year_claim_stats(claims, years) if stats is None else stats
     denom = full_year_members(members_y)
     return (denom.join(stats.filter(F.col("diabetes_fill_dates") >= 2),
                        ["member_id", "measurement_year"])
             .select("member_id", "contract_id", "measurement_year", "diabetes_fill_dates",
-                    "in_numerator"))
+                    F.col("statin_fill").alias("in_numerator")))
 
 
 # ---------------------------------------------------------------- DDI

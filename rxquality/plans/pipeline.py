@@ -6,7 +6,7 @@ are written there once (Parquet, the gold tables partitioned by
 ``measurement_year``) and every later query reads them back: the long lineage
 from raw files is cut, a lost executor only recomputes from the written
 tables, and the many reports over the fact do not rebuild it.  Without the
-setting, everything stays one lazy plan.
+setting, the shared tables are persisted (memory and disk) for the session.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import curate as C
@@ -85,6 +85,10 @@ class Pipeline:
                     writer = writer.partitionBy(*partition_by)
                 writer.save(path)
             df = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        else:
+            # No shared folder: keep the table for this session's later queries.
+            # Lost blocks are recomputed from lineage.
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._cache[name] = df
         return df
 
@@ -150,8 +154,4 @@ class Pipeline:
                                members, dt.date(year, 12, 31))
 
 
-def scratch_name(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"
-
-
 __all__ = ["Pipeline", "AS_OF", "YEARS", "M"]
