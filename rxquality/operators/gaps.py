@@ -2,7 +2,9 @@
 
 Top-k lists rank with ``row_number() <= k`` per contract, which Spark plans as
 a partial top-k before the shuffle (WindowGroupLimit), so even a contract
-holding a third of all members ships at most k rows per map task.
+holding a third of all members ships at most k rows per map task.  Full
+rankings (no limit) use ``ranking.rank_within``, which spreads a hot contract
+over many tasks.
 Suppression counts distinct real member ids, never masked ones.
 """
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import decimal_units, mean_half_even
 from . import measures as M
+from .ranking import rank_within
 
 K_ANONYMITY = 11
 HIGH_RISK = "0.750"
@@ -36,14 +39,17 @@ def open_gap_candidates(fact: DataFrame, contract: str | None = None, measure: s
     return df
 
 
+def gap_order() -> list[Column]:
+    """Highest risk first, then member and measure code ascending (a total order)."""
+    return [F.col("risk_score").desc(), F.col("member_id").asc(), F.col("measure_code").asc()]
+
+
 def _ranked_gaps(fact: DataFrame, contract, measure, year, min_risk, limit) -> DataFrame:
     cands = open_gap_candidates(fact, contract, measure, year, min_risk)
-    w = Window.partitionBy("contract_id").orderBy(F.col("risk_score").desc(), "member_id",
-                                                  "measure_code")
-    ranked = cands.withColumn("gap_rank", F.row_number().over(w))
-    if limit is not None:
-        ranked = ranked.filter(F.col("gap_rank") <= limit)
-    return ranked
+    if limit is None:
+        return rank_within(cands, ["contract_id"], gap_order(), "gap_rank")
+    w = Window.partitionBy("contract_id").orderBy(*gap_order())
+    return cands.withColumn("gap_rank", F.row_number().over(w)).filter(F.col("gap_rank") <= limit)
 
 
 def open_gaps_topk(fact: DataFrame, contract: str | None = None, measure: str | None = None,
@@ -92,11 +98,12 @@ def ranked_risk_profiles(profile: DataFrame, contract: str | None = None, year:
     rows = matching_profiles(profile, contract, year, tier)
     visible = (rows.groupBy("contract_id").agg(F.count("*").alias("_n"))
                .filter(F.col("_n") >= k).select("contract_id"))
-    w = Window.partitionBy("contract_id").orderBy(F.col("overall_risk_score").desc_nulls_last(),
-                                                  "member_id")
-    return (rows.join(visible, "contract_id", "left_semi")
-            .select("contract_id", F.row_number().over(w).alias("risk_rank"), "member_id",
-                    "overall_risk_score", "priority_tier", "open_gap_count"))
+    order = [F.col("overall_risk_score").desc_nulls_last(), F.col("member_id").asc()]
+    shown = rows.join(visible, "contract_id", "left_semi").select(
+        "contract_id", "member_id", "overall_risk_score", "priority_tier", "open_gap_count")
+    return rank_within(shown, ["contract_id"], order, "risk_rank").select(
+        "contract_id", "risk_rank", "member_id", "overall_risk_score", "priority_tier",
+        "open_gap_count")
 
 
 def risk_summary(profile: DataFrame, contract: str | None = None, year: int = 2024,

@@ -106,3 +106,17 @@ def test_dedup_is_idempotent_and_partition_independent(spark, sf001):
     assert once.exceptAll(again.select(*cols)).count() == 0
     assert once.exceptAll(shuffled.select(*cols)).count() == 0
     assert once.count() == raw.select("claim_id").distinct().count()
+
+
+def test_distributed_rank_equals_window(spark):
+    from rxquality.operators.ranking import rank_within, window_rank
+
+    # One hot group holding most rows, several small ones, ties in the score.
+    rows = [("hot", i % 7, f"m{i:05d}") for i in range(3000)]
+    rows += [(f"g{j}", i % 3, f"m{i:05d}") for j in range(5) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, score int, member string")
+    order = [F.col("score").desc(), F.col("member").asc()]
+    a = rank_within(df, ["g"], order, "r", partitions=6)
+    b = window_rank(df, ["g"], order, "r")
+    assert a.count() == df.count()
+    assert a.exceptAll(b.select(*a.columns)).count() == 0
