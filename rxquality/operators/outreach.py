@@ -87,7 +87,8 @@ def intervention_rationale(audit_log: DataFrame, chunks: DataFrame) -> DataFrame
              .filter(F.col("source").isNotNull())
              .groupBy("audit_id", "source").agg(F.count("*").cast("int").alias("citations")))
     docs = chunks.groupBy("doc_id").agg(
-        F.min_by(F.struct("doc_title", "doc_type"), F.struct("chunk_sequence", "chunk_id"))
+        F.min_by(F.struct("doc_title", "doc_type"),
+                 F.struct(F.col("chunk_sequence").isNull(), "chunk_sequence", "chunk_id"))
         .alias("_first"))
     joined = cited.join(docs, cited.source == docs.doc_id, "left")
     return joined.select("audit_id", "source", "citations",
