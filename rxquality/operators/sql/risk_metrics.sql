@@ -8,13 +8,13 @@ profile AS (
 ),
 p AS (
     SELECT pr.contract_id, pr.measurement_year, count(*) AS members,
-           avg(CAST(pr.overall_risk_score AS DOUBLE)) AS avg_overall_risk, sum(pr.open_gaps) AS total_open_gaps,
+           CAST(sum(pr.overall_risk_score) AS DOUBLE) / count(pr.overall_risk_score) AS avg_overall_risk, sum(pr.open_gaps) AS total_open_gaps,
            sum(coalesce(iv.n, 0)) AS total_interventions
     FROM profile pr LEFT JOIN iv ON iv.member_id = pr.member_id AND iv.y = pr.measurement_year
     GROUP BY ALL
 ),
-f AS (SELECT contract_id, measurement_year, avg(CAST(pdc_value AS DOUBLE)) AS avg_pdc_value,
-             avg(CAST(risk_score AS DOUBLE)) AS avg_fact_risk FROM fact GROUP BY ALL)
+f AS (SELECT contract_id, measurement_year, CAST(sum(pdc_value) AS DOUBLE) / nullif(count(pdc_value), 0) AS avg_pdc_value,
+             CAST(sum(risk_score) AS DOUBLE) / nullif(count(risk_score), 0) AS avg_fact_risk FROM fact GROUP BY ALL)
 SELECT p.contract_id, p.measurement_year, CAST(p.members AS BIGINT) AS members, p.avg_overall_risk,
        CAST(p.total_open_gaps AS BIGINT) AS total_open_gaps, CAST(p.total_interventions AS BIGINT) AS total_interventions,
        f.avg_pdc_value, f.avg_fact_risk
