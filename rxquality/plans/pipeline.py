@@ -28,7 +28,7 @@ AS_OF = dt.date(2024, 12, 31)
 YEARS = (2022, 2023, 2024)
 
 
-def _code_version() -> str:
+def _source_hash() -> str:
     """Hash of this package's source, so materialised tables follow code changes."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.sha1()
@@ -40,7 +40,12 @@ def _code_version() -> str:
     return h.hexdigest()[:12]
 
 
-_CODE_VERSION = _code_version()
+_CODE_VERSION = _source_hash()
+
+
+def code_version() -> str:
+    """Short hash of the library source; keys materialised tables and stream state."""
+    return _CODE_VERSION
 _PIPELINES: dict[tuple, "Pipeline"] = {}
 
 

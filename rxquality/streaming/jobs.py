@@ -24,6 +24,7 @@ from ..operators import audit as AU
 from ..operators import curate as C
 from ..operators import search as S
 from ..functions.text import phi_issues
+from ..plans.pipeline import code_version
 from ..session import checkpoint_dir
 from ..sources.schemas import SCHEMAS
 
@@ -50,7 +51,13 @@ def stream_root(spark: SparkSession) -> str:
 
 
 def _job_dir(spark: SparkSession, name: str, source: str) -> str:
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """Checkpoint and sink folder of one job over one source.
+
+    Keyed by the source and by the library's code version: a restart of the
+    same code resumes from its checkpoint, while changed logic starts a new
+    stream rather than resuming state written by different code.
+    """
+    key = hashlib.sha1((os.path.abspath(source) + "|" + code_version()).encode()).hexdigest()[:12]
     return f"{stream_root(spark)}/streams/{name}-{key}"
 
 
@@ -111,9 +118,10 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
     """Continuous claim loading: drop repeated submissions of the same load,
     check and enrich as curation does, quarantine failures, append the rest.
 
-    Repeats of one (claim, load time) are dropped within a one-day watermark on
-    arrival time (so a load 400 days behind others is never "late"), and each
-    batch is anti-joined with the landing table for repeats beyond that.
+    Exact repeats are dropped within a one-day watermark on arrival time (so a
+    load 400 days behind others is never "late"); each batch keeps one row per
+    (claim, load time) and is anti-joined with the landing table for repeats
+    arriving after the watermark.
     Resubmissions with a new load time are all kept; curation picks the
     current version later.
     """
@@ -123,13 +131,19 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
         spark.read.schema(SCHEMAS["raw_members"]).parquet(f"{base}/raw_members.parquet"), as_of)
     drugs = spark.read.schema(SCHEMAS["raw_drug_reference"]).parquet(
         f"{base}/raw_drug_reference.parquet")
-    stream = (read_table_stream(spark, base, "raw_pharmacy_claims")
-              .withColumn("_arrived_at", F.current_timestamp())
+    raw = read_table_stream(spark, base, "raw_pharmacy_claims")
+    source_columns = raw.columns
+    # Exact repeats are dropped in the stream, keyed on the whole row, with
+    # state kept for one day of arrival time.
+    stream = (raw.withColumn("_arrived_at", F.current_timestamp())
               .withWatermark("_arrived_at", DEDUP_WATERMARK)
-              .dropDuplicatesWithinWatermark(["claim_id", "_load_timestamp"]))
+              .dropDuplicatesWithinWatermark(source_columns))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("_arrived_at").dropDuplicates(["claim_id", "_load_timestamp"])
+        # Differing rows sharing a (claim, load time) pair: keep one, chosen as
+        # curation chooses versions (higher amount, then higher supply).
+        rows = C.latest_per_key(batch.drop("_arrived_at", "_source_system"),
+                                ["claim_id", "_load_timestamp"], ["paid_amount", "days_supply"])
         seen = _written(spark, landing, None, batch_id)
         if seen is not None:
             rows = rows.join(seen.select("claim_id", "_load_timestamp"),

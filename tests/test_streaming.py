@@ -38,7 +38,8 @@ def test_claim_stream_keeps_each_load_once(spark, sf001):
     raw = RawTables(spark, sf001)
     streamed = ST.stream_ingest_claims(spark, sf001)
     members = C.curate_members(raw.raw_members)
-    rows = raw.raw_pharmacy_claims.dropDuplicates(["claim_id", "_load_timestamp"])
+    rows = C.latest_per_key(raw.raw_pharmacy_claims.drop("_source_system"),
+                            ["claim_id", "_load_timestamp"], ["paid_amount", "days_supply"])
     checked = C.check_claims_rows(rows, members, "2024-12-31")
     expected = checked.filter(F.size("failed_rules") == 0).select("claim_id", "_load_timestamp")
     assert _same(streamed.select("claim_id", "_load_timestamp"), expected)
