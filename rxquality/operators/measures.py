@@ -109,14 +109,16 @@ def list_fills(claims: DataFrame, years=DEFAULT_YEARS,
             .filter(F.col("measure_code").isNotNull()))
 
 
-def pdc_shifted_coverage(claims: DataFrame, years=DEFAULT_YEARS,
-                         lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
-    """Covered days per member and list, shifting early refills forward.
+def shifted_supplies(claims: DataFrame, years=DEFAULT_YEARS,
+                     lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
+    """Each list fill with its shifted supply, as day numbers of its year.
 
     Sequential shifting ``end[i] = max(end[i-1], fill[i]) + supply[i]`` has the
     closed form ``end[i] = S[i] + max_{j<=i}(fill[j] - S[j] + supply[j])`` with
     ``S`` the running supply, so two running window aggregates over one sort
-    per (member, list, year) replace any day-by-day expansion.
+    per (member, list, year) replace any day-by-day expansion.  Returns
+    member_id, measure_code, measurement_year, claim_id, fill_date,
+    supply_start, supply_end (exclusive), days_in_year.
     """
     fills = list_fills(claims, years, lists)
     y = F.col("measurement_year")
@@ -130,16 +132,52 @@ def pdc_shifted_coverage(claims: DataFrame, years=DEFAULT_YEARS,
                            F.datediff("fill_date", jan1).cast("long").alias("fill_day"),
                            days.alias("days_in_year")) \
         .withColumn("run_supply", F.sum(supply).over(w))
-    ends = running.withColumn(
-        "end", F.col("run_supply")
-        + F.max(F.col("fill_day") - F.col("run_supply") + supply).over(w))
-    covered = F.greatest(F.lit(0), F.least("end", "days_in_year") - (F.col("end") - supply))
+    end = F.col("run_supply") + F.max(F.col("fill_day") - F.col("run_supply") + supply).over(w)
+    return running.withColumn("supply_end", end).select(
+        "member_id", "measure_code", "measurement_year", "claim_id", "fill_date",
+        (F.col("supply_end") - supply).alias("supply_start"), "supply_end", "days_in_year")
+
+
+def pdc_shifted_coverage(claims: DataFrame, years=DEFAULT_YEARS,
+                         lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
+    """Covered days per member and list, shifting early refills forward."""
+    ends = shifted_supplies(claims, years, lists)
+    covered = F.greatest(F.lit(0), F.least("supply_end", "days_in_year") - F.col("supply_start"))
     return (ends.groupBy("member_id", "measure_code", "measurement_year")
             .agg(F.count("*").alias("fill_count"),
                  F.sum(covered).cast("int").alias("covered_days"),
                  F.first("days_in_year").cast("int").alias("days_in_year")))
 
 
+def adherence_gap_days(claims: DataFrame, years=DEFAULT_YEARS,
+                       lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
+    """Uncovered days and the longest uncovered run per member, list and year.
+
+    Runs are measured on the shifted supplies: before the first supply, between
+    consecutive supplies and after the last one, all within the year.  The
+    shifted supplies are disjoint and ordered, so a ``lag`` of the previous end
+    gives every gap without expanding days.
+    """
+    s = shifted_supplies(claims, years, lists)
+    w = Window.partitionBy("member_id", "measure_code", "measurement_year") \
+        .orderBy("supply_start", "claim_id")
+    d = F.col("days_in_year")
+    prev_end = F.coalesce(F.lag("supply_end").over(w), F.lit(0))
+    gaps = s.select("member_id", "measure_code", "measurement_year", "days_in_year",
+                    F.greatest(F.lit(0), F.least("supply_start", d) - F.least(prev_end, d))
+                    .alias("gap_before"),
+                    F.greatest(F.lit(0), F.least("supply_end", d) - F.col("supply_start"))
+                    .alias("covered"), "supply_end")
+    agg = gaps.groupBy("member_id", "measure_code", "measurement_year").agg(
+        F.first("days_in_year").alias("days_in_year"), F.sum("covered").alias("covered"),
+        F.max("gap_before").alias("inner_gap"), F.max("supply_end").alias("last_end"))
+    trailing = F.greatest(F.lit(0), d - F.least("last_end", d))
+    return agg.select("member_id", "measure_code", "measurement_year",
+                      F.col("covered").cast("int").alias("covered_days"),
+                      (d - F.col("covered")).cast("int").alias("uncovered_days"),
+                      F.greatest("inner_gap", trailing).cast("int").alias("longest_gap_days"))
+
+
 def pdc_simple(claims: DataFrame, years=DEFAULT_YEARS,
                lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
     """Supply inside the year over days in the year (overlaps count twice), capped at 1."""

@@ -495,3 +495,27 @@ def synthesize_sample_tables(spark: SparkSession, base: str, n_per_member: int =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- added reports
+
+def curation_quarantine_report(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Rows curation rejected, per table and failed rule, for the feed owners."""
+    p = _p(spark, base)
+    members = C.curate_members_checked(p.raw.raw_members, as_of)
+    claims = C.curate_claims_checked(p.raw.raw_pharmacy_claims, p.raw.raw_drug_reference,
+                                     members.accepted, as_of)
+
+    def per_rule(df: DataFrame, table: str) -> DataFrame:
+        return (df.select(F.explode("failed_rules").alias("rule_name"))
+                .groupBy("rule_name").agg(F.count("*").alias("rejected_rows"))
+                .select(F.lit(table).alias("table_name"), "rule_name", "rejected_rows"))
+
+    return per_rule(members.quarantined, "members").unionByName(
+        per_rule(claims.quarantined, "pharmacy_claims"))
+
+
+def adherence_gap_days(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Per member and adherence list: uncovered days and the longest uncovered run."""
+    p = _p(spark, base)
+    return M.adherence_gap_days(_year_claims(p, year), [year])

@@ -130,3 +130,13 @@ def test_member_rules_and_cleaning(spark):
     assert ok["A"]["state_code"] == "GA" and ok["A"]["gender_code"] == "F"
     bad = {r["member_id"]: r["failed_rules"] for r in checked.quarantined.collect()}
     assert bad == {"B": ["contract_id_format"], "C": ["birth_year_range"]}
+
+
+def test_adherence_gaps_are_measured_on_shifted_supply(spark):
+    # Jan 1 for 30 days, an early refill on Jan 20 (shifted to Jan 31), then Jun 1.
+    rows = [("a", "m1", "STATIN", D(2024, 1, 1), 30), ("b", "m1", "STATIN", D(2024, 1, 20), 30),
+            ("c", "m1", "STATIN", D(2024, 6, 1), 30)]
+    out = M.adherence_gap_days(claims_df(spark, rows), [2024]).first()
+    # Covered days 0-59 and 152-181; gaps 60-151 (92 days) and 182-365 (184 days).
+    assert out["covered_days"] == 90 and out["uncovered_days"] == 276
+    assert out["longest_gap_days"] == 184
