@@ -68,22 +68,21 @@ def search_chunks(calls: DataFrame, chunks: DataFrame, doc_type: str | None = No
                   k: int = 5) -> DataFrame:
     """Top ``k`` chunks per distinct question by BM25 (k1 1.2, b 0.75).
 
-    Each distinct query term counts once.  Corpus statistics (N chunks, mean
-    length) are one-row aggregates joined on a constant key; the scoring join
-    is on ``term``, and adaptive execution splits hot terms.
+    Each distinct query term counts once.  The corpus size and mean chunk
+    length are two scalars computed first; the scoring join is on ``term``, and
+    adaptive execution splits the partitions of hot terms.
     """
     postings = search_terms(chunks)
     if doc_type is not None:
         postings = postings.filter(F.col("corpus") == doc_type.strip().upper())
     lengths = postings.select("chunk_id", "chunk_length").dropDuplicates(["chunk_id"])
-    stats = lengths.agg(F.count("*").alias("n_chunks"), F.avg("chunk_length").alias("avg_len")) \
-        .withColumn("_one", F.lit(1))
-    doc_freq = (postings.groupBy("term").agg(F.count("*").alias("n_term"))
-                .withColumn("_one", F.lit(1)))
-    n_chunks, n_term = F.col("n_chunks"), F.col("n_term")
-    idf = (doc_freq.join(F.broadcast(stats), "_one")
-           .select("term", "avg_len",
-                   F.log(F.lit(1.0) + (n_chunks - n_term + 0.5) / (n_term + 0.5)).alias("idf")))
+    # Two corpus-wide scalars: the number of chunks and their mean length.
+    stats = lengths.agg(F.count("*").alias("n"), F.avg("chunk_length").alias("avg")).first()
+    n_chunks, avg_len = F.lit(float(stats["n"])), F.lit(float(stats["avg"] or 0.0))
+    n_term = F.col("n_term")
+    idf = (postings.groupBy("term").agg(F.count("*").alias("n_term"))
+           .select("term", F.log(F.lit(1.0) + (n_chunks - n_term + 0.5) / (n_term + 0.5))
+                   .alias("idf")))
     queries = (calls.select(clean_text("message_text").alias("query_text"))
                .filter(F.col("query_text").isNotNull()).distinct()
                .select("query_text", F.explode(F.array_distinct(terms_of("query_text")))
@@ -91,7 +90,7 @@ def search_chunks(calls: DataFrame, chunks: DataFrame, doc_type: str | None = No
     f = F.col("term_count").cast("double")
     d = F.col("chunk_length").cast("double")
     part = F.col("idf") * f * (BM25_K1 + 1) / (
-        f + BM25_K1 * (1 - BM25_B + BM25_B * d / F.col("avg_len")))
+        f + BM25_K1 * (1 - BM25_B + BM25_B * d / avg_len))
     scored = (queries.join(postings.select("chunk_id", "term", "term_count", "chunk_length"),
                            "term")
               .join(idf, "term")
