@@ -141,3 +141,17 @@ def test_redaction_counts(spark):
 def test_latency_is_floored(spark):
     out = AU.log_agent_responses(_calls(spark, [("a", None, "hi", None)])).first()
     assert out["latency_ms"] == 1500 and out["response_summary"] == AU.NO_RESPONSE
+
+
+def test_chunk_screen_flags_identifier_text(spark):
+    from rxquality.sources.schemas import RAW_DOCUMENT_CHUNKS
+
+    t0 = dt.datetime(2024, 7, 1)
+    # Made-up chunk texts: one carries a labelled member id, one is clean, one is NULL.
+    rows = [("c1", "d1", "T", " policy ", None, None, None, 2024, None, 0, "member_id: 12345 noted", t0),
+            ("c1", "d1", "T", " policy ", None, None, None, 2024, None, 0, "member_id: 12345 noted", t0),
+            ("c2", "d1", "T", "POLICY", None, None, None, 2024, None, 1, "aggregate counts only", t0),
+            ("c3", "d2", "T", "POLICY", None, None, None, 2024, None, 0, None, t0)]
+    out = GOV.chunk_phi_screen(spark.createDataFrame(rows, RAW_DOCUMENT_CHUNKS)).collect()
+    assert [(r["chunk_id"], r["doc_type"], r["phi_issues"]) for r in out] == [
+        ("c1", "POLICY", ["Potential unmasked member ID in response"])]
