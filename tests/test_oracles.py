@@ -20,6 +20,8 @@ def _norm(v):
         return round(float(v), 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
