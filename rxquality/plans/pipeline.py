@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import threading
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ def code_version() -> str:
     """Short hash of the library source; keys materialised tables and stream state."""
     return _CODE_VERSION
 _PIPELINES: dict[tuple, "Pipeline"] = {}
+_PIPELINES_LOCK = threading.Lock()
 
 
 class Pipeline:
@@ -57,6 +59,7 @@ class Pipeline:
         self.spark = spark
         self.raw = RawTables(spark, base)
         self._cache: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
         root = checkpoint_dir(spark) if materialize else None
         if root:
             key = hashlib.sha1((os.path.abspath(base) + "|" + self.raw.fingerprint() + "|"
@@ -69,13 +72,18 @@ class Pipeline:
     def for_dir(cls, spark: SparkSession, base: str) -> "Pipeline":
         """One pipeline per session and folder, so tables are built once."""
         key = (id(spark), os.path.abspath(base), checkpoint_dir(spark))
-        if key not in _PIPELINES:
-            _PIPELINES[key] = cls(spark, base)
-        return _PIPELINES[key]
+        with _PIPELINES_LOCK:
+            if key not in _PIPELINES:
+                _PIPELINES[key] = cls(spark, base)
+            return _PIPELINES[key]
 
     # ------------------------------------------------------------ plumbing
 
     def _table(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        with self._lock:
+            return self._build_table(name, build, partition_by)
+
+    def _build_table(self, name: str, build, partition_by: list[str] | None) -> DataFrame:
         if name in self._cache:
             return self._cache[name]
         df = build()
