@@ -149,6 +149,23 @@ def members_by_year(raw_members: DataFrame, years: list[int]) -> DataFrame:
             .select("*", *_member_year_columns(year)))
 
 
+def members_by_year_from_curated(members: DataFrame, years: list[int]) -> DataFrame:
+    """``members_by_year`` from members already curated as of the last year.
+
+    Only the birth-year rule depends on the year and it only relaxes as the
+    year grows, so members accepted as of the last year include every earlier
+    year's; each is expanded and re-checked against its year.
+    """
+    base_cols = ["member_id", "contract_id", "plan_id", "state_code", "birth_year",
+                 "gender_code", "low_income_subsidy_code", "enrollment_start_date",
+                 "enrollment_end_date", "is_active"]
+    expanded = members.select(*base_cols).withColumn(
+        "measurement_year", F.explode(F.array(*[F.lit(int(y)) for y in years])))
+    year = F.col("measurement_year")
+    return (expanded.filter(F.col("birth_year") <= year - 18)
+            .select("*", *_member_year_columns(year)))
+
+
 def enrollment_by_year(raw_members: DataFrame, years=(2022, 2023, 2024),
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """Days enrolled in each calendar year (both ends included) and full-year flag."""

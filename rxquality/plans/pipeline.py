@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import curate as C
 from ..operators import marts as MT
-from ..operators import measures as M
 from ..session import apply_job_conf, checkpoint_dir
 from ..sources.tables import RawTables
 
@@ -112,8 +111,9 @@ class Pipeline:
         return self._table("members", lambda: C.curate_members(self.raw.raw_members, AS_OF))
 
     def members_by_year(self) -> DataFrame:
+        """Accepted members per measurement year, derived from the curated members."""
         return self._table("members_by_year",
-                           lambda: C.members_by_year(self.raw.raw_members, list(YEARS)),
+                           lambda: C.members_by_year_from_curated(self.members(), list(YEARS)),
                            ["measurement_year"])
 
     def claims(self) -> DataFrame:
@@ -167,4 +167,4 @@ class Pipeline:
                                members, dt.date(year, 12, 31))
 
 
-__all__ = ["Pipeline", "AS_OF", "YEARS", "M"]
+__all__ = ["Pipeline", "AS_OF", "YEARS", "code_version"]

@@ -94,6 +94,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
+def _use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed
+    incrementally) unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        try:
+            spark.conf.set(key, ROCKSDB_PROVIDER)
+        except Exception:  # locked by the cluster: keep its provider
+            pass
+
+
 def _run(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -131,6 +147,8 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
         spark.read.schema(SCHEMAS["raw_members"]).parquet(f"{base}/raw_members.parquet"), as_of)
     drugs = spark.read.schema(SCHEMAS["raw_drug_reference"]).parquet(
         f"{base}/raw_drug_reference.parquet")
+    if not (spark.sparkContext.master or "").startswith("local"):
+        _use_rocksdb_state(spark)
     raw = read_table_stream(spark, base, "raw_pharmacy_claims")
     source_columns = raw.columns
     # Exact repeats are dropped in the stream, keyed on the whole row, with
