@@ -41,3 +41,20 @@ def member_token(member_id, key: str) -> Column:
     """Lower-case hex SHA-256 of ``key|member_id`` (UTF-8): a stable pseudonym."""
     c = F.col(member_id) if isinstance(member_id, str) else member_id
     return F.sha2(F.concat(F.lit(key + "|"), c), 256)
+
+
+def suppress_small_cells(df, count_col: str, k: int = 11, mode: str = "drop",
+                         blank_cols: list[str] | None = None):
+    """Hide cells whose ``count_col`` is NULL or under ``k``.
+
+    ``mode="drop"`` removes them; ``mode="blank"`` keeps the row, sets the
+    listed columns (default: the count) to NULL and adds ``suppressed``.
+    """
+    small = F.col(count_col).isNull() | (F.col(count_col) < k)
+    if mode == "drop":
+        return df.filter(~small)
+    if mode != "blank":
+        raise ValueError("mode must be 'drop' or 'blank'")
+    targets = blank_cols or [count_col]
+    return df.select(*[F.when(~small, F.col(c)).alias(c) if c in targets else F.col(c)
+                       for c in df.columns], small.alias("suppressed"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import ratio_half_even
-from ..functions.text import clean_code, is_blank, phi_issues
+from ..functions.text import clean_code, is_blank, phi_issues, redact
 from ..sources.schemas import EVIDENCE_ITEM
 
 AUDIT = "AUDIT_EXPLAINABILITY_AGENT"
@@ -154,9 +154,16 @@ def latency_ms(start: str, end: str) -> Column:
     return ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("int")
 
 
-def log_agent_responses(calls: DataFrame) -> DataFrame:
-    """One audit-log row per call, with summaries cut to 500 and 1,000 characters."""
+def log_agent_responses(calls: DataFrame, redact_text: bool = False) -> DataFrame:
+    """One audit-log row per call, with summaries cut to 500 and 1,000 characters.
+
+    With ``redact_text``, identifier patterns are removed from both summaries
+    before they are cut, so the log never stores them.
+    """
     decoded = decode_reply(calls)
+    if redact_text:
+        decoded = (decoded.withColumn("message_text", redact("message_text")[0])
+                   .withColumn("response_text", redact("response_text")[0]))
     agent = F.coalesce(F.col("agent_name"),
                        F.when(~is_blank("forced_agent"), F.col("forced_agent")),
                        route_intent("message_text"))

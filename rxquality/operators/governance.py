@@ -32,6 +32,24 @@ def contract_row_filter(df: DataFrame, grants: DataFrame, role: str, user: str)
     return df.join(F.broadcast(granted_contracts(grants, user)), "contract_id", "left_semi")
 
 
+def governed_view(df: DataFrame, grants: DataFrame, role: str, user: str,
+                  member_col: str | None = "member_id",
+                  money_cols: tuple[str, ...] = ("paid_amount",)) -> DataFrame:
+    """Any member-level table as ``role``/``user`` may see it: granted contracts
+    only (unless unrestricted), member ids masked and payments hidden by role,
+    masks applied in the final projection."""
+    rows = contract_row_filter(df, grants, role, user)
+    out = []
+    for c in rows.columns:
+        if c == member_col:
+            out.append(mask_member_id(c, role).alias(c))
+        elif c in money_cols:
+            out.append(mask_financial(c, role).cast(rows.schema[c].dataType).alias(c))
+        else:
+            out.append(F.col(c))
+    return rows.select(*out)
+
+
 def governed_claims_view(claims: DataFrame, grants: DataFrame, role: str, user: str) -> DataFrame:
     rows = contract_row_filter(claims, grants, role, user)
     return rows.select("claim_id", mask_member_id("member_id", role).alias("member_id"),

@@ -104,3 +104,28 @@ def late_claim_years(raw_claims: DataFrame, cutoff=dt.datetime(2024, 12, 31)) ->
             .agg(F.count("*").alias("late_rows"),
                  F.count_distinct("claim_id").alias("late_claims"),
                  F.count_distinct("member_id").alias("late_members")))
+
+
+SEVERITY_ORDER = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+
+
+def quarantine(checked: DataFrame, rule_severity: dict[str, str], min_severity: str = "HIGH"):
+    """Split rows with ``failed_rules`` into (accepted, quarantined) by severity.
+
+    A row is quarantined when any failed rule is at or above ``min_severity``;
+    quarantined rows keep ``quarantine_reasons`` (the blocking rules), and
+    accepted rows may still carry lower-severity failures for reporting.
+    """
+    floor = SEVERITY_ORDER.index(min_severity)
+    blocking = [r for r, sev in rule_severity.items() if SEVERITY_ORDER.index(sev) >= floor]
+    reasons = F.filter("failed_rules", lambda r: r.isin(*blocking)) if blocking \
+        else F.array().cast("array<string>")
+    tagged = checked.withColumn("quarantine_reasons", reasons)
+    hit = F.size("quarantine_reasons") > 0
+    return tagged.filter(~hit).drop("quarantine_reasons"), tagged.filter(hit)
+
+
+MEMBER_RULE_SEVERITY = {"member_id_not_null": "CRITICAL", "enrollment_dates_logical": "CRITICAL",
+                        "contract_id_format": "HIGH", "birth_year_range": "HIGH"}
+CLAIM_RULE_SEVERITY = {"valid_ndc_length": "HIGH", "positive_days_supply": "HIGH",
+                       "fill_date_not_future": "CRITICAL", "member_id_exists": "HIGH"}

@@ -137,10 +137,13 @@ def rebuild_late_years(spark: SparkSession, raw_base: str, curated_root: str, go
     return rebuilt
 
 
-def append_audit_log(calls: DataFrame, log_path: str) -> int:
-    """Append one audit-log row per call not yet logged; returns rows added."""
+def append_audit_log(calls: DataFrame, log_path: str, redact_text: bool = False) -> int:
+    """Append one audit-log row per call not yet logged; returns rows added.
+
+    ``redact_text`` removes identifier patterns from the stored summaries.
+    """
     spark = calls.sparkSession
-    rows = AU.log_agent_responses(calls)
+    rows = AU.log_agent_responses(calls, redact_text)
     if _exists(spark, log_path):
         logged = spark.read.parquet(log_path).select("audit_id")
         rows = rows.join(logged, "audit_id", "left_anti")

@@ -87,3 +87,30 @@ def ingest_files(spark: SparkSession, source: str, table: str, target: str,
     if n:
         incoming.write.mode("append").parquet(target)
     return n
+
+
+def conform_schema(df: DataFrame, table: str, loaded_at=None) -> DataFrame:
+    """Cast landed columns to ``table``'s declared schema and stamp lineage.
+
+    Each declared column is ``try_cast`` from whatever was landed (a value
+    that does not parse becomes NULL instead of failing the load); declared
+    columns missing from the file are added as typed NULLs; ``_load_timestamp``
+    is filled with ``loaded_at`` where absent.  Row flags for missing keys and
+    over-long strings are added as in ``flag_rows``.
+    """
+    schema = SCHEMAS[table]
+    present = set(df.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name in present:
+            c = F.col(f.name)
+            cols.append((c if df.schema[f.name].dataType == f.dataType
+                         else c.cast("string").try_cast(f.dataType)).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    extra = [c for c in df.columns if c == CORRUPT]
+    out = df.select(*cols, *extra)
+    if loaded_at is not None and "_load_timestamp" in out.columns:
+        out = out.withColumn("_load_timestamp",
+                             F.coalesce("_load_timestamp", F.lit(loaded_at).cast("timestamp_ntz")))
+    return flag_rows(out, table)
