@@ -53,3 +53,54 @@ def test_audit_monitor_counts_every_row(spark, sf001):
     assert streamed.agg(F.sum("events")).first()[0] == log.count()
     slow = log.filter(F.col("latency_ms") > 30000).count()
     assert streamed.agg(F.sum("slow_responses")).first()[0] == slow
+
+
+def _land_in_files(spark, df, path, parts):
+    """Write ``df`` as ``parts`` separate files, rows split at random so exact
+    repeats can land in different files (and so in different micro-batches)."""
+    split = df.withColumn("_part", F.floor(F.rand(11) * parts))
+    for p in range(parts):
+        split.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_claim_stream_over_several_batches_and_a_restart(spark, sf001):
+    import tempfile
+
+    raw = RawTables(spark, sf001)
+    base = tempfile.mkdtemp(prefix="rxq-landing-", dir="/tmp")
+    raw.raw_members.write.parquet(f"{base}/raw_members.parquet")
+    raw.raw_drug_reference.write.parquet(f"{base}/raw_drug_reference.parquet")
+    claims = raw.raw_pharmacy_claims
+    first, second = claims.randomSplit([0.5, 0.5], seed=3)
+    _land_in_files(spark, first.unionByName(second.limit(500)), f"{base}/raw_pharmacy_claims.parquet", 3)
+    partial = ST.stream_ingest_claims(spark, base).count()
+    # More files land; the restarted stream picks up only those.
+    _land_in_files(spark, second, f"{base}/raw_pharmacy_claims.parquet", 2)
+    streamed = ST.stream_ingest_claims(spark, base)
+    members = C.curate_members(raw.raw_members)
+    checked = C.check_claims_rows(claims.drop("_source_system"), members, "2024-12-31")
+    by_pair = checked.groupBy("claim_id", "_load_timestamp").agg(
+        F.max(F.size("failed_rules") == 0).alias("any_ok"),
+        F.min(F.size("failed_rules") == 0).alias("all_ok"))
+    pairs = streamed.select("claim_id", "_load_timestamp")
+    assert pairs.count() == pairs.distinct().count()
+    assert 0 < partial < pairs.count()
+    # Pairs whose versions all pass are present; nothing appears unless some
+    # version of its pair passes (differing versions keep any one).
+    must = by_pair.filter("all_ok").select("claim_id", "_load_timestamp")
+    may = by_pair.filter("any_ok").select("claim_id", "_load_timestamp")
+    assert must.exceptAll(pairs).count() == 0
+    assert pairs.exceptAll(may).count() == 0
+
+
+def test_term_stream_with_repeats_in_later_batches(spark, sf001):
+    import tempfile
+
+    raw = RawTables(spark, sf001)
+    base = tempfile.mkdtemp(prefix="rxq-landing-", dir="/tmp")
+    chunks = raw.raw_document_chunks
+    # Every chunk lands twice, the copies in different files.
+    _land_in_files(spark, chunks, f"{base}/raw_document_chunks.parquet", 2)
+    _land_in_files(spark, chunks, f"{base}/raw_document_chunks.parquet", 2)
+    streamed = ST.stream_search_terms(spark, base)
+    assert _same(streamed, S.search_terms(chunks))
