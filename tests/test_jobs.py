@@ -75,3 +75,35 @@ def test_landing_rerun_adds_no_rows(spark, small, out):
     assert first["raw_members"] > 0 and again["raw_members"] == 0
     landed = spark.read.parquet(f"{out}/raw/raw_members")
     assert {"_null_key", "_too_long", "_source_file", "_ingested_at"} <= set(landed.columns)
+
+
+def test_gold_tables_are_unique_at_their_grain(spark, sf001):
+    from rxquality.plans import queries as Q
+
+    grains = {"build_measure_fact": ["member_id", "measure_code", "measurement_year"],
+              "build_contract_summary": ["contract_id", "measure_code", "measurement_year"],
+              "build_member_risk_profile": ["member_id", "measurement_year"],
+              "build_intervention_recommendations": ["member_id", "measurement_year",
+                                                     "recommendation_type"]}
+    for name, keys in grains.items():
+        df = getattr(Q, name)(spark, sf001)
+        assert df.count() == df.select(*keys).distinct().count(), name
+        assert df.filter(" OR ".join(f"{k} IS NULL" for k in keys)).count() == 0, name
+
+
+def test_definitions_load_is_append_only_and_idempotent(spark, small, out):
+    from pyspark.sql import functions as F
+
+    from rxquality.operators.definitions import append_measure_definitions
+
+    defs = RawTables(spark, small).measure_definitions
+    path = f"{out}/definitions"
+    first = append_measure_definitions(spark, defs, path)
+    assert first == defs.select("measure_code", "measure_version").distinct().count()
+    assert append_measure_definitions(spark, defs, path) == 0
+    # A changed copy of an existing version is ignored; a new version is added.
+    changed = defs.withColumn("measure_name", F.lit("changed"))
+    new = defs.limit(1).withColumn("measure_version", F.lit("2099.1"))
+    assert append_measure_definitions(spark, changed.unionByName(new), path) == 1
+    stored = spark.read.parquet(path)
+    assert stored.filter("measure_name = 'changed'").count() == 0
