@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.store import is_published, publish, read_published
+
 KEY = ["measure_code", "measure_version"]
 
 DIFF_FIELDS = ("measure_name", "measure_domain", "description", "denominator_logic_summary",
@@ -39,16 +41,16 @@ def load_measure_definitions(incoming: DataFrame, existing: DataFrame) -> DataFr
 
 def append_measure_definitions(spark: SparkSession, incoming: DataFrame, path: str) -> int:
     """Append new versions to the definitions table at ``path``; returns rows added."""
-    try:
-        existing = spark.read.schema(incoming.schema).parquet(path)
-        existing.limit(1).count()
-    except Exception:  # no table yet: first load
+    if is_published(spark, path):
+        existing = read_published(spark, path).select(*incoming.columns)
+    else:
         existing = spark.createDataFrame([], incoming.schema)
     result = load_measure_definitions(incoming, existing)
-    added = result.join(existing.select(*KEY), KEY, "left_anti")
+    added = result.join(existing.select(*KEY), KEY, "left_anti").persist()
     n = added.count()
     if n:
-        added.write.mode("append").parquet(path)
+        publish(added, path, "append")
+    added.unpersist()
     return n
 
 

@@ -1,13 +1,15 @@
 """Write-side jobs: land, curate, build gold tables, rebuild late years, log.
 
-Tables are Parquet folders.  Parquet has no in-place update, so "upsert" means
-recomputing the affected rows from all loads and replacing them:
+Tables are versioned Parquet tables (``sources.store``): a write adds a new
+version and publishes it; nothing written before is removed.  Parquet has no
+in-place update, so "upsert" means recomputing the affected rows from all
+loads and publishing them as the current version:
 
 * curated tables are recomputed from every raw load (the latest version per
   key wins, deterministically), so a rerun gives the same table and a later
   load replaces the earlier version of its key;
-* gold tables are partitioned by ``measurement_year`` and written with dynamic
-  partition overwrite, so rebuilding a year replaces that year only;
+* gold tables are partitioned by ``measurement_year``; rebuilding a year
+  publishes a new version of that year only, the others stay current;
 * append-only tables (audit log, definitions, decisions) only ever gain rows,
   and an anti join on the key makes reruns add nothing.
 """
@@ -16,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,22 +28,12 @@ from ..operators import marts as MT
 from ..operators import outreach as O
 from ..operators import quality as Q
 from ..sources.ingest import RAW_TABLES, ingest_files
-from ..sources.tables import RawTables, load_table
+from ..sources import store
+from ..sources.tables import RawTables, load_table, read_table
 
 YEARS = (2022, 2023, 2024)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
 
 
 def land_raw_tables(spark: SparkSession, landing: str, raw_root: str,
@@ -65,45 +56,44 @@ def curate(spark: SparkSession, raw_base: str, curated_root: str,
     """
     raw = RawTables(spark, raw_base)
     members = C.curate_members_checked(raw.raw_members, as_of)
-    load_table(members.accepted, f"{curated_root}/members", overwrite=True)
-    load_table(members.quarantined, f"{curated_root}/members_quarantine", overwrite=True)
-    accepted = spark.read.parquet(f"{curated_root}/members")
+    load_table(members.accepted, f"{curated_root}/members", replace=True)
+    load_table(members.quarantined, f"{curated_root}/members_quarantine", replace=True)
+    accepted = read_table(spark, f"{curated_root}/members")
     claims = C.curate_claims_checked(raw.raw_pharmacy_claims, raw.raw_drug_reference, accepted,
                                      as_of)
-    (claims.accepted.write.mode("overwrite").partitionBy("measurement_year")
-     .parquet(f"{curated_root}/claims"))
-    load_table(claims.quarantined, f"{curated_root}/claims_quarantine", overwrite=True)
+    store.publish(claims.accepted, f"{curated_root}/claims", "replace", "measurement_year")
+    load_table(claims.quarantined, f"{curated_root}/claims_quarantine", replace=True)
     load_table(C.clean_interventions(raw.raw_mtm_interventions),
-               f"{curated_root}/interventions", overwrite=True)
+               f"{curated_root}/interventions", replace=True)
 
 
 def build_gold(spark: SparkSession, raw_base: str, curated_root: str, gold_root: str,
                years=YEARS) -> None:
     """Build fact, summary, profile and recommendations for ``years`` only.
 
-    Each table is partitioned by measurement year and written with dynamic
-    partition overwrite: other years stay as they are.
+    Each table is partitioned by measurement year; the years built here are
+    published as a new version and the other years stay current.
     """
     raw = RawTables(spark, raw_base)
     years = [int(y) for y in years]
     members_y = C.members_by_year(raw.raw_members, years)
-    claims = spark.read.parquet(f"{curated_root}/claims")
-    interventions = spark.read.parquet(f"{curated_root}/interventions")
-    members = spark.read.parquet(f"{curated_root}/members")
+    claims = read_table(spark, f"{curated_root}/claims")
+    interventions = read_table(spark, f"{curated_root}/interventions")
+    members = read_table(spark, f"{curated_root}/members")
     fact = MT.build_measure_fact(members_y, claims, interventions, raw.raw_patient_safety_gaps,
                                  raw.member_exclusions, raw.measure_definitions, years)
-    load_table(fact, f"{gold_root}/measure_fact", overwrite=True,
+    load_table(fact, f"{gold_root}/measure_fact", replace=True,
                partition_by=["measurement_year"])
-    fact = spark.read.parquet(f"{gold_root}/measure_fact").filter(
+    fact = read_table(spark, f"{gold_root}/measure_fact").filter(
         F.col("measurement_year").isin(*years))
     load_table(MT.build_contract_summary(fact, raw.measure_definitions),
-               f"{gold_root}/contract_summary", overwrite=True, partition_by=["measurement_year"])
+               f"{gold_root}/contract_summary", replace=True, partition_by=["measurement_year"])
     load_table(MT.build_member_risk_profile(fact, interventions),
-               f"{gold_root}/member_risk_profile", overwrite=True,
+               f"{gold_root}/member_risk_profile", replace=True,
                partition_by=["measurement_year"])
     year_claims = claims.filter(F.col("measurement_year").isin(*years))
     load_table(O.build_recommendations(fact, interventions, year_claims, members),
-               f"{gold_root}/intervention_recommendations", overwrite=True,
+               f"{gold_root}/intervention_recommendations", replace=True,
                partition_by=["measurement_year"])
 
 
@@ -123,16 +113,16 @@ def rebuild_late_years(spark: SparkSession, raw_base: str, curated_root: str, go
                    .select("measurement_year").collect()
                    if r["measurement_year"] in YEARS)
     run = f"{gold_root}/_rebuilds/{cutoff.strftime('%Y%m%dT%H%M%S')}"
-    if not _exists(spark, f"{run}/_curated"):
+    if not store.exists(spark, f"{run}/_curated"):
         curate(spark, raw_base, curated_root)
-        _write_text(spark, f"{run}/_curated", "done")
+        store.create_text(spark, f"{run}/_curated", "done")
     rebuilt = []
     for year in years:
         marker = f"{run}/year={year}"
-        if _exists(spark, marker):
+        if store.exists(spark, marker):
             continue
         build_gold(spark, raw_base, curated_root, gold_root, [year])
-        _write_text(spark, marker, json.dumps({"year": year}))
+        store.create_text(spark, marker, json.dumps({"year": year}))
         rebuilt.append(year)
     return rebuilt
 
@@ -144,13 +134,13 @@ def append_audit_log(calls: DataFrame, log_path: str, redact_text: bool = False)
     """
     spark = calls.sparkSession
     rows = AU.log_agent_responses(calls, redact_text)
-    if _exists(spark, log_path):
-        logged = spark.read.parquet(log_path).select("audit_id")
+    if store.is_published(spark, log_path):
+        logged = read_table(spark, log_path).select("audit_id")
         rows = rows.join(logged, "audit_id", "left_anti")
     rows = rows.persist()
     n = rows.count()
     if n:
-        rows.write.mode("append").parquet(log_path)
+        load_table(rows, log_path)
     rows.unpersist()
     return n
 
@@ -162,13 +152,10 @@ def write_reviewed_recommendations(spark: SparkSession, gold_root: str, decision
     Decisions stay append-only; the output is replaced as a whole, never
     updated in place.
     """
-    recs = spark.read.parquet(f"{gold_root}/intervention_recommendations")
-    load_table(O.apply_reviews(recs, decisions), out_path, overwrite=True)
+    recs = read_table(spark, f"{gold_root}/intervention_recommendations")
+    load_table(O.apply_reviews(recs, decisions), out_path, replace=True)
 
 
-def list_years(path: str) -> list[int]:
-    """Year partitions present in a local table folder (for inspection)."""
-    if not os.path.isdir(path):
-        return []
-    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(path)
-                  if d.startswith("measurement_year="))
+def list_years(spark: SparkSession, path: str) -> list[int]:
+    """Year partitions currently published in a partitioned table."""
+    return [int(v) for v in store.published_partitions(spark, path)]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import curate as C
 from ..operators import marts as MT
 from ..session import apply_job_conf, checkpoint_dir
+from ..sources import store
 from ..sources.tables import RawTables
 
 AS_OF = dt.date(2024, 12, 31)
@@ -88,15 +89,9 @@ class Pipeline:
         df = build()
         if self.store:
             path = f"{self.store}/{name}"
-            jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            done = self.spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-            if not fs.exists(done):
-                writer = df.write.mode("overwrite").format("parquet")
-                if partition_by:
-                    writer = writer.partitionBy(*partition_by)
-                writer.save(path)
-            df = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            if not store.is_published(self.spark, path):
+                store.publish(df, path, "replace", partition_by[0] if partition_by else None)
+            df = store.read_published(self.spark, path).select(*df.columns)
         else:
             # No shared folder: keep the table for this session's later queries.
             # Lost blocks are recomputed from lineage.

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import is_blank
 from .schemas import DEFAULT_STRING_WIDTH, REQUIRED_KEYS, SCHEMAS, STRING_WIDTHS
+from .store import is_published, publish, read_published
 
 CORRUPT = "_corrupt_record"
 RAW_TABLES = ("raw_members", "raw_pharmacy_claims", "raw_drug_reference",
@@ -78,14 +79,14 @@ def ingest_files(spark: SparkSession, source: str, table: str, target: str,
     incoming = flag_rows(read_landing(spark, source, table, fmt), table) \
         .withColumn("_source_file", F.input_file_name()) \
         .withColumn("_ingested_at", F.localtimestamp())
-    try:
-        done = spark.read.parquet(target).select("_source_file").distinct()
+    if is_published(spark, target):
+        done = read_published(spark, target).select("_source_file").distinct()
         incoming = incoming.join(done, "_source_file", "left_anti")
-    except Exception:  # first load: no target table yet
-        pass
+    incoming = incoming.persist()
     n = incoming.count()
     if n:
-        incoming.write.mode("append").parquet(target)
+        publish(incoming, target, "append")
+    incoming.unpersist()
     return n
 
 

@@ -1,0 +1,159 @@
+"""Versioned Parquet tables: every write is new files, nothing is ever deleted.
+
+A table at ``path`` is a set of version folders plus numbered manifests:
+
+    path/_versions/version=<v>/...            data written by one job run
+    path/_manifest/0000000001.json            which versions are current
+
+Writing never overwrites or removes files.  A job writes its rows into a new
+version folder, then creates the next manifest file (a new name, created only
+if absent), which makes the version current:
+
+* ``replace`` -- the new version is the whole table;
+* ``append`` -- the new version is added to the current ones;
+* ``replace_partitions`` -- for a table partitioned by one column, the new
+  version becomes current for the partition values it contains (a rebuild of
+  one measurement year leaves the other years' versions in place).
+
+Readers resolve the newest manifest, so a job that dies before publishing
+leaves the table exactly as it was; its unpublished folder is never read.
+Old versions stay until an operator's retention policy removes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+MANIFEST_DIR = "_manifest"
+VERSIONS_DIR = "_versions"
+
+
+# ---------------------------------------------------------------- file system
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` holding ``text``; False (and no change) if it already exists."""
+    fs, jpath = _fs(spark, path)
+    try:
+        out = fs.create(jpath, False)
+    except Exception:  # the file exists: another writer got there first
+        return False
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
+# ---------------------------------------------------------------- manifests
+
+def current_manifest(spark: SparkSession, path: str) -> dict | None:
+    names = [n for n in list_names(spark, f"{path}/{MANIFEST_DIR}") if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(read_text(spark, f"{path}/{MANIFEST_DIR}/{names[-1]}"))
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    return current_manifest(spark, path) is not None
+
+
+def _new_version() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def has_tag(spark: SparkSession, path: str, tag: str) -> bool:
+    """Whether a write labelled ``tag`` was published to the table."""
+    manifest = current_manifest(spark, path)
+    return manifest is not None and tag in manifest.get("tags", [])
+
+
+def publish(df: DataFrame, path: str, mode: str = "replace",
+            partition_col: str | None = None, tag: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and make it current.
+
+    ``mode`` is ``replace``, ``append`` or ``replace_partitions`` (the last
+    needs ``partition_col``).  ``tag`` labels the write in the manifest, in
+    the same atomic step that publishes it, so a replayed write can tell it
+    already happened.  Returns the version name.
+    """
+    spark = df.sparkSession
+    version = _new_version()
+    folder = f"{path}/{VERSIONS_DIR}/version={version}"
+    writer = df.write.mode("errorifexists")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(folder)
+    for _ in range(20):  # retry if a concurrent writer published first
+        manifest = current_manifest(spark, path) or {"seq": 0, "versions": [], "parts": {}}
+        seq = manifest["seq"] + 1
+        if mode == "replace":
+            new = {"versions": [version], "parts": {}, "partition_col": partition_col}
+        elif mode == "append":
+            new = {"versions": manifest.get("versions", []) + [version], "parts": {},
+                   "partition_col": partition_col}
+        elif mode == "replace_partitions":
+            written = [n.split("=", 1)[1] for n in list_names(spark, folder)
+                       if n.startswith(f"{partition_col}=")]
+            parts = dict(manifest.get("parts", {}))
+            parts.update({value: version for value in written})
+            new = {"versions": [], "parts": parts, "partition_col": partition_col}
+        else:
+            raise ValueError(f"unknown mode {mode}")
+        new["seq"] = seq
+        new["tags"] = manifest.get("tags", []) + ([tag] if tag else [])
+        if create_text(spark, f"{path}/{MANIFEST_DIR}/{seq:010d}.json", json.dumps(new)):
+            return version
+    raise RuntimeError(f"could not publish {path}: manifest contention")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of the table at ``path``."""
+    manifest = current_manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no published table at {path}")
+    base = f"{path}/{VERSIONS_DIR}"
+    col = manifest.get("partition_col")
+    if manifest.get("parts"):
+        folders = [f"{base}/version={v}/{col}={value}"
+                   for value, v in sorted(manifest["parts"].items())]
+    else:
+        folders = [f"{base}/version={v}" for v in manifest["versions"]]
+    return spark.read.option("basePath", base).parquet(*folders).drop("version")
+
+
+def published_partitions(spark: SparkSession, path: str) -> list[str]:
+    """Partition values currently published (for a partitioned table)."""
+    manifest = current_manifest(spark, path) or {}
+    return sorted(manifest.get("parts", {}))

@@ -1,8 +1,9 @@
 """Reading and writing tables.
 
 ``RawTables`` reads a folder of landed Parquet files, one per table, with the
-declared schemas.  ``load_table`` appends or replaces a table at a path,
-optionally partitioned, so reruns of a year rewrite only that year.
+declared schemas.  ``load_table`` appends to or replaces a versioned table at a
+path, optionally by partition, so a rebuild of one year replaces only that
+year; ``read_table`` reads its current contents.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import SCHEMAS
+from .store import publish, read_published
 
 
 class RawTables:
@@ -48,17 +50,27 @@ class RawTables:
         return "|".join(parts)
 
 
-def load_table(df: DataFrame, path: str, overwrite: bool = False,
-               partition_by: list[str] | None = None) -> None:
-    """Append to, or replace, the table at ``path``.
+def load_table(df: DataFrame, path: str, replace: bool = False,
+               partition_by: list[str] | None = None) -> str:
+    """Append to, or replace, the table at ``path``; returns the new version.
 
-    With ``partition_by`` and ``overwrite``, only the partitions present in
-    ``df`` are replaced (dynamic partition overwrite), so rebuilding one
-    measurement year leaves the others untouched.
+    Writes are versioned (``sources.store``): nothing already written is
+    removed.  With ``partition_by`` (one column) and ``replace``, only the
+    partitions present in ``df`` are replaced, so rebuilding one measurement
+    year leaves the others current.
     """
-    writer = df.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if overwrite:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite" if overwrite else "append").save(path)
+    col = partition_by[0] if partition_by else None
+    if partition_by and len(partition_by) > 1:
+        raise ValueError("versioned tables are partitioned by one column")
+    if not replace:
+        mode = "append"
+    elif col:
+        mode = "replace_partitions"
+    else:
+        mode = "replace"
+    return publish(df, path, mode, col)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a table written with ``load_table``."""
+    return read_published(spark, path)

@@ -3,9 +3,10 @@
 Every job reads landed files as a stream with the declared schema, runs an
 ``availableNow`` trigger (process everything available, then stop; schedule it
 as often as freshness requires) and is checkpointed, so a restart resumes at
-the first unfinished micro-batch.  Sinks are idempotent: each micro-batch
-writes one ``batch_id=<n>`` partition and overwrites it when replayed, so a
-batch re-run after a failure never doubles output.  Exactness across batches
+the first unfinished micro-batch.  Sinks are versioned tables
+(``sources.store``): each micro-batch is published once, with its batch id
+recorded in the same step, so a batch re-run after a failure is skipped and
+never doubles output; nothing is deleted.  Exactness across batches
 (a repeat arriving in a later batch) comes from an anti join against the rows
 already written, not from unbounded streaming state.
 """
@@ -26,6 +27,7 @@ from ..operators import search as S
 from ..functions.text import phi_issues
 from ..plans.pipeline import code_version
 from ..session import checkpoint_dir
+from ..sources import store
 from ..sources.schemas import SCHEMAS
 
 DEDUP_WATERMARK = "1 day"
@@ -75,23 +77,41 @@ def read_table_stream(spark: SparkSession, base: str, table: str,
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Publish one micro-batch's rows to the sink exactly once.
 
+    The batch id is recorded in the sink's manifest in the same step that
+    publishes the rows, so a batch replayed after a failure is skipped.
+    """
+    spark = df.sparkSession
+    tag = f"batch-{batch_id}"
+    if store.has_tag(spark, path, tag):
+        return
+    store.publish(df.withColumn("batch_id", F.lit(batch_id)), path, "append", tag=tag)
 
-def _written(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame | None:
-    """Rows already in the sink from earlier batches (the current one excluded)."""
-    if not os.path.isdir(path) and not _exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") != batch_id)
-    except Exception:  # sink folder exists but holds no data files yet
+
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows the sink already holds from earlier batches."""
+    if not store.is_published(spark, path):
         return None
+    return store.read_published(spark, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+def _run(query_builder, checkpoint: str):
+    query = query_builder.option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def _read_sink(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The sink's rows, or ``empty`` (same columns, no rows) when nothing landed."""
+    if store.is_published(spark, path):
+        return store.read_published(spark, path).select(*empty.columns)
+    return empty
+
+
+def _empty_source(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS[table])
 
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -110,19 +130,6 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
             pass
 
 
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-def _read_sink(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.parquet(path).select(*columns)
-    return spark.createDataFrame([], schema) if schema is not None else spark.range(0)
-
-
 # ---------------------------------------------------------------- claims
 
 INGEST_COLUMNS = ["claim_id", "_load_timestamp", "member_id", "contract_id", "ndc", "days_supply",
@@ -137,9 +144,8 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
     Exact repeats are dropped within a one-day watermark on arrival time (so a
     load 400 days behind others is never "late"); each batch keeps one row per
     (claim, load time) and is anti-joined with the landing table for repeats
-    arriving after the watermark.
-    Resubmissions with a new load time are all kept; curation picks the
-    current version later.
+    arriving after the watermark.  Resubmissions with a new load time are all
+    kept; curation picks the current version later.
     """
     job = _job_dir(spark, "ingest_claims", base)
     landing, quarantine = f"{job}/landing", f"{job}/quarantine"
@@ -157,31 +163,33 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
               .withWatermark("_arrived_at", DEDUP_WATERMARK)
               .dropDuplicatesWithinWatermark(source_columns))
 
+    def checked(rows: DataFrame) -> DataFrame:
+        out = C.check_claims_rows(rows, members, as_of)
+        return out.join(C.drug_dimension(drugs), "ndc", "left")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         # Differing rows sharing a (claim, load time) pair: keep one, chosen as
         # curation chooses versions (higher amount, then higher supply).
         rows = C.latest_per_key(batch.drop("_arrived_at", "_source_system"),
                                 ["claim_id", "_load_timestamp"], ["paid_amount", "days_supply"])
-        seen = _written(spark, landing, None, batch_id)
+        seen = _written(spark, landing)
         if seen is not None:
             rows = rows.join(seen.select("claim_id", "_load_timestamp"),
                              ["claim_id", "_load_timestamp"], "left_anti")
-        checked = C.check_claims_rows(rows, members, as_of)
-        enriched = checked.join(C.drug_dimension(drugs), "ndc", "left")
+        enriched = checked(rows).persist()
         ok = F.size("failed_rules") == 0
         _write_batch(enriched.filter(ok).select(*INGEST_COLUMNS), landing, batch_id)
         _write_batch(enriched.filter(~ok).select(*INGEST_COLUMNS, "failed_rules"), quarantine,
                      batch_id)
+        enriched.unpersist()
 
     _run(stream.writeStream.foreachBatch(process), f"{job}/checkpoint")
-    return _read_sink(spark, landing, INGEST_COLUMNS)
+    empty = checked(_empty_source(spark, "raw_pharmacy_claims").drop("_source_system"))
+    return _read_sink(spark, landing, empty.select(*INGEST_COLUMNS))
 
 
 # ---------------------------------------------------------------- search terms
 
-TERM_COLUMNS = ["corpus", "chunk_id", "term", "term_count", "chunk_length"]
-
-
 def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
     """Keep the corpora's term tables current from newly landed chunks.
 
@@ -194,19 +202,28 @@ def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         chunks = batch
-        seen = _written(spark, sink, None, batch_id)
+        seen = _written(spark, sink)
         if seen is not None:
             chunks = chunks.join(seen.select("chunk_id").distinct(), "chunk_id", "left_anti")
         _write_batch(S.search_terms(chunks), sink, batch_id)
 
     _run(stream.writeStream.foreachBatch(process), f"{job}/checkpoint")
-    return _read_sink(spark, sink, TERM_COLUMNS)
+    return _read_sink(spark, sink, S.search_terms(_empty_source(spark, "raw_document_chunks")))
 
 
 # ---------------------------------------------------------------- audit monitor
 
-MONITOR_COLUMNS = ["window_start", "window_end", "agent_name", "events", "slow_responses",
-                   "phi_failures"]
+def hourly_monitor(log: DataFrame) -> DataFrame:
+    """Events, slow responses and identifier failures per clock hour and agent."""
+    return (log.filter(F.col("query_timestamp").isNotNull())
+            .withColumn("event_time", F.col("query_timestamp").cast("timestamp"))
+            .withWatermark("event_time", MONITOR_WATERMARK)
+            .groupBy(F.window("event_time", "1 hour").alias("w"), "agent_name")
+            .agg(F.count("*").alias("events"),
+                 F.count_if(F.col("latency_ms") > AU.SLOW_MS).alias("slow_responses"),
+                 F.count_if(F.size(phi_issues("response_summary")) > 0).alias("phi_failures"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "agent_name", "events", "slow_responses", "phi_failures"))
 
 
 def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
@@ -220,26 +237,16 @@ def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
     """
     job = _job_dir(spark, "audit_monitor", base)
     sink = f"{job}/windows"
-    log = read_table_stream(spark, base, "agent_audit_log")
-    ts = F.col("query_timestamp").cast("timestamp")
-    windows = (log.filter(F.col("query_timestamp").isNotNull())
-               .withColumn("event_time", ts)
-               .withWatermark("event_time", MONITOR_WATERMARK)
-               .groupBy(F.window("event_time", "1 hour").alias("w"), "agent_name")
-               .agg(F.count("*").alias("events"),
-                    F.count_if(F.col("latency_ms") > AU.SLOW_MS).alias("slow_responses"),
-                    F.count_if(F.size(phi_issues("response_summary")) > 0)
-                    .alias("phi_failures"))
-               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "agent_name", "events", "slow_responses", "phi_failures"))
+    windows = hourly_monitor(read_table_stream(spark, base, "agent_audit_log"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, sink, batch_id)
 
     _run(windows.writeStream.outputMode("update").foreachBatch(process), f"{job}/checkpoint")
-    if not _exists(spark, sink):
-        return _read_sink(spark, sink, MONITOR_COLUMNS)
-    latest = (spark.read.parquet(sink).groupBy("window_start", "agent_name")
+    empty = hourly_monitor(_empty_source(spark, "agent_audit_log"))
+    if not store.is_published(spark, sink):
+        return empty
+    latest = (store.read_published(spark, sink).groupBy("window_start", "agent_name")
               .agg(F.max_by(F.struct("window_end", "events", "slow_responses", "phi_failures"),
                             F.col("batch_id")).alias("v")))
     return latest.select("window_start", "v.window_end", "agent_name", "v.events",
@@ -248,12 +255,6 @@ def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit log
 
-LOG_COLUMNS = ["audit_id", "session_id", "agent_name", "user_role", "query_timestamp",
-               "query_summary", "response_summary", "tools_invoked", "retrieval_sources",
-               "member_count_in_scope", "confidence_level", "human_review_required",
-               "human_review_status", "latency_ms", "token_count"]
-
-
 def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
     """Append audit-log rows as agent calls arrive; one row per audit id, ever."""
     job = _job_dir(spark, "agent_log", base)
@@ -262,10 +263,10 @@ def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = AU.log_agent_responses(batch.dropDuplicates(["audit_id"]))
-        seen = _written(spark, sink, None, batch_id)
+        seen = _written(spark, sink)
         if seen is not None:
             rows = rows.join(seen.select("audit_id"), "audit_id", "left_anti")
         _write_batch(rows, sink, batch_id)
 
     _run(calls.writeStream.foreachBatch(process), f"{job}/checkpoint")
-    return _read_sink(spark, sink, LOG_COLUMNS)
+    return _read_sink(spark, sink, AU.log_agent_responses(_empty_source(spark, "agent_calls")))

@@ -10,7 +10,8 @@ import tempfile
 import pytest
 
 from rxquality.plans import jobs as J
-from rxquality.sources.tables import RawTables
+from rxquality.sources import store
+from rxquality.sources.tables import RawTables, read_table
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +33,9 @@ def test_curate_rerun_gives_the_same_tables(spark, small, out):
     J.curate(spark, small, f"{out}/c1")
     J.curate(spark, small, f"{out}/c2")
     for table in ("members", "claims", "interventions", "members_quarantine"):
-        assert _same(spark.read.parquet(f"{out}/c1/{table}"),
-                     spark.read.parquet(f"{out}/c2/{table}"))
-    bad = spark.read.parquet(f"{out}/c1/claims_quarantine")
+        assert _same(read_table(spark, f"{out}/c1/{table}"),
+                     read_table(spark, f"{out}/c2/{table}"))
+    bad = read_table(spark, f"{out}/c1/claims_quarantine")
     assert bad.filter("size(failed_rules) = 0").count() == 0
 
 
@@ -42,14 +43,15 @@ def test_rebuilding_one_year_leaves_the_others(spark, small, out):
     J.curate(spark, small, f"{out}/cur")
     J.build_gold(spark, small, f"{out}/cur", f"{out}/gold")
     fact_dir = f"{out}/gold/measure_fact"
-    assert J.list_years(fact_dir) == [2022, 2023, 2024]
-    before = {y: sorted(os.listdir(f"{fact_dir}/measurement_year={y}")) for y in (2022, 2024)}
-    full = spark.read.parquet(fact_dir).persist()
+    assert J.list_years(spark, fact_dir) == [2022, 2023, 2024]
+    before = store.current_manifest(spark, fact_dir)["parts"]
+    full = read_table(spark, fact_dir).persist()
     full.count()
     J.build_gold(spark, small, f"{out}/cur", f"{out}/gold", [2023])
-    after = {y: sorted(os.listdir(f"{fact_dir}/measurement_year={y}")) for y in (2022, 2024)}
-    assert before == after
-    assert _same(full, spark.read.parquet(fact_dir))
+    after = store.current_manifest(spark, fact_dir)["parts"]
+    assert after["2022"] == before["2022"] and after["2024"] == before["2024"]
+    assert after["2023"] != before["2023"]
+    assert _same(full, read_table(spark, fact_dir))
 
 
 def test_late_year_rebuild_resumes(spark, small, out):
@@ -66,14 +68,14 @@ def test_audit_log_appends_each_call_once(spark, small, out):
     n = J.append_audit_log(calls, log)
     assert n == calls.count()
     assert J.append_audit_log(calls, log) == 0
-    assert spark.read.parquet(log).select("audit_id").distinct().count() == n
+    assert read_table(spark, log).select("audit_id").distinct().count() == n
 
 
 def test_landing_rerun_adds_no_rows(spark, small, out):
     first = J.land_raw_tables(spark, small, f"{out}/raw", tables=("raw_members",))
     again = J.land_raw_tables(spark, small, f"{out}/raw", tables=("raw_members",))
     assert first["raw_members"] > 0 and again["raw_members"] == 0
-    landed = spark.read.parquet(f"{out}/raw/raw_members")
+    landed = read_table(spark, f"{out}/raw/raw_members")
     assert {"_null_key", "_too_long", "_source_file", "_ingested_at"} <= set(landed.columns)
 
 
@@ -105,5 +107,5 @@ def test_definitions_load_is_append_only_and_idempotent(spark, small, out):
     changed = defs.withColumn("measure_name", F.lit("changed"))
     new = defs.limit(1).withColumn("measure_version", F.lit("2099.1"))
     assert append_measure_definitions(spark, changed.unionByName(new), path) == 1
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     assert stored.filter("measure_name = 'changed'").count() == 0
