@@ -13,6 +13,9 @@ CORE = ["statin_adherence_by_contract", "build_measure_fact", "build_contract_su
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+# Moving member- or claim-level rows into one partition (an unpartitioned
+# window or sort) would put a whole table in one task.
+ONE_TASK_NODES = ("SinglePartition",)
 
 
 def plan_text(df) -> str:
@@ -23,7 +26,7 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", CORE)
 def test_core_query_plan(spark, sf001, name):
     text = plan_text(getattr(Q, name)(spark, sf001))
-    for node in PYTHON_NODES + PAIRING_NODES:
+    for node in PYTHON_NODES + PAIRING_NODES + ONE_TASK_NODES:
         assert node not in text, f"{name} plans {node}"
 
 
