@@ -62,7 +62,7 @@ class Pipeline:
         self._lock = threading.RLock()
         root = checkpoint_dir(spark) if materialize else None
         if root:
-            key = hashlib.sha1((os.path.abspath(base) + "|" + self.raw.fingerprint() + "|"
+            key = hashlib.sha1((store.qualified(spark, base) + "|" + self.raw.fingerprint() + "|"
                                 + _CODE_VERSION).encode()).hexdigest()[:16]
             self.store = f"{root.rstrip('/')}/rxquality-tables/{key}"
         else:
@@ -71,7 +71,7 @@ class Pipeline:
     @classmethod
     def for_dir(cls, spark: SparkSession, base: str) -> "Pipeline":
         """One pipeline per session and folder, so tables are built once."""
-        key = (id(spark), os.path.abspath(base), checkpoint_dir(spark))
+        key = (id(spark), store.qualified(spark, base), checkpoint_dir(spark))
         with _PIPELINES_LOCK:
             if key not in _PIPELINES:
                 _PIPELINES[key] = cls(spark, base)

@@ -51,6 +51,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Fully qualified form of ``path`` (scheme and authority), for stable keys."""
+    fs, jpath = _fs(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the entries under ``path``."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return qualified(spark, path)
+    parts = []
+    for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
+        summary = fs.getContentSummary(status.getPath())
+        parts.append(f"{status.getPath().getName()}:{summary.getLength()}:"
+                     f"{summary.getFileCount()}:{status.getModificationTime()}")
+    return "|".join(parts)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text``; False (and no change) if it already exists."""
     fs, jpath = _fs(spark, path)

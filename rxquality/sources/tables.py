@@ -8,11 +8,10 @@ year; ``read_table`` reads its current contents.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import SCHEMAS
+from .store import fingerprint as store_fingerprint
 from .store import publish, read_published
 
 
@@ -40,14 +39,7 @@ class RawTables:
 
     def fingerprint(self) -> str:
         """A cheap identity of the folder's contents: names, sizes, times."""
-        parts = []
-        try:
-            for entry in sorted(os.listdir(self.base)):
-                st = os.stat(os.path.join(self.base, entry))
-                parts.append(f"{entry}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(self.base)
-        return "|".join(parts)
+        return store_fingerprint(self.spark, self.base)
 
 
 def load_table(df: DataFrame, path: str, replace: bool = False,

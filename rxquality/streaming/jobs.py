@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +58,8 @@ def _job_dir(spark: SparkSession, name: str, source: str) -> str:
     same code resumes from its checkpoint, while changed logic starts a new
     stream rather than resuming state written by different code.
     """
-    key = hashlib.sha1((os.path.abspath(source) + "|" + code_version()).encode()).hexdigest()[:12]
+    key = hashlib.sha1((store.qualified(spark, source) + "|" + code_version()).encode()) \
+        .hexdigest()[:12]
     return f"{stream_root(spark)}/streams/{name}-{key}"
 
 
@@ -69,9 +69,9 @@ def read_table_stream(spark: SparkSession, base: str, table: str,
     path = f"{base.rstrip('/')}/{table}.parquet"
     reader = (spark.readStream.schema(SCHEMAS[table])
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if os.path.isfile(path):
+    if store.is_file(spark, path):
         # A single landed file: stream it through a one-file glob.
-        reader = reader.option("basePath", os.path.dirname(path))
+        reader = reader.option("basePath", path.rsplit("/", 1)[0])
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
