@@ -1,0 +1,50 @@
+"""The versioned table layout: publishing modes, batch tags, nothing removed."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from rxquality.sources import store
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs}
+
+
+def test_replace_append_and_partitions(spark):
+    root = tempfile.mkdtemp(prefix="rxq-store-", dir="/tmp")
+    path = f"{root}/t"
+    a = spark.createDataFrame([(2022, "a"), (2023, "b")], "y int, v string")
+    store.publish(a, path, "replace_partitions", "y")
+    seen = _files(root)
+    b = spark.createDataFrame([(2023, "c")], "y int, v string")
+    store.publish(b, path, "replace_partitions", "y")
+    rows = sorted(tuple(r) for r in store.read_published(spark, path).select("y", "v").collect())
+    assert rows == [(2022, "a"), (2023, "c")]
+    assert seen <= _files(root)  # nothing written earlier was removed
+    assert store.published_partitions(spark, path) == ["2022", "2023"]
+
+    flat = f"{root}/flat"
+    store.publish(spark.createDataFrame([(1,)], "x int"), flat, "replace")
+    store.publish(spark.createDataFrame([(2,)], "x int"), flat, "append")
+    assert sorted(r["x"] for r in store.read_published(spark, flat).collect()) == [1, 2]
+    store.publish(spark.createDataFrame([(3,)], "x int"), flat, "replace")
+    assert [r["x"] for r in store.read_published(spark, flat).collect()] == [3]
+
+
+def test_tags_mark_published_batches(spark):
+    path = tempfile.mkdtemp(prefix="rxq-store-", dir="/tmp") + "/sink"
+    assert not store.has_tag(spark, path, "batch-0")
+    store.publish(spark.createDataFrame([(1,)], "x int"), path, "append", tag="batch-0")
+    assert store.has_tag(spark, path, "batch-0") and not store.has_tag(spark, path, "batch-1")
+
+
+def test_unpublished_write_is_invisible(spark):
+    path = tempfile.mkdtemp(prefix="rxq-store-", dir="/tmp") + "/t"
+    store.publish(spark.createDataFrame([(1,)], "x int"), path, "replace")
+    # A job that wrote files but died before publishing leaves the table as it was.
+    spark.createDataFrame([(9,)], "x int").write.parquet(f"{path}/_versions/version=orphan")
+    assert [r["x"] for r in store.read_published(spark, path).collect()] == [1]
+    assert store.create_text(spark, f"{path}/_manifest/marker", "a")
+    assert not store.create_text(spark, f"{path}/_manifest/marker", "b")
