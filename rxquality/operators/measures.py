@@ -114,28 +114,51 @@ def shifted_supplies(claims: DataFrame, years=DEFAULT_YEARS,
     """Each list fill with its shifted supply, as day numbers of its year.
 
     Sequential shifting ``end[i] = max(end[i-1], fill[i]) + supply[i]`` has the
-    closed form ``end[i] = S[i] + max_{j<=i}(fill[j] - S[j] + supply[j])`` with
-    ``S`` the running supply, so two running window aggregates over one sort
-    per (member, list, year) replace any day-by-day expansion.  Returns
-    member_id, measure_code, measurement_year, claim_id, fill_date,
-    supply_start, supply_end (exclusive), days_in_year.
+    closed form ``end[i] = S[i] + M[i]`` with ``S`` the running supply and
+    ``M[i] = max_{j<=i} g[j]``, ``g[j] = fill[j] - S[j] + supply[j]``, in the
+    order (fill_date, claim_id) within a member, list and year.
+
+    Both running values are prefix scans, computed in two levels so that no
+    window ever holds a whole member's fills: a window per (member, list, year,
+    fill day) scans the fills of one day, and a window over one row per day
+    carries the totals of earlier days.  Returns member_id, measure_code,
+    measurement_year, claim_id, fill_date, supply_start, supply_end
+    (exclusive), prev_end (end of the previous shifted supply, NULL for the
+    first) and days_in_year.
     """
+    grp = ["member_id", "measure_code", "measurement_year"]
     fills = list_fills(claims, years, lists)
     y = F.col("measurement_year")
     jan1, _, days = _year_bounds(y)
-    w = (Window.partitionBy("member_id", "measure_code", "measurement_year")
-         .orderBy("fill_date", "claim_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = fills.select(*grp, "claim_id", "fill_date",
+                        F.col("days_supply").cast("long").alias("supply"),
+                        F.datediff("fill_date", jan1).cast("long").alias("fill_day"),
+                        days.alias("days_in_year"))
+    # Level 1: within one fill day, in claim order.
+    day_w = Window.partitionBy(*grp, "fill_day").orderBy("claim_id")
+    upto = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = day_w.rowsBetween(Window.unboundedPreceding, -1)
     supply = F.col("supply")
-    running = fills.select("member_id", "measure_code", "measurement_year", "claim_id",
-                           "fill_date", F.col("days_supply").cast("long").alias("supply"),
-                           F.datediff("fill_date", jan1).cast("long").alias("fill_day"),
-                           days.alias("days_in_year")) \
-        .withColumn("run_supply", F.sum(supply).over(w))
-    end = F.col("run_supply") + F.max(F.col("fill_day") - F.col("run_supply") + supply).over(w)
-    return running.withColumn("supply_end", end).select(
-        "member_id", "measure_code", "measurement_year", "claim_id", "fill_date",
-        (F.col("supply_end") - supply).alias("supply_start"), "supply_end", "days_in_year")
+    local = rows.withColumn("local_s", F.sum(supply).over(upto)) \
+        .withColumn("local_g", F.col("fill_day") - F.col("local_s") + supply)
+    local = local.withColumn("local_m", F.max("local_g").over(upto)) \
+        .withColumn("local_m_excl", F.max("local_g").over(before))
+    # Level 2: one row per fill day, scanned in day order.
+    per_day = local.groupBy(*grp, "fill_day").agg(F.sum("supply").alias("day_s"),
+                                                  F.max("local_g").alias("day_g"))
+    earlier = Window.partitionBy(*grp).orderBy("fill_day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = per_day.withColumn("carry_s", F.coalesce(F.sum("day_s").over(earlier), F.lit(0)))
+    carry = carry.withColumn("m_before", F.max(F.col("day_g") - F.col("carry_s")).over(earlier))
+    joined = local.join(carry.select(*grp, "fill_day", "carry_s", "m_before"),
+                        [*grp, "fill_day"])
+    s_i = F.col("carry_s") + F.col("local_s")
+    m_i = F.greatest(F.col("m_before"), F.col("local_m") - F.col("carry_s"))
+    m_excl = F.greatest(F.col("m_before"), F.col("local_m_excl") - F.col("carry_s"))
+    end = s_i + m_i
+    return joined.select(*grp, "claim_id", "fill_date", (end - supply).alias("supply_start"),
+                         end.alias("supply_end"), (s_i - supply + m_excl).alias("prev_end"),
+                         "days_in_year")
 
 
 def pdc_shifted_coverage(claims: DataFrame, years=DEFAULT_YEARS,
@@ -154,15 +177,12 @@ def adherence_gap_days(claims: DataFrame, years=DEFAULT_YEARS,
     """Uncovered days and the longest uncovered run per member, list and year.
 
     Runs are measured on the shifted supplies: before the first supply, between
-    consecutive supplies and after the last one, all within the year.  The
-    shifted supplies are disjoint and ordered, so a ``lag`` of the previous end
-    gives every gap without expanding days.
+    consecutive supplies and after the last one, all within the year.  Each
+    supply knows the end of the previous one, so every gap comes from one row.
     """
     s = shifted_supplies(claims, years, lists)
-    w = Window.partitionBy("member_id", "measure_code", "measurement_year") \
-        .orderBy("supply_start", "claim_id")
     d = F.col("days_in_year")
-    prev_end = F.coalesce(F.lag("supply_end").over(w), F.lit(0))
+    prev_end = F.coalesce(F.col("prev_end"), F.lit(0))
     gaps = s.select("member_id", "measure_code", "measurement_year", "days_in_year",
                     F.greatest(F.lit(0), F.least("supply_start", d) - F.least(prev_end, d))
                     .alias("gap_before"),
@@ -249,9 +269,11 @@ def overlap_counts(a: DataFrame, b: DataFrame, group_cols: list[str]) -> DataFra
 
     Supplies are half-open day ranges ``[fill_date, fill_date + days_supply)``.
     Instead of pairing claims, each claim becomes a start and an end point;
-    one sort per group and four running counts give, for claim X,
-    ``#other starting before X ends  -  #other ending on or before X starts``.
-    Cost is a sort per group, never the product of the two sides.
+    four running counts over the points in (day, end-before-start) order give,
+    for claim X, ``#other starting before X ends - #other ending on or before X
+    starts``.  Cost is a sort, never the product of the two sides.  The running
+    counts are computed in two levels -- within one day, then over one row per
+    day -- so no window holds a whole member's points.
 
     Returns group columns, ``side`` ('A' or 'B'), ``claim_id``, ``overlaps``.
     """
@@ -266,21 +288,27 @@ def overlap_counts(a: DataFrame, b: DataFrame, group_cols: list[str]) -> DataFra
         ))).select(*group_cols, "claim_id", "side", "_pt.*")
 
     pts = points(a, "A").unionByName(points(b, "B"))
-    w = (Window.partitionBy(*group_cols).orderBy("t", "o")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_a, start = F.col("side") == "A", F.col("is_start")
-
-    def running(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).over(w)
-
-    with_counts = pts.select(
+    kinds = {"a_starts": is_a & start, "a_ends": is_a & ~start,
+             "b_starts": ~is_a & start, "b_ends": ~is_a & ~start}
+    flags = pts.select("*", *[F.when(c, 1).otherwise(0).alias(f"_{k}") for k, c in kinds.items()])
+    # Level 1: running counts among the points of one day (ends before starts).
+    day_w = (Window.partitionBy(*group_cols, "t").orderBy("o")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = flags.select("*", *[F.sum(f"_{k}").over(day_w).alias(f"l_{k}") for k in kinds])
+    # Level 2: one row per day, carrying the counts of earlier days.
+    per_day = flags.groupBy(*group_cols, "t").agg(*[F.sum(f"_{k}").alias(f"d_{k}") for k in kinds])
+    earlier = Window.partitionBy(*group_cols).orderBy("t").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = per_day.select(*group_cols, "t", *[F.coalesce(F.sum(f"d_{k}").over(earlier), F.lit(0))
+                                               .alias(f"c_{k}") for k in kinds])
+    counted = local.join(carry, [*group_cols, "t"]).select(
         *group_cols, "claim_id", "side", "is_start",
-        running(is_a & start).alias("a_starts"), running(is_a & ~start).alias("a_ends"),
-        running(~is_a & start).alias("b_starts"), running(~is_a & ~start).alias("b_ends"))
+        *[(F.col(f"c_{k}") + F.col(f"l_{k}")).alias(k) for k in kinds])
     other_starts = F.when(is_a, F.col("b_starts")).otherwise(F.col("a_starts"))
     other_ends = F.when(is_a, F.col("b_ends")).otherwise(F.col("a_ends"))
     contrib = F.when(~start, other_starts).otherwise(-other_ends)
-    return (with_counts.groupBy(*group_cols, "side", "claim_id")
+    return (counted.groupBy(*group_cols, "side", "claim_id")
             .agg(F.sum(contrib).cast("long").alias("overlaps")))
 
 
