@@ -20,15 +20,31 @@ POLYPHARMACY_THRESHOLD = 10
 
 
 def intervention_history(interventions: DataFrame) -> DataFrame:
-    """Interventions per member in date order, with prior attempts and non-responses."""
-    w = Window.partitionBy("member_id").orderBy("intervention_date", "intervention_id")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    no_response = F.when(F.col("outcome") == "NO_RESPONSE", 1).otherwise(0)
-    return interventions.select(
+    """Interventions per member in date order, with prior attempts and non-responses.
+
+    Both numbers are running counts in (date, id) order, computed in two
+    levels -- within one member-day, then over one row per member-day -- so a
+    member id shared by very many rows is never one task.
+    """
+    nr = F.when(F.col("outcome") == "NO_RESPONSE", 1).otherwise(0)
+    rows = interventions.withColumn("_nr", nr)
+    day_w = Window.partitionBy("member_id", "intervention_date").orderBy("intervention_id")
+    local = rows.select("*", F.row_number().over(day_w).alias("_local_n"),
+                        F.coalesce(F.sum("_nr").over(day_w.rowsBetween(Window.unboundedPreceding,
+                                                                       -1)), F.lit(0))
+                        .alias("_local_nr"))
+    per_day = rows.groupBy("member_id", "intervention_date").agg(
+        F.count("*").alias("_day_n"), F.sum("_nr").alias("_day_nr"))
+    earlier = Window.partitionBy("member_id").orderBy("intervention_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = per_day.select("member_id", "intervention_date",
+                           F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_carry_n"),
+                           F.coalesce(F.sum("_day_nr").over(earlier), F.lit(0)).alias("_carry_nr"))
+    joined = local.join(carry, ["member_id", "intervention_date"])
+    return joined.select(
         "intervention_id", "member_id", "intervention_date", "intervention_type", "outcome",
-        F.row_number().over(w).alias("attempt_number"),
-        F.coalesce(F.sum(no_response).over(prior), F.lit(0)).cast("int")
-        .alias("prior_non_responses"))
+        (F.col("_carry_n") + F.col("_local_n")).cast("int").alias("attempt_number"),
+        (F.col("_carry_nr") + F.col("_local_nr")).cast("int").alias("prior_non_responses"))
 
 
 def formulary_alternatives(claims: DataFrame, raw_drugs: DataFrame, year: int = 2024) -> DataFrame:
