@@ -76,7 +76,8 @@ def read_table_stream(spark: SparkSession, base: str, table: str,
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int,
+                 partition_col: str | None = None) -> None:
     """Publish one micro-batch's rows to the sink exactly once.
 
     The batch id is recorded in the sink's manifest in the same step that
@@ -86,7 +87,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     tag = f"batch-{batch_id}"
     if store.has_tag(spark, path, tag):
         return
-    store.publish(df.withColumn("batch_id", F.lit(batch_id)), path, "append", tag=tag)
+    store.publish(df.withColumn("batch_id", F.lit(batch_id)), path, "append",
+                  partition_col=partition_col, tag=tag)
 
 
 def _written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -96,6 +98,23 @@ def _written(spark: SparkSession, path: str) -> DataFrame | None:
     return store.read_published(spark, path)
 
 
+def _written_in_periods(spark: SparkSession, path: str, batch: DataFrame,
+                        period: str) -> DataFrame | None:
+    """Earlier rows of the sink in the periods (``period`` partitions, months)
+    present in ``batch``: a repeat always falls in the same month as its
+    original, so only those partitions are read, not the whole sink."""
+    seen = _written(spark, path)
+    if seen is None:
+        return None
+    # One value per distinct month of the micro-batch.
+    values = [r[0] for r in batch.select(period).distinct().collect()]
+    present = [v for v in values if v is not None]
+    keep = F.col(period).isin(*present) if present else F.lit(False)
+    if len(present) < len(values):
+        keep = keep | F.col(period).isNull()
+    return seen.filter(keep)
+
+
 def _run(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -172,16 +191,19 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
         # curation chooses versions (higher amount, then higher supply).
         rows = C.latest_per_key(batch.drop("_arrived_at", "_source_system"),
                                 ["claim_id", "_load_timestamp"], ["paid_amount", "days_supply"])
-        seen = _written(spark, landing)
+        rows = rows.withColumn("load_month", F.date_format("_load_timestamp", "yyyy-MM")).persist()
+        seen = _written_in_periods(spark, landing, rows, "load_month")
         if seen is not None:
             rows = rows.join(seen.select("claim_id", "_load_timestamp"),
                              ["claim_id", "_load_timestamp"], "left_anti")
         enriched = checked(rows).persist()
         ok = F.size("failed_rules") == 0
-        _write_batch(enriched.filter(ok).select(*INGEST_COLUMNS), landing, batch_id)
-        _write_batch(enriched.filter(~ok).select(*INGEST_COLUMNS, "failed_rules"), quarantine,
-                     batch_id)
+        _write_batch(enriched.filter(ok).select(*INGEST_COLUMNS, "load_month"), landing, batch_id,
+                     "load_month")
+        _write_batch(enriched.filter(~ok).select(*INGEST_COLUMNS, "load_month", "failed_rules"),
+                     quarantine, batch_id, "load_month")
         enriched.unpersist()
+        rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(process), f"{job}/checkpoint")
     empty = checked(_empty_source(spark, "raw_pharmacy_claims").drop("_source_system"))
@@ -262,11 +284,15 @@ def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
     calls = read_table_stream(spark, base, "agent_calls")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = AU.log_agent_responses(batch.dropDuplicates(["audit_id"]))
-        seen = _written(spark, sink)
+        logged = (AU.log_agent_responses(batch.dropDuplicates(["audit_id"]))
+                  .withColumn("query_month", F.date_format("query_timestamp", "yyyy-MM"))
+                  .persist())
+        rows = logged
+        seen = _written_in_periods(spark, sink, logged, "query_month")
         if seen is not None:
             rows = rows.join(seen.select("audit_id"), "audit_id", "left_anti")
-        _write_batch(rows, sink, batch_id)
+        _write_batch(rows, sink, batch_id, "query_month")
+        logged.unpersist()
 
     _run(calls.writeStream.foreachBatch(process), f"{job}/checkpoint")
     return _read_sink(spark, sink, AU.log_agent_responses(_empty_source(spark, "agent_calls")))
