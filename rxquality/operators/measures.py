@@ -6,7 +6,7 @@ over the claims serves every year.  Every denominator requires enrollment for
 the whole year (start on or before January 1, end NULL or on or after
 December 31), with members curated as of December 31 of the year.
 
-The reference logic is illustrative, not an official specification.
+The measure logic is illustrative, not an official specification.
 """
 
 from __future__ import annotations
