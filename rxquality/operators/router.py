@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, is_blank
+from .audit import route_intent
 
 
 def holdout(audit_id) -> Column:
@@ -38,6 +39,9 @@ def learned_intent_router(calls: DataFrame) -> DataFrame:
                         clean_text("forced_agent").alias("_label"),
                         (~is_blank("forced_agent")).alias("_labelled"))
     train = data.filter(F.col("_labelled") & ~holdout("audit_id"))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: fall back to the ordered text patterns.
+        return calls.select("audit_id", route_intent("message_text").alias("predicted_agent"))
     indexer = StringIndexer(inputCol="_label", outputCol="_y").fit(train)
     fitted = router_pipeline().fit(indexer.transform(train))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_agent",

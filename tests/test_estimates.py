@@ -66,3 +66,16 @@ def test_synthetic_tables_are_seeded_and_partition_independent(spark):
     gaps = a["raw_patient_safety_gaps"]
     assert gaps.groupBy("member_id", "measure_code").count().filter("count > 1").count() == 0
     assert gaps.filter((F.col("risk_score") < 0.1) | (F.col("risk_score") > 1)).count() == 0
+
+
+def test_learned_router_without_labels_uses_patterns(spark):
+    import datetime as dt
+
+    from rxquality.sources.schemas import AGENT_CALLS
+
+    t0 = dt.datetime(2024, 7, 1)
+    # Made-up calls with no forced agent at all.
+    calls = spark.createDataFrame([("a0", "s", "u", "ANALYST", None, "Why was this member flagged?",
+                                    None, None, t0, t0, 1)], AGENT_CALLS)
+    out = RT.learned_intent_router(calls).first()
+    assert out["predicted_agent"] == "AUDIT_EXPLAINABILITY_AGENT"
