@@ -73,7 +73,9 @@ def measure_definition_lookup(spark: SparkSession, defs: DataFrame,
 
 def _versions(defs: DataFrame) -> DataFrame:
     distinct = defs.dropDuplicates(KEY)
-    w = Window.partitionBy("measure_code").orderBy("effective_start_date", "measure_version")
+    # A version without a start date sorts after the dated ones.
+    w = Window.partitionBy("measure_code").orderBy(F.col("effective_start_date").asc_nulls_last(),
+                                                   "measure_version")
     return distinct.withColumn("version_order", F.row_number().over(w))
 
 

@@ -2,7 +2,14 @@
 members_latest AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY member_id
-                                     ORDER BY _load_timestamp DESC NULLS LAST) AS rn
+                                     ORDER BY _load_timestamp DESC NULLS LAST,
+                                              contract_id DESC NULLS LAST, plan_id DESC NULLS LAST,
+                                              state_code DESC NULLS LAST, birth_year DESC NULLS LAST,
+                                              gender_code DESC NULLS LAST,
+                                              low_income_subsidy_code DESC NULLS LAST,
+                                              enrollment_start_date DESC NULLS LAST,
+                                              enrollment_end_date DESC NULLS LAST,
+                                              is_active DESC NULLS LAST) AS rn
         FROM raw_members) WHERE rn = 1
 ),
 members_clean AS (
@@ -28,7 +35,14 @@ claims_latest AS (
         SELECT *, row_number() OVER (PARTITION BY claim_id
                                      ORDER BY _load_timestamp DESC NULLS LAST,
                                               paid_amount DESC NULLS LAST,
-                                              days_supply DESC NULLS LAST) AS rn
+                                              days_supply DESC NULLS LAST,
+                                              member_id DESC NULLS LAST, contract_id DESC NULLS LAST,
+                                              plan_id DESC NULLS LAST, ndc DESC NULLS LAST,
+                                              drug_class DESC NULLS LAST, fill_date DESC NULLS LAST,
+                                              quantity_dispensed DESC NULLS LAST,
+                                              pharmacy_npi DESC NULLS LAST,
+                                              prescriber_npi DESC NULLS LAST,
+                                              measurement_year DESC NULLS LAST) AS rn
         FROM raw_pharmacy_claims) WHERE rn = 1
 ),
 claims_clean AS (

@@ -1,4 +1,8 @@
-"""Each query with reference SQL equals DuckDB's answer on the same tables (sf0.01)."""
+"""Each query with reference SQL equals DuckDB's answer on the same tables.
+
+Run on sf0.01 and on the small ``odd`` copy (nulls, repeated rows, repeated
+keys, ties between versions) when it is present beside the scale folders.
+"""
 
 from __future__ import annotations
 
@@ -25,22 +29,30 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    yield con
-    con.close()
+DATA_SETS = ["sf0.01", "odd"]
+_DUCKS: dict[str, duckdb.DuckDBPyConnection] = {}
+
+
+def _duck(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _DUCKS:
+        con = duckdb.connect()
+        for path in glob.glob(os.path.join(folder, "*.parquet")):
+            name = os.path.basename(path)[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        _DUCKS[folder] = con
+    return _DUCKS[folder]
 
 
+@pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(name, spark, sf001, duck):
-    rel = duck.sql(ORACLE_SQL[name])
+def test_query_matches_reference_sql(name, data_set, spark, data_dir):
+    folder = os.path.join(data_dir, data_set)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{data_set} not present")
+    rel = _duck(folder).sql(ORACLE_SQL[name])
     cols = rel.columns
     expected = sorted((tuple(_norm(x) for x in row) for row in rel.fetchall()), key=repr)
-    got_df = getattr(Q, name)(spark, sf001)
+    got_df = getattr(Q, name)(spark, folder)
     got = sorted((tuple(_norm(x) for x in row) for row in got_df.select(*cols).collect()),
                  key=repr)
     assert len(got) == len(expected)
