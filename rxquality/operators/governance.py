@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.masks import UNRESTRICTED_ROLES, mask_financial, mask_member_id, member_token
 from ..functions.text import clean_code, clean_text, phi_issues, redact
 
@@ -29,7 +30,7 @@ def contract_row_filter(df: DataFrame, grants: DataFrame, role: str, user: str)
     """
     if role in UNRESTRICTED_ROLES:
         return df
-    return df.join(F.broadcast(granted_contracts(grants, user)), "contract_id", "left_semi")
+    return df.join(bounded_broadcast(granted_contracts(grants, user)), "contract_id", "left_semi")
 
 
 def governed_view(df: DataFrame, grants: DataFrame, role: str, user: str,

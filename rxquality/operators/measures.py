@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.numeric import ratio_half_up
 from ..functions.text import clean_text
 
@@ -238,7 +239,7 @@ def pdc_measure(members_y: DataFrame, claims: DataFrame, defs: DataFrame,
         .alias("threshold"))
     denom = full_year_members(members_y).select("member_id", "measurement_year", "contract_id")
     joined = (coverage.join(denom, ["member_id", "measurement_year"])
-              .join(F.broadcast(thresholds), ["measure_code", "measurement_year"], "left"))
+              .join(bounded_broadcast(thresholds), ["measure_code", "measurement_year"], "left"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_PDC_THRESHOLD).cast("decimal(5,3)"))
     return joined.select(
         "member_id", "contract_id", "measure_code", "measurement_year", "covered_days",

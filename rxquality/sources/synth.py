@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
+
 CONTRACTS = ("H1001", "H1002", "H1003", "H1004", "H1005")
 STATES = ("CA", "TX", "FL", "NY", "PA", "OH", "GA", "NC", "MI", "AZ")
 GENDERS = ("M", "F", "U")
@@ -109,7 +111,7 @@ def generate_pharmacy_claims(members: DataFrame, drugs: DataFrame, n_per_member:
         F.concat(F.lit("1"), _digits(seed, key, "prescriber", 9)).alias("prescriber_npi"),
         ((F.lit(500) + _u(seed, key, "paid", 79501)) / 100).cast("decimal(12,2)")
         .alias("paid_amount"))
-    joined = claims.join(F.broadcast(numbered), "_d")
+    joined = claims.join(bounded_broadcast(numbered), "_d")
     return joined.select("claim_id", "member_id", "contract_id", "plan_id", "ndc",
                          F.col("therapeutic_class").alias("drug_class"), "days_supply",
                          "fill_date", "quantity_dispensed", "pharmacy_npi", "prescriber_npi",
