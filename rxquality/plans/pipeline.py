@@ -106,10 +106,15 @@ class Pipeline:
         return self._table("members", lambda: C.curate_members(self.raw.raw_members, AS_OF))
 
     def members_by_year(self) -> DataFrame:
-        """Accepted members per measurement year, derived from the curated members."""
-        return self._table("members_by_year",
-                           lambda: C.members_by_year_from_curated(self.members(), list(YEARS)),
-                           ["measurement_year"])
+        """Accepted members per measurement year, derived from the curated members.
+
+        A cheap expansion of the stored member table, so it is not stored itself.
+        """
+        with self._lock:
+            if "members_by_year" not in self._cache:
+                self._cache["members_by_year"] = C.members_by_year_from_curated(
+                    self.members(), list(YEARS))
+            return self._cache["members_by_year"]
 
     def claims(self) -> DataFrame:
         """curate_claims as of December 31, 2024, partitioned by measurement year."""
