@@ -366,3 +366,29 @@ def polypharmacy(claims: DataFrame, members: DataFrame, as_of, threshold: int =
               .filter(F.col("active_drug_count") > threshold))
     return counts.join(members.select("member_id", "contract_id"), "member_id") \
         .select("member_id", "contract_id", "active_drug_count")
+
+
+def refill_runout_alerts(claims: DataFrame, members: DataFrame, as_of, horizon: int = 7,
+                         lapse: int = 30,
+                         lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
+    """Members whose shifted supply on an adherence list runs out soon or just did.
+
+    Uses the fills of the as-of year dated on or before ``as_of``.  ``days_left``
+    counts the days after ``as_of`` still covered (negative: days since the
+    supply ran out).  A member is listed when ``-lapse <= days_left <= horizon``.
+    """
+    day = F.lit(as_of)
+    scoped = claims.filter((F.col("measurement_year") == as_of.year) & (F.col("fill_date") <= day))
+    shifted = shifted_supplies(scoped, [as_of.year], lists)
+    per_list = shifted.groupBy("member_id", "measure_code", "measurement_year").agg(
+        F.max("supply_end").alias("end_day"), F.max("fill_date").alias("last_fill_date"))
+    jan1 = F.make_date(F.col("measurement_year"), F.lit(1), F.lit(1))
+    supply_through = F.date_add(jan1, (F.col("end_day") - 1).cast("int"))
+    days_left = F.datediff(supply_through, day)
+    return (per_list.select("member_id", "measure_code", "last_fill_date",
+                            supply_through.alias("supply_through"),
+                            days_left.alias("days_left"))
+            .filter(F.col("days_left").between(-lapse, horizon))
+            .join(members.select("member_id", "contract_id"), "member_id")
+            .select("member_id", "contract_id", "measure_code", "last_fill_date",
+                    "supply_through", "days_left"))

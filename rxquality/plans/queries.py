@@ -519,3 +519,15 @@ def adherence_gap_days(spark: SparkSession, base: str, year: int = 2024) -> Data
     """Per member and adherence list: uncovered days and the longest uncovered run."""
     p = _p(spark, base)
     return M.adherence_gap_days(_year_claims(p, year), [year])
+
+
+def refill_runout_alerts(spark: SparkSession, base: str, as_of=AS_OF, horizon: int = 7,
+                         lapse: int = 30) -> DataFrame:
+    """Members whose adherence-list supply runs out within ``horizon`` days after
+    ``as_of`` or ran out within the last ``lapse`` days, for refill outreach."""
+    p = _p(spark, base)
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    members = p.members() if as_of == AS_OF else C.curate_members(p.raw.raw_members, as_of)
+    claims = p.claims() if as_of == AS_OF else C.curate_claims(
+        p.raw.raw_pharmacy_claims, p.raw.raw_drug_reference, members, as_of)
+    return M.refill_runout_alerts(claims, members, as_of, horizon, lapse)

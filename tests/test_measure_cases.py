@@ -140,3 +140,16 @@ def test_adherence_gaps_are_measured_on_shifted_supply(spark):
     # Covered days 0-59 and 152-181; gaps 60-151 (92 days) and 182-365 (184 days).
     assert out["covered_days"] == 90 and out["uncovered_days"] == 276
     assert out["longest_gap_days"] == 184
+
+
+def test_refill_runout_uses_shifted_supply(spark):
+    members = spark.createDataFrame([("m1", "H0001"), ("m2", "H0001")],
+                                    "member_id string, contract_id string")
+    # m1: fills on Nov 1 and an early refill on Nov 20, 30 days each, shifted to
+    # run through Dec 30 -> one day before the as-of date (-1).
+    # m2: a 90-day fill on Jun 1 ran out on Aug 29 -> outside the 30-day lapse.
+    rows = [("a", "m1", "STATIN", D(2024, 11, 1), 30), ("b", "m1", "STATIN", D(2024, 11, 20), 30),
+            ("c", "m2", "STATIN", D(2024, 6, 1), 90)]
+    out = M.refill_runout_alerts(claims_df(spark, rows), members, D(2024, 12, 31)).collect()
+    assert [(r["member_id"], r["supply_through"], r["days_left"]) for r in out] == [
+        ("m1", D(2024, 12, 30), -1)]
