@@ -216,26 +216,40 @@ def segment_breakdown(fact: DataFrame, measure: str = M.PDC_STATIN, year: int =
         suppressed.alias("suppressed"))
 
 
-def provider_scorecard(fact: DataFrame, claims: DataFrame, k: int = 11,
-                       lists: dict[str, tuple[str, ...]] = M.PDC_LISTS) -> DataFrame:
-    """Adherence rates by the prescriber who wrote most of each member's list fills."""
+def attributed_scorecard(fact: DataFrame, claims: DataFrame, attribute: str, out_col: str,
+                         k: int = 11,
+                         lists: dict[str, tuple[str, ...]] = M.PDC_LISTS) -> DataFrame:
+    """Adherence rates by the provider (``attribute`` of the claims) who supplied
+    most of each member's list fills in the year; ties go to the smaller id."""
     pdc_rows = fact.filter(F.col("measure_code").isin(*lists))
-    npi = clean_text("prescriber_npi")
+    who = clean_text(attribute)
     fills = claims.withColumn("measure_code", M.pdc_list_code("therapeutic_class", lists))
-    fills = fills.filter(F.col("measure_code").isNotNull()).withColumn("npi", npi) \
-        .filter(F.col("npi").isNotNull() & (F.length("npi") > 0))
-    per_npi = fills.groupBy("member_id", "measure_code", "measurement_year", "npi") \
+    fills = fills.filter(F.col("measure_code").isNotNull()).withColumn("who", who) \
+        .filter(F.col("who").isNotNull() & (F.length("who") > 0))
+    per_who = fills.groupBy("member_id", "measure_code", "measurement_year", "who") \
         .agg(F.count("*").alias("fills"))
-    # Most fills wins; ties go to the smaller NPI.
-    attributed = per_npi.groupBy("member_id", "measure_code", "measurement_year").agg(
-        F.min_by("npi", F.struct(-F.col("fills"), F.col("npi"))).alias("prescriber_npi"))
+    # Most fills wins; ties go to the smaller id.
+    attributed = per_who.groupBy("member_id", "measure_code", "measurement_year").agg(
+        F.min_by("who", F.struct(-F.col("fills"), F.col("who"))).alias(out_col))
     scored = pdc_rows.join(attributed, ["member_id", "measure_code", "measurement_year"])
-    agg = (scored.groupBy("prescriber_npi", "measure_code", "measurement_year")
+    agg = (scored.groupBy(out_col, "measure_code", "measurement_year")
            .agg(F.count("*").alias("members"),
                 F.count_if(F.col("in_numerator")).alias("numerator_count")))
     suppressed = F.col("members") < k
-    return agg.select("prescriber_npi", "measure_code", "measurement_year", "members",
+    return agg.select(out_col, "measure_code", "measurement_year", "members",
                       F.when(~suppressed, F.col("numerator_count")).alias("numerator_count"),
                       F.when(~suppressed, ratio_half_up("numerator_count", "members", 4, 7))
                       .alias("measure_rate"),
                       suppressed.alias("suppressed"))
+
+
+def provider_scorecard(fact: DataFrame, claims: DataFrame, k: int = 11,
+                       lists: dict[str, tuple[str, ...]] = M.PDC_LISTS) -> DataFrame:
+    """Adherence rates by the prescriber who wrote most of each member's list fills."""
+    return attributed_scorecard(fact, claims, "prescriber_npi", "prescriber_npi", k, lists)
+
+
+def pharmacy_scorecard(fact: DataFrame, claims: DataFrame, k: int = 11,
+                       lists: dict[str, tuple[str, ...]] = M.PDC_LISTS) -> DataFrame:
+    """Adherence rates by the pharmacy that dispensed most of each member's list fills."""
+    return attributed_scorecard(fact, claims, "pharmacy_npi", "pharmacy_npi", k, lists)

@@ -531,3 +531,9 @@ def refill_runout_alerts(spark: SparkSession, base: str, as_of=AS_OF, horizon: i
     claims = p.claims() if as_of == AS_OF else C.curate_claims(
         p.raw.raw_pharmacy_claims, p.raw.raw_drug_reference, members, as_of)
     return M.refill_runout_alerts(claims, members, as_of, horizon, lapse)
+
+
+def pharmacy_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Adherence rates by the pharmacy that dispensed most of each member's list fills."""
+    p = _p(spark, base)
+    return R.pharmacy_scorecard(p.fact(), p.claims())
