@@ -159,3 +159,23 @@ def write_reviewed_recommendations(spark: SparkSession, gold_root: str, decision
 def list_years(spark: SparkSession, path: str) -> list[int]:
     """Year partitions currently published in a partitioned table."""
     return [int(v) for v in store.published_partitions(spark, path)]
+
+
+def write_sample_tables(spark: SparkSession, folder: str, members: int = 200,
+                        n_per_member: int = 15, seed: int = 42) -> list[str]:
+    """Write a seeded sample folder of raw tables that the pipeline can run on.
+
+    The five generated tables are written as ``<folder>/<table>.parquet``;
+    the other inputs the measures read (exclusions, definitions) are written
+    empty with their declared schemas.  ``folder`` must not exist yet: nothing
+    is replaced.  Returns the table names written.
+    """
+    from ..sources.schemas import SCHEMAS
+    from ..sources.synth import synthesize_tables
+
+    tables = synthesize_tables(spark, spark.range(members), n_per_member, seed)
+    for name in ("member_exclusions", "measure_definitions"):
+        tables[name] = spark.createDataFrame([], SCHEMAS[name])
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return sorted(tables)

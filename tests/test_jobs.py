@@ -109,3 +109,18 @@ def test_definitions_load_is_append_only_and_idempotent(spark, small, out):
     assert append_measure_definitions(spark, changed.unionByName(new), path) == 1
     stored = read_table(spark, path)
     assert stored.filter("measure_name = 'changed'").count() == 0
+
+
+def test_sample_folder_runs_through_the_measures(spark, out):
+    from pyspark.sql import functions as F
+
+    from rxquality.plans import queries as Q
+
+    folder = f"{out}/sample"
+    assert "raw_pharmacy_claims" in J.write_sample_tables(spark, folder, members=400, seed=5)
+    fact = Q.build_measure_fact(spark, folder)
+    codes = {r["measure_code"] for r in fact.select("measure_code").distinct().collect()}
+    assert {"HRM_V1", "PDC_STATIN", "DDI_WARFARIN_NSAID"} <= codes
+    summary = Q.build_contract_summary(spark, folder).filter(F.col("measurement_year") == 2024)
+    assert summary.filter("denominator_count >= 11").count() > 0
+    assert summary.filter("numerator_count > denominator_count").count() == 0
