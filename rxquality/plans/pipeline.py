@@ -2,11 +2,12 @@
 
 ``Pipeline`` wires the curated and gold layers together lazily.  When the
 session names a shared ``spark.checkpoint.dir``, the curated and gold tables
-are written there once (Parquet, the gold tables partitioned by
-``measurement_year``) and every later query reads them back: the long lineage
-from raw files is cut, a lost executor only recomputes from the written
-tables, and the many reports over the fact do not rebuild it.  Without the
-setting, the shared tables are persisted (memory and disk) for the session.
+are written there once (versioned Parquet tables, the gold tables partitioned
+by ``measurement_year``), keyed by the raw folder's contents and the code
+version, and every later query reads them back: the long lineage from raw
+files is cut, a lost executor only recomputes from the written tables, and
+the many reports over the fact do not rebuild it.  Without the setting, the
+shared tables are persisted (memory and disk) for the session.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ _CODE_VERSION = _source_hash()
 def code_version() -> str:
     """Short hash of the library source; keys materialised tables and stream state."""
     return _CODE_VERSION
+
+
 _PIPELINES: dict[tuple, "Pipeline"] = {}
 _PIPELINES_LOCK = threading.Lock()
 
