@@ -48,20 +48,26 @@ def statin_adherence_by_contract(spark: SparkSession, base: str, year: int = 202
 # ---------------------------------------------------------------- curated layer
 
 def curate_members(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """One current, cleaned, accepted record per member as of ``as_of``, with age band and
+    enrollment days."""
     return C.curate_members(_p(spark, base).raw.raw_members, as_of)
 
 
 def curate_claims(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """One current, checked claim per claim id as of ``as_of``, enriched from the drug reference."""
     p = _p(spark, base)
     members = p.members() if as_of == AS_OF else C.curate_members(p.raw.raw_members, as_of)
     return C.curate_claims(p.raw.raw_pharmacy_claims, p.raw.raw_drug_reference, members, as_of)
 
 
 def clean_interventions(spark: SparkSession, base: str) -> DataFrame:
+    """One clean record per intervention with normalised type and outcome codes."""
     return C.clean_interventions(_p(spark, base).raw.raw_mtm_interventions)
 
 
 def enrollment_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Days each current member was enrolled in each year 2022-2024, and whether the year was
+    covered."""
     return C.enrollment_by_year(_p(spark, base).raw.raw_members)
 
 
@@ -74,41 +80,50 @@ def _year_claims(p: Pipeline, year: int) -> DataFrame:
 
 
 def hrm_measure(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """High-risk medication in full-year members aged 65 or more, for ``year``."""
     p = _p(spark, base)
     return M.hrm_measure(p.members_for(year), p.claims_for(year), [year])
 
 
 def pdc_shifted_coverage(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Covered days per member and adherence list in ``year``, early refills shifted forward."""
     p = _p(spark, base)
     return M.pdc_shifted_coverage(_year_claims(p, year), [year])
 
 
 def pdc_simple(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Supply inside ``year`` over days in the year per member and adherence list."""
     p = _p(spark, base)
     return M.pdc_simple(_year_claims(p, year), [year])
 
 
 def pdc_measure(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """The three adherence measures for ``year``: denominator, PDC value and numerator at the
+    threshold."""
     p = _p(spark, base)
     return M.pdc_measure(p.members_for(year), p.claims_for(year), p.definitions(), [year])
 
 
 def supd_measure(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Statin use among full-year members on diabetes drugs, for ``year``."""
     p = _p(spark, base)
     return M.supd_measure(p.members_for(year), p.claims_for(year), [year])
 
 
 def ddi_measure(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Anticoagulant users whose supply overlapped an NSAID supply, for ``year``."""
     p = _p(spark, base)
     return M.ddi_measure(p.members_for(year), p.claims_for(year), [year])
 
 
 def cmr_measure(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Medication-review completion among full-year members with an intervention, for ``year``."""
     p = _p(spark, base)
     return M.cmr_measure(p.members_for(year), p.interventions(), [year])
 
 
 def polypharmacy(spark: SparkSession, base: str, as_of=AS_OF, threshold: int = 10) -> DataFrame:
+    """Members with more than ``threshold`` distinct active drugs on ``as_of``."""
     p = _p(spark, base)
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     if as_of == AS_OF:
@@ -123,14 +138,17 @@ def polypharmacy(spark: SparkSession, base: str, as_of=AS_OF, threshold: int = 1
 # ---------------------------------------------------------------- gold
 
 def build_measure_fact(spark: SparkSession, base: str) -> DataFrame:
+    """The member-measure-year fact for 2022-2024 with exclusions, gap status and risk."""
     return _p(spark, base).fact()
 
 
 def build_contract_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, rates, cut points and estimated stars per contract, measure and year."""
     return _p(spark, base).summary()
 
 
 def build_member_risk_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One risk profile per member and year: overall risk, flags, gaps, interventions, tier."""
     return _p(spark, base).profile()
 
 
@@ -139,53 +157,64 @@ def build_member_risk_profile(spark: SparkSession, base: str) -> DataFrame:
 def open_gaps_topk(spark: SparkSession, base: str, contract: str | None = None,
                    measure: str | None = None, year: int = 2024, min_risk: str = "0.000",
                    limit: int | None = 100) -> DataFrame:
+    """Highest-risk open gaps per contract, dropped whole when fewer than 11 members are listed."""
     return G.open_gaps_topk(_p(spark, base).fact(), contract, measure, year, min_risk, limit)
 
 
 def gap_summary(spark: SparkSession, base: str, contract: str | None = None,
                 measure: str | None = None, year: int = 2024, min_risk: str = "0.000",
                 limit: int | None = 100) -> DataFrame:
+    """Per contract, listed open gaps by risk band, or a suppression marker."""
     return G.gap_summary(_p(spark, base).fact(), contract, measure, year, min_risk, limit)
 
 
 def ranked_risk_profiles(spark: SparkSession, base: str, contract: str | None = None,
                          year: int = 2024, tier: str | None = None) -> DataFrame:
+    """Profiles of a year ranked by risk per contract; contracts under 11 profiles hidden."""
     return G.ranked_risk_profiles(_p(spark, base).profile(), contract, year, tier)
 
 
 def risk_summary(spark: SparkSession, base: str, contract: str | None = None, year: int = 2024,
                  tier: str | None = None) -> DataFrame:
+    """Member count and exact mean risk per contract, suppressed under 11 members."""
     return G.risk_summary(_p(spark, base).profile(), contract, year, tier)
 
 
 def adherence_history(spark: SparkSession, base: str, member: str | None = None,
                       year: int = 2024) -> DataFrame:
+    """Adherence results (PDC codes) per member for ``year``, unsuppressed."""
     return G.adherence_history(_p(spark, base).fact(), member, year)
 
 
 def profile_with_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Each risk profile with the member's measure results of the same year."""
     p = _p(spark, base)
     return G.profile_with_facts(p.profile(), p.fact())
 
 
 def risk_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Risk metrics per contract and year, each aggregated at its own table's grain."""
     p = _p(spark, base)
     return G.risk_metrics(p.profile(), p.fact())
 
 
 def gap_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Open rows over denominator rows per contract, measure and year."""
     return G.gap_rate(_p(spark, base).fact())
 
 
 def high_risk_member_count(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles in the HIGH tier, and all profiles, per contract and year."""
     return G.high_risk_member_count(_p(spark, base).profile())
 
 
 def gap_count_anomalies(spark: SparkSession, base: str, z: float = 2.0) -> DataFrame:
+    """Contracts whose open-gap rate is ``z`` or more deviations from their peers."""
     return G.gap_count_anomalies(G.gap_rate(_p(spark, base).fact()), z)
 
 
 def high_risk_worklist(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Members with failing measures in ``year``: codes, last fill, days since, review flag."""
     p = _p(spark, base)
     return G.high_risk_worklist(p.fact(), p.claims(), p.profile(), year)
 
@@ -193,29 +222,35 @@ def high_risk_worklist(spark: SparkSession, base: str, year: int = 2024) -> Data
 # ---------------------------------------------------------------- outreach
 
 def intervention_history(spark: SparkSession, base: str) -> DataFrame:
+    """Interventions per member in date order with prior attempts and non-responses."""
     return O.intervention_history(_p(spark, base).interventions())
 
 
 def formulary_alternatives(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Same-class non-high-risk alternatives for each high-risk drug dispensed in ``year``."""
     p = _p(spark, base)
     return O.formulary_alternatives(p.claims(), p.raw.raw_drug_reference, year)
 
 
 def flag_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Claims and rule version behind every failing measure result."""
     p = _p(spark, base)
     return O.flag_evidence(p.fact(), p.claims())
 
 
 def intervention_rationale(spark: SparkSession, base: str) -> DataFrame:
+    """Documents cited by each logged response, resolved against the chunk table."""
     p = _p(spark, base)
     return O.intervention_rationale(p.raw.agent_audit_log, p.raw.raw_document_chunks)
 
 
 def build_intervention_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked, rule-based outreach actions for members with a failing result."""
     return _p(spark, base).recommendations()
 
 
 def apply_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Each recommendation with the status, notes and action date of its latest review."""
     p = _p(spark, base)
     return O.apply_reviews(p.recommendations(), p.raw.review_decisions)
 
@@ -240,6 +275,7 @@ def member_outreach_list(spark: SparkSession, base: str, role: str = "ANALYST",
 # ---------------------------------------------------------------- ingestion and quality
 
 def ingest_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Rows read, rows missing a key and rows with an over-long string, per raw table."""
     return ingest_report(spark, base)
 
 
@@ -254,26 +290,31 @@ def load_measure_definitions(spark: SparkSession, base: str) -> DataFrame:
 
 def recompute_late_claim_years(spark: SparkSession, base: str,
                                cutoff: str = "2024-12-31 00:00:00") -> DataFrame:
+    """Measurement years touched by claims loaded after ``cutoff``."""
     cut = dt.datetime.fromisoformat(cutoff)
     return Q.late_claim_years(_p(spark, base).raw.raw_pharmacy_claims, cut)
 
 
 def orphan_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Claim rows whose member is not a current accepted member."""
     p = _p(spark, base)
     return Q.orphan_claims(p.raw.raw_pharmacy_claims, p.raw.raw_members, p.members())
 
 
 def member_quality_checks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Raw member rows failing each declared data-quality rule."""
     return Q.member_quality_checks(_p(spark, base).raw.raw_members, as_of)
 
 
 def claim_quality_checks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Raw claim rows failing each declared data-quality rule."""
     p = _p(spark, base)
     members = p.members() if as_of == AS_OF else C.curate_members(p.raw.raw_members, as_of)
     return Q.claim_quality_checks(p.raw.raw_pharmacy_claims, members, as_of)
 
 
 def known_issue_profile(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Counts of the nine known member and claim feed problems."""
     p = _p(spark, base)
     return Q.known_issue_profile(p.raw.raw_members, p.raw.raw_pharmacy_claims, as_of)
 
@@ -282,25 +323,30 @@ def known_issue_profile(spark: SparkSession, base: str, as_of=AS_OF) -> DataFram
 
 def governed_claims_view(spark: SparkSession, base: str, role: str = "ANALYST",
                          user: str = "analyst_007") -> DataFrame:
+    """Curated claims as ``user`` in ``role`` may see them."""
     p = _p(spark, base)
     return Gov.governed_claims_view(p.claims(), p.raw.contract_user_access_map, role, user)
 
 
 def governed_risk_profiles(spark: SparkSession, base: str, role: str = "ANALYST",
                            user: str = "analyst_007") -> DataFrame:
+    """Risk profiles as ``user`` in ``role`` may see them."""
     p = _p(spark, base)
     return Gov.governed_risk_profiles(p.profile(), p.raw.contract_user_access_map, role, user)
 
 
 def tokenize_member_ids(spark: SparkSession, base: str, key: str = "audit-extract-key") -> DataFrame:
+    """Risk profiles with a keyed SHA-256 pseudonym instead of the member id."""
     return Gov.tokenize_member_ids(_p(spark, base).profile(), key)
 
 
 def redact_gap_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Gap evidence with identifier patterns removed, and how many were removed."""
     return Gov.redact_gap_evidence(_p(spark, base).raw.raw_patient_safety_gaps)
 
 
 def chunk_phi_screen(spark: SparkSession, base: str) -> DataFrame:
+    """Document chunks whose text carries identifier patterns."""
     return Gov.chunk_phi_screen(_p(spark, base).raw.raw_document_chunks)
 
 
@@ -308,19 +354,23 @@ def chunk_phi_screen(spark: SparkSession, base: str) -> DataFrame:
 
 def contract_performance(spark: SparkSession, base: str, contract: str = "ALL", year: int = 2024,
                          measure: str | None = None) -> DataFrame:
+    """Reportable measure rates (denominator at least 11) for one or all contracts in ``year``."""
     return R.contract_performance(_p(spark, base).summary(), contract, year, measure)
 
 
 def stars_trend(spark: SparkSession, base: str, contract: str = "ALL", measure: str | None = None,
                 start_year: int = 2022, end_year: int = 2024, k: int = 11) -> DataFrame:
+    """Yearly rate and stars per contract and measure with the change from the previous year."""
     return R.stars_trend(_p(spark, base).summary(), contract, measure, start_year, end_year, k)
 
 
 def yoy_rate_change(spark: SparkSession, base: str) -> DataFrame:
+    """Unrounded year-over-year rate change over every contract and measure series."""
     return R.yoy_rate_change(_p(spark, base).summary())
 
 
 def performance_with_definitions(spark: SparkSession, base: str) -> DataFrame:
+    """Contract rates labelled with the governing definition's name, domain and direction."""
     p = _p(spark, base)
     return R.performance_with_definitions(p.summary(), p.definitions()).select(
         "contract_id", "measure_code", "measurement_year", "measure_rate",
@@ -330,30 +380,36 @@ def performance_with_definitions(spark: SparkSession, base: str) -> DataFrame:
 
 def performance_metrics(spark: SparkSession, base: str,
                         by: tuple[str, ...] = ("measure_domain", "measurement_year")) -> DataFrame:
+    """Summed counts and unweighted mean rate and stars grouped by ``by``."""
     p = _p(spark, base)
     return R.performance_metrics(R.performance_with_definitions(p.summary(), p.definitions()), by)
 
 
 def gap_closure_rate(spark: SparkSession, base: str) -> DataFrame:
+    """One minus the measure rate per contract, measure and year."""
     return R.gap_closure_rate(_p(spark, base).summary())
 
 
 def gap_closure_impact(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Rate and stars each contract would reach with ``n`` more gaps closed."""
     p = _p(spark, base)
     return R.gap_closure_impact(p.summary(), p.definitions(), n)
 
 
 def performance_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Contract measures that declined by more than ten points or fall below two stars."""
     p = _p(spark, base)
     return R.performance_alerts(p.summary(), p.definitions())
 
 
 def segment_breakdown(spark: SparkSession, base: str, measure: str = M.PDC_STATIN,
                       year: int = 2024) -> DataFrame:
+    """Plan, contract and total cells for one measure and year, with complementary suppression."""
     return R.segment_breakdown(_p(spark, base).fact(), measure, year)
 
 
 def provider_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Adherence rates by the prescriber who wrote most of each member's list fills."""
     p = _p(spark, base)
     return R.provider_scorecard(p.fact(), p.claims())
 
@@ -362,14 +418,17 @@ def provider_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 def measure_definition_lookup(spark: SparkSession, base: str, codes=D.DEFAULT_CODES,
                               year: int | None = None) -> DataFrame:
+    """The current definition of each requested code, or a not-found row."""
     return D.measure_definition_lookup(spark, _p(spark, base).definitions(), codes, year)
 
 
 def measure_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each measure, numbered oldest first."""
     return D.measure_versions(_p(spark, base).definitions())
 
 
 def measure_version_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Definition fields that changed between consecutive versions."""
     return D.measure_version_diff(_p(spark, base).definitions())
 
 
@@ -377,101 +436,124 @@ def measure_version_diff(spark: SparkSession, base: str) -> DataFrame:
 
 def chunk_documents(spark: SparkSession, base: str, size: int = 8192,
                     overlap: int = 0) -> DataFrame:
+    """Documents cut into ordered chunks of at most ``size`` characters."""
     return S.chunk_documents(_p(spark, base).raw.documents, size, overlap)
 
 
 def search_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Per corpus and chunk, each term's count and the chunk's length."""
     return S.search_terms(_p(spark, base).raw.raw_document_chunks)
 
 
 def search_chunks(spark: SparkSession, base: str, doc_type: str | None = None) -> DataFrame:
+    """Top five chunks for each distinct question, ranked by BM25."""
     p = _p(spark, base)
     return S.search_chunks(p.raw.agent_calls, p.raw.raw_document_chunks, doc_type)
 
 
 def vector_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest embeddings of every embedding by cosine similarity."""
     return S.vector_search(_p(spark, base).raw.embeddings, k)
 
 
 def approx_members_by_pharmacy(spark: SparkSession, base: str) -> DataFrame:
+    """Claim rows and estimated distinct members per pharmacy."""
     return A.approx_members_by_pharmacy(_p(spark, base).raw.raw_pharmacy_claims)
 
 
 def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile latency per agent."""
     return A.approx_latency_quantiles(_p(spark, base).raw.agent_audit_log)
 
 
 # ---------------------------------------------------------------- assistant traffic
 
 def classify_intent(spark: SparkSession, base: str) -> DataFrame:
+    """The agent each call is routed to, forced or by the ordered text patterns."""
     return AU.classify_intent(_p(spark, base).raw.agent_calls)
 
 
 def routing_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Pattern routing against the answering agent for free-text calls."""
     return AU.routing_agreement(_p(spark, base).raw.agent_calls)
 
 
 def learned_intent_router(spark: SparkSession, base: str) -> DataFrame:
+    """Agent predicted for every call by a model trained on forced calls."""
     return RT.learned_intent_router(_p(spark, base).raw.agent_calls)
 
 
 def normalize_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw reply decoded into typed fields with defaults for absent keys."""
     return AU.normalize_responses(_p(spark, base).raw.agent_calls)
 
 
 def log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
+    """One audit-log row per agent call."""
     return AU.log_agent_responses(_p(spark, base).raw.agent_calls)
 
 
 def evaluate_agent_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw reply evaluated as sent."""
     return AU.evaluate_agent_calls(_p(spark, base).raw.agent_calls)
 
 
 def scan_phi(spark: SparkSession, base: str) -> DataFrame:
+    """Identifier-pattern screen of each logged response."""
     return AU.scan_phi(_p(spark, base).raw.agent_audit_log)
 
 
 def grounding_score(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each logged response's evidence that carries a real excerpt."""
     return AU.grounding_score(_p(spark, base).raw.agent_audit_log)
 
 
 def evaluate_responses(spark: SparkSession, base: str) -> DataFrame:
+    """The six batch checks and an overall pass for every logged response."""
     return AU.evaluate_responses(_p(spark, base).raw.agent_audit_log)
 
 
 def evaluation_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row verdict over all evaluated responses."""
     return AU.evaluation_summary(AU.evaluate_responses(_p(spark, base).raw.agent_audit_log))
 
 
 def issues_by_agent(spark: SparkSession, base: str) -> DataFrame:
+    """How often each agent produced each evaluation issue."""
     return AU.issues_by_agent(AU.evaluate_responses(_p(spark, base).raw.agent_audit_log))
 
 
 def audit_usage_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Daily usage per agent with day-over-day change, small cells hidden."""
     return AU.audit_usage_metrics(_p(spark, base).raw.agent_audit_log)
 
 
 def audit_log_search(spark: SparkSession, base: str, audit_id: str | None = None,
                      agent: str = AU.GAP, since: str = "2024-10-01 00:00:00",
                      until: str = "2024-11-01 00:00:00") -> DataFrame:
+    """Logged decisions by audit id, or by agent and time range."""
     return AU.audit_log_search(_p(spark, base).raw.agent_audit_log, audit_id, agent, since, until)
 
 
 # ---------------------------------------------------------------- streams
 
 def stream_ingest_claims(spark: SparkSession, base: str) -> DataFrame:
+    """Claim loads accepted by the continuous ingestion stream."""
     return ST.stream_ingest_claims(spark, base)
 
 
 def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Term tables kept current by the chunk stream."""
     return ST.stream_search_terms(spark, base)
 
 
 def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly slow responses and identifier failures per agent from the log stream."""
     return ST.stream_audit_monitor(spark, base)
 
 
 def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Audit-log rows written by the agent-call stream."""
     return ST.stream_log_agent_responses(spark, base).select(
         "audit_id", "agent_name", "query_timestamp", "response_summary", "confidence_level",
         "human_review_required", "latency_ms")
