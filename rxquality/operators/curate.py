@@ -90,7 +90,8 @@ def member_base(raw_members: DataFrame) -> DataFrame:
 
 
 def _member_rules(as_of_year: Column) -> Column:
-    start, end, by = F.col("enrollment_start_date"), F.col("enrollment_end_date"), F.col("birth_year")
+    start, end = F.col("enrollment_start_date"), F.col("enrollment_end_date")
+    by = F.col("birth_year")
     return _rules(
         ("enrollment_dates_logical", end.isNull() | (start.isNotNull() & (start <= end))),
         ("contract_id_format", F.col("contract_id").rlike(CONTRACT_ID_RE)),
@@ -116,7 +117,8 @@ def _member_year_columns(year: Column) -> list[Column]:
     dec31 = F.make_date(year, F.lit(12), F.lit(31))
     return [
         age_band(year - F.col("birth_year")).alias("age_band"),
-        F.datediff(F.least(F.coalesce(end, dec31), dec31), start).alias("continuous_enrollment_days"),
+        F.datediff(F.least(F.coalesce(end, dec31), dec31), start)
+        .alias("continuous_enrollment_days"),
         enrolled_full_year(year).alias("enrolled_full_year"),
     ]
 

@@ -73,7 +73,8 @@ def latest_gaps(raw_gaps: DataFrame) -> DataFrame:
         F.struct(F.col("gap_status").alias("raw_gap_status"),
                  F.col("risk_score").alias("gap_risk"), "gap_detected_date", "evidence_summary"),
         F.struct("gap_detected_date", "_load_timestamp", "gap_id"))
-    return (raw_gaps.filter(F.col("measure_code").isNotNull() & F.col("measurement_year").isNotNull())
+    keyed = F.col("measure_code").isNotNull() & F.col("measurement_year").isNotNull()
+    return (raw_gaps.filter(keyed)
             .groupBy(*keys).agg(picked.alias("_g"), F.lit(True).alias("gap_exists"))
             .select(*keys, "_g.*", "gap_exists"))
 

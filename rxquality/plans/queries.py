@@ -335,7 +335,8 @@ def governed_risk_profiles(spark: SparkSession, base: str, role: str = "ANALYST"
     return Gov.governed_risk_profiles(p.profile(), p.raw.contract_user_access_map, role, user)
 
 
-def tokenize_member_ids(spark: SparkSession, base: str, key: str = "audit-extract-key") -> DataFrame:
+def tokenize_member_ids(spark: SparkSession, base: str,
+                        key: str = "audit-extract-key") -> DataFrame:
     """Risk profiles with a keyed SHA-256 pseudonym instead of the member id."""
     return Gov.tokenize_member_ids(_p(spark, base).profile(), key)
 

@@ -90,7 +90,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    jio = spark._jvm.java.io
+    reader = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8"))
     lines = []
     line = reader.readLine()
     while line is not None:

@@ -26,7 +26,8 @@ def test_latency_quantiles_are_within_rank_tolerance(spark, sf001):
     log = RawTables(spark, sf001).agent_audit_log
     got = {r["agent_name"]: r for r in A.approx_latency_quantiles(log).collect()}
     values = {}
-    for r in log.filter(F.col("latency_ms").isNotNull()).select("agent_name", "latency_ms").collect():
+    timed = log.filter(F.col("latency_ms").isNotNull()).select("agent_name", "latency_ms")
+    for r in timed.collect():
         values.setdefault(r["agent_name"], []).append(r["latency_ms"])
     for agent, vals in values.items():
         vals.sort()

@@ -108,7 +108,8 @@ def test_full_year_enrollment_in_a_leap_year(spark):
 
 
 def test_member_rules_and_cleaning(spark):
-    base = dict(plan_id="P", state_code=" ga\n", gender_code="f", low_income_subsidy_code="lis_full",
+    base = dict(plan_id="P", state_code=" ga\n", gender_code="f",
+                low_income_subsidy_code="lis_full",
                 enrollment_start_date=D(2020, 1, 1), enrollment_end_date=None, is_active=True,
                 _source_system="x")
     rows = [

@@ -26,7 +26,8 @@ members = st.lists(fills, min_size=1, max_size=8)
 def shifted_days(member_fills):
     """Day-by-day stock walk: each supply starts when the previous one ends."""
     covered, end = set(), None
-    for i, (day, supply) in sorted(enumerate(member_fills), key=lambda x: (x[1][0], f"c{x[0]:03d}")):
+    ordered = sorted(enumerate(member_fills), key=lambda x: (x[1][0], f"c{x[0]:03d}"))
+    for _, (day, supply) in ordered:
         start = day if end is None else max(end, day)
         covered.update(d for d in range(start, start + supply) if d < 366)
         end = start + supply

@@ -60,7 +60,8 @@ def _land_in_files(spark, df, path, parts):
     repeats can land in different files (and so in different micro-batches)."""
     split = df.withColumn("_part", F.floor(F.rand(11) * parts))
     for p in range(parts):
-        split.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(path)
+        part = split.filter(F.col("_part") == p).drop("_part").coalesce(1)
+        part.write.mode("append").parquet(path)
 
 
 def test_claim_stream_over_several_batches_and_a_restart(spark, sf001):
@@ -72,10 +73,11 @@ def test_claim_stream_over_several_batches_and_a_restart(spark, sf001):
     raw.raw_drug_reference.write.parquet(f"{base}/raw_drug_reference.parquet")
     claims = raw.raw_pharmacy_claims
     first, second = claims.randomSplit([0.5, 0.5], seed=3)
-    _land_in_files(spark, first.unionByName(second.limit(500)), f"{base}/raw_pharmacy_claims.parquet", 3)
+    landing = f"{base}/raw_pharmacy_claims.parquet"
+    _land_in_files(spark, first.unionByName(second.limit(500)), landing, 3)
     partial = ST.stream_ingest_claims(spark, base).count()
     # More files land; the restarted stream picks up only those.
-    _land_in_files(spark, second, f"{base}/raw_pharmacy_claims.parquet", 2)
+    _land_in_files(spark, second, landing, 2)
     streamed = ST.stream_ingest_claims(spark, base)
     members = C.curate_members(raw.raw_members)
     checked = C.check_claims_rows(claims.drop("_source_system"), members, "2024-12-31")

@@ -148,10 +148,13 @@ def test_chunk_screen_flags_identifier_text(spark):
 
     t0 = dt.datetime(2024, 7, 1)
     # Made-up chunk texts: one carries a labelled member id, one is clean, one is NULL.
-    rows = [("c1", "d1", "T", " policy ", None, None, None, 2024, None, 0, "member_id: 12345 noted", t0),
-            ("c1", "d1", "T", " policy ", None, None, None, 2024, None, 0, "member_id: 12345 noted", t0),
-            ("c2", "d1", "T", "POLICY", None, None, None, 2024, None, 1, "aggregate counts only", t0),
-            ("c3", "d2", "T", "POLICY", None, None, None, 2024, None, 0, None, t0)]
+    def chunk(chunk_id, doc_id, doc_type, seq, text):
+        return (chunk_id, doc_id, "T", doc_type, None, None, None, 2024, None, seq, text, t0)
+
+    rows = [chunk("c1", "d1", " policy ", 0, "member_id: 12345 noted"),
+            chunk("c1", "d1", " policy ", 0, "member_id: 12345 noted"),
+            chunk("c2", "d1", "POLICY", 1, "aggregate counts only"),
+            chunk("c3", "d2", "POLICY", 0, None)]
     out = GOV.chunk_phi_screen(spark.createDataFrame(rows, RAW_DOCUMENT_CHUNKS)).collect()
     assert [(r["chunk_id"], r["doc_type"], r["phi_issues"]) for r in out] == [
         ("c1", "POLICY", ["Potential unmasked member ID in response"])]
