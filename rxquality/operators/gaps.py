@@ -205,3 +205,17 @@ def high_risk_worklist(fact: DataFrame, claims: DataFrame, profile: DataFrame,
     return joined.select("member_id", "contract_id", "gap_codes", "last_fill_date",
                          F.datediff(F.lit(as_of), "last_fill_date").alias("days_since_last_fill"),
                          "overall_risk_score", review.alias("review_flag"))
+
+
+def member_measure_history(fact: DataFrame) -> DataFrame:
+    """Each member's result per measure and year with the change from the
+    previous year present: NEW (first year), SLIPPED (was compliant, now not),
+    RECOVERED (the reverse) or SAME.  A series holds at most one row per year."""
+    w = Window.partitionBy("member_id", "measure_code").orderBy("measurement_year")
+    prev = F.lag("compliance_flag").over(w)
+    now = F.col("compliance_flag")
+    change = (F.when(prev.isNull(), "NEW").when(prev & ~now, "SLIPPED")
+              .when(~prev & now, "RECOVERED").otherwise("SAME"))
+    return fact.select("member_id", "contract_id", "measure_code", "measurement_year",
+                       "compliance_flag", prev.alias("previous_compliance"),
+                       change.alias("change"))

@@ -620,3 +620,8 @@ def pharmacy_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Adherence rates by the pharmacy that dispensed most of each member's list fills."""
     p = _p(spark, base)
     return R.pharmacy_scorecard(p.fact(), p.claims())
+
+
+def member_measure_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each member's result per measure and year with the change from the previous year."""
+    return G.member_measure_history(_p(spark, base).fact())
