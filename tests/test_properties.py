@@ -121,3 +121,31 @@ def test_distributed_rank_equals_window(spark):
     b = window_rank(df, ["g"], order, "r")
     assert a.count() == df.count()
     assert a.exceptAll(b.select(*a.columns)).count() == 0
+
+
+def test_hot_member_coverage_matches_daily_walk(spark):
+    import random
+
+    rng = random.Random(7)
+    # One placeholder member holds most fills, many on the same days.
+    hot = [(rng.randrange(0, 366), rng.choice((1, 2, 5, 30))) for _ in range(2500)]
+    small = [(10, 30), (40, 30)]
+    rows = [(f"c{i:04d}", "HOT", "STATIN", JAN1 + dt.timedelta(days=d), s, 2024)
+            for i, (d, s) in enumerate(hot)]
+    rows += [(f"c{i:04d}", "m1", "STATIN", JAN1 + dt.timedelta(days=d), s, 2024)
+             for i, (d, s) in enumerate(small)]
+    df = spark.createDataFrame(rows, CLAIMS_SCHEMA).repartition(8)
+    got = {r["member_id"]: r["covered_days"]
+           for r in M.pdc_shifted_coverage(df, [2024]).collect()}
+    expected_hot = shifted_days_ordered([(d, s, f"c{i:04d}") for i, (d, s) in enumerate(hot)])
+    assert got == {"HOT": expected_hot, "m1": shifted_days(small)}
+
+
+def shifted_days_ordered(fills):
+    """Day-by-day walk over (day, supply, claim_id) in (day, claim_id) order."""
+    covered, end = set(), None
+    for day, supply, _ in sorted(fills, key=lambda x: (x[0], x[2])):
+        start = day if end is None else max(end, day)
+        covered.update(d for d in range(start, start + supply) if d < 366)
+        end = start + supply
+    return len(covered)
