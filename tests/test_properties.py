@@ -149,3 +149,18 @@ def shifted_days_ordered(fills):
         covered.update(d for d in range(start, start + supply) if d < 366)
         end = start + supply
     return len(covered)
+
+
+def test_hot_member_overlaps_match_pairwise(spark):
+    import random
+
+    rng = random.Random(11)
+    items = [(rng.random() < 0.5, rng.randrange(0, 366), rng.choice((1, 3, 10, 30)))
+             for _ in range(1200)]
+    rows = [(f"x{i:04d}", "HOT", "ANTICOAGULANT" if a else "NSAID",
+             JAN1 + dt.timedelta(days=d), s, 2024) for i, (a, d, s) in enumerate(items)]
+    df = spark.createDataFrame(rows, CLAIMS_SCHEMA).repartition(8)
+    got = {r["claim_id"]: r["overlaps"] for r in M.ddi_claim_overlaps(df, [2024]).collect()}
+    for i, (a, d, s) in enumerate(items):
+        n = sum(1 for b_a, b_d, b_s in items if b_a != a and d < b_d + b_s and b_d < d + s)
+        assert got[f"x{i:04d}"] == n
