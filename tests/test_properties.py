@@ -164,3 +164,23 @@ def test_hot_member_overlaps_match_pairwise(spark):
     for i, (a, d, s) in enumerate(items):
         n = sum(1 for b_a, b_d, b_s in items if b_a != a and d < b_d + b_s and b_d < d + s)
         assert got[f"x{i:04d}"] == n
+
+
+def test_hot_member_intervention_history_matches_counting(spark):
+    import random
+
+    from rxquality.operators.outreach import intervention_history
+
+    rng = random.Random(3)
+    rows = [(f"i{i:04d}", "HOT", JAN1 + dt.timedelta(days=rng.randrange(0, 60)), "CMR",
+             rng.choice(("NO_RESPONSE", "COMPLETED", None))) for i in range(900)]
+    df = spark.createDataFrame(rows, "intervention_id string, member_id string, "
+                                     "intervention_date date, intervention_type string, "
+                                     "outcome string").repartition(6)
+    got = {r["intervention_id"]: (r["attempt_number"], r["prior_non_responses"])
+           for r in intervention_history(df).collect()}
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    seen_nr = 0
+    for pos, r in enumerate(ordered, start=1):
+        assert got[r[0]] == (pos, seen_nr)
+        seen_nr += r[4] == "NO_RESPONSE"
