@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, simhash, token_files, word_bpe
+from . import exact_dedup, mixing, simhash, token_files, word_bpe
 from .storage import run_folder
 
 
@@ -56,3 +56,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies that it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    found = mixing.mix(_table(spark, folder, "documents"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
