@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing, simhash, token_files, word_bpe
+from . import exact_dedup, language, mixing, personal_data, repeats, simhash, token_files, vectors, word_bpe
 from .storage import run_folder
 
 
@@ -62,3 +62,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     found = mixing.mix(_table(spark, folder, "documents"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and its group."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    return language.identify(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts of plain identifiers, and all places."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(F.expr(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = "filter(spans, s -> not s.disguised)"
+    return personal_data.find(_table(spark, folder, "documents")).select(
+        "doc_id", *[F.expr(f"cast(size(filter(spans, s -> not s.disguised and s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS],
+        F.sha2(listed(plain), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur elsewhere."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
