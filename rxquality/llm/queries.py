@@ -18,7 +18,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
+    """A file of the tokenizer folder, as it is."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -27,13 +28,13 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to ORC files and check what the files hold."""
     path = run_folder(spark, "token-ids")
     token_files.write_token_ids(
-        _table(spark, folder, "documents"), path, _tokenizer_file("byte_bpe_50k.json").decode())
+        _table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json").decode())
     return token_files.id_checksums(token_files.read_token_ids(spark, path))
 
 
 def word_level_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents word by distinct word, decode the ids, and digest both."""
-    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     coded = word_bpe.decode(word_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
@@ -71,7 +72,7 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that are not held out."""
-    return language.identify(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return language.identify(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
