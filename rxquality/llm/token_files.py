@@ -37,7 +37,7 @@ class PieceEncoder:
     64-bit hashes.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -73,7 +73,8 @@ class PieceEncoder:
         coded = pieces.dictionary_encode()
         words = Texts(coded.dictionary)
         keys = hash_words(words, words.offsets[:-1], words.offsets[1:])
-        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        new = np.flatnonzero(self.keys[at] != keys) if len(self.keys) else np.arange(len(keys))
         if len(new):
             if len(self.keys) + len(new) > self.capacity:
                 self._forget()
@@ -123,7 +124,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(FILE_SCHEMA).orc(path)
     ends = rows.groupBy("part").agg(F.sum("n_tokens").alias("_n"))
     before = ends.select("part", F.expr("sum(_n) over (order by part) - _n").alias("_before"))
-    return (rows.join(before, "part")
+    return (rows.join(F.broadcast(before), "part")  # one small row for each file
             .select("doc_id", (F.col("_before") + F.col("start_in_part")).alias("start"), "n_tokens", "token_ids"))
 
 
@@ -132,7 +133,7 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("token_ids")
-            values = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
+            values = lists.values.to_numpy(zero_copy_only=False).view("<u4")
             at = lists.offsets.to_numpy()
             sums = [zlib.crc32(values[a:b]) for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays(
