@@ -100,11 +100,12 @@ def _mix(lane: np.ndarray, seed: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts hold about ``most`` bytes; a longer text stands alone."""
-    if not batch.num_rows:
-        return
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    ends = np.cumsum(lengths, dtype=np.int64)
+    """The batch in runs of rows whose texts (or lists) hold about ``most`` bytes (or values).
+
+    A longer one stands alone."""
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0

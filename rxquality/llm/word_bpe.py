@@ -1,9 +1,11 @@
 """Byte-level BPE over a whole corpus, each distinct word encoded once.
 
-1. Texts are cut into words with positions.  A block of some megabytes of text yields one row per
-   distinct word, with all its positions packed into a few bytes each.
-2. The distinct words of the corpus are encoded once each, and their ids joined back.
-3. Each block puts its ids in order of position.
+1. Texts are cut into words with positions, in blocks of some megabytes.  A block sends each of
+   its distinct words once, to the bucket that the word's hash names.
+2. A bucket gets equal words from all blocks, encodes each distinct one once, and sends the ids back.
+3. Each block joins the ids with its packed word positions and puts them in order.
+
+No key is hot: a word that makes up a tenth of all text still comes once from each block.
 
 Decoding looks every id up in the table of token bytes, which is as small as the vocabulary.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .flat import Texts, gather_runs, slices
+from .flat import Texts, gather_runs, hash_words, slices
 
 # The split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,14 +44,18 @@ def _encoding(rank_file: bytes, pattern: str):
 
 def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unsigned integers under 2**28 as seven bits a byte, low bits first; and each one's size."""
-    sizes = 1 + (numbers >= 1 << 7) + (numbers >= 1 << 14) + (numbers >= 1 << 21)
-    ends = np.cumsum(sizes)
-    out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint8)
+    numbers = numbers.astype(np.uint32, copy=False)
+    sizes = np.ones(len(numbers), np.uint8)
+    for k in (7, 14, 21):
+        sizes += numbers >= 1 << k
+    all_sizes, starts = sizes, np.cumsum(sizes, dtype=np.int32) - sizes
+    out = np.empty(int(sizes.sum(dtype=np.int64)), np.uint8)
     for k in range(4):
-        has = np.flatnonzero(sizes > k)
-        more = (sizes[has] > k + 1).astype(np.uint8) << 7
-        out[ends[has] - sizes[has] + k] = (numbers[has] >> 7 * k & 127).astype(np.uint8) | more
-    return out, sizes
+        more = (sizes > k + 1).astype(np.uint8) << 7
+        out[starts + k] = (numbers & 127).astype(np.uint8) | more
+        has = sizes > k + 1
+        numbers, starts, sizes = numbers[has] >> 7, starts[has], sizes[has]
+    return out, all_sizes
 
 
 def unpack(data: np.ndarray) -> np.ndarray:
@@ -62,63 +69,51 @@ def unpack(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block and distinct word; a row without a word lists the block's documents."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in (s for b in batches for s in slices(b, "text", BLOCK_BYTES)):
-        pieces, first = Texts(batch.column("text")).pieces()
+class _Block:
+    """Some texts as distinct words, ordered by bucket, and the positions of each word."""
+
+    def __init__(self, column: pa.Array, buckets: int):
+        pieces, self.first = Texts(column).pieces()
         coded = pieces.dictionary_encode()
-        index = coded.indices.to_numpy()
-        order = np.argsort(index, kind="stable")
-        counts = np.bincount(index, minlength=len(coded.dictionary))
-        step = np.diff(order, prepend=0)
-        heads = np.cumsum(counts) - counts
-        step[heads] = order[heads]  # each word's first position stands as it is
-        data, sizes = pack(step)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[np.append(heads, len(order))]
-        docs = pa.StructArray.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(first))], ["doc_id", "n_words"])
-        n = len(counts)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.full(n + 1, block)),
-            pa.concat_arrays([pa.nulls(1, pa.binary()), coded.dictionary]),
-            pa.concat_arrays([pa.array([b""]), pa.BinaryArray.from_buffers(
-                pa.binary(), n, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])]),
-            pa.ListArray.from_arrays(pa.array(np.append(0, np.full(n + 1, len(docs))).astype(np.int32)), docs),
-        ], ["block", "word", "positions", "docs"])
-        block += 1
-
-
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (s for b in batches for s in slices(b, "text", BLOCK_BYTES)):
-        yield pa.RecordBatch.from_arrays([Texts(batch.column("text")).pieces()[0].unique()], ["word"])
-
-
-def _assemble(table: pa.Table) -> pa.Table:
+        words = Texts(coded.dictionary)
+        bucket = (hash_words(words, words.offsets[:-1], words.offsets[1:]) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        self.sizes = np.diff(words.offsets)[order]
+        self.words = gather_runs(words.data, words.offsets[:-1][order], self.sizes)
+        self.buckets, self.heads = np.unique(bucket[order], return_index=True)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.index = rank[coded.indices.to_numpy()]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[int, pa.RecordBatch, _Block]]:
+    number = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate((s for b in batches for s in slices(b, "text", BLOCK_BYTES)), number):
+        yield number, batch, _Block(batch.column("text"), buckets)
+
+
+def _runs(data: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data`` cut at ``ends`` (the last is its size)."""
+    bounds = np.append(0, ends).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _assemble(coded: pa.Table, own: pa.Table) -> pa.Table:
     """One block's documents with their ids in order."""
-    table = table.combine_chunks()
-    is_docs = table.column("word_ids").is_null().to_numpy()
-    docs = table.filter(pa.array(is_docs)).column("docs").combine_chunks().flatten()
-    rows = table.filter(pa.array(~is_docs))
-    n_words = docs.field("n_words").to_numpy()
-    bounds = np.concatenate([[0], np.cumsum(n_words)])
-    if rows.num_rows:
-        packed, lists = Texts(rows.column("positions").combine_chunks()), rows.column("word_ids").combine_chunks()
-        at = unpack(packed.data)
-        size = np.diff(np.concatenate([[0], np.cumsum(packed.data < 128)])[packed.offsets])
-        heads = np.cumsum(size) - size
-        run = np.cumsum(at)
-        at = run - np.repeat(run[heads] - at[heads], size)
-        word = np.empty(len(at), np.int64)
-        word[at] = np.repeat(np.arange(len(size)), size)
-        starts = lists.offsets.to_numpy().astype(np.int64)
-        sizes = np.diff(starts)[word]
-        ids = gather_runs(lists.values.to_numpy(), starts[:-1][word], sizes)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[bounds]
-    else:
-        ids = np.zeros(0, np.int32)
+    coded, own = coded.sort_by("bucket").combine_chunks(), own.combine_chunks()
+    docs = own.column("docs").combine_chunks().flatten()
+    ids, sizes, at, counts = (
+        unpack(Texts(table.column(name).combine_chunks()).data)
+        for table, name in ((coded, "packed"), (coded, "sizes"), (own, "packed"), (own, "sizes")))
+    heads = np.cumsum(counts) - counts
+    run = np.cumsum(at)
+    at = run - np.repeat(run[heads] - at[heads], counts)
+    word = np.empty(len(at), np.int64)
+    word[at] = np.repeat(np.arange(len(counts)), counts)
+    bounds = np.concatenate([[0], np.cumsum(sizes[word])])[np.append(0, np.cumsum(docs.field("n_words").to_numpy()))]
+    ids = gather_runs(ids.astype(np.int32), (np.cumsum(sizes) - sizes)[word], sizes[word])
     return pa.table({"doc_id": docs.field("doc_id"), "token_ids": pa.ListArray.from_arrays(
-        pa.array(bounds.astype(np.int32)), pa.array(ids, pa.int32()))})
+        pa.array(bounds.astype(np.int32)), pa.array(ids))})
 
 
 def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame:
@@ -126,22 +121,60 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
 
     ``rank_file`` is the content of a file of token ranks.  Names of special tokens are ordinary
     text.  A null or empty text has no ids.  Repeated rows give repeated results; other columns
-    are ignored.
+    are ignored.  ``docs`` is read twice and must give its rows in the same order both times, as
+    files do.
     """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * partitions
+    part = "block long, bucket int, packed binary, sizes binary"
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, block in _blocks(batches, buckets):
+            ends = np.append(block.heads, len(block.sizes))[1:]
+            sizes, widths = pack(block.sizes)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(ends), number)), pa.array(block.buckets.astype(np.int32)),
+                _runs(block.words, np.cumsum(block.sizes)[ends - 1]), _runs(sizes, np.cumsum(widths)[ends - 1]),
+            ], ["block", "bucket", "packed", "sizes"])
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _encoding(rank_file, pattern)
+        coder, known = _encoding(rank_file, pattern), {}
         for batch in batches:
-            words = batch.column("word")
-            ids = [coder.encode_ordinary(w) for w in words.cast(pa.string()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([words, pa.array(ids, pa.list_(pa.int32()))], ["word", "word_ids"])
+            packed, sizes = [], []
+            for data, widths in zip(batch.column("packed").to_pylist(), batch.column("sizes").to_pylist()):
+                ends = np.cumsum(unpack(np.frombuffer(widths, np.uint8))).tolist()
+                own = [data[a:b] for a, b in zip([0, *ends], ends)]
+                for word in own:
+                    if word not in known:
+                        known[word] = coder.encode_ordinary(word.decode())
+                ids = [known[word] for word in own]
+                packed.append(pack(np.fromiter(chain.from_iterable(ids), np.int64))[0].tobytes())
+                sizes.append(pack(np.fromiter(map(len, ids), np.int64, len(ids)))[0].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("bucket"), pa.array(packed, pa.binary()), pa.array(sizes, pa.binary())],
+                ["block", "bucket", "packed", "sizes"])
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch, block in _blocks(batches, buckets):
+            order = np.argsort(block.index, kind="stable")
+            counts = np.bincount(block.index, minlength=len(block.sizes))
+            heads = np.cumsum(counts) - counts
+            step = np.diff(order, prepend=0)
+            step[heads] = order[heads]  # each word's first position stands as it is
+            rows = pa.StructArray.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(block.first))], ["doc_id", "n_words"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), pa.array([pack(step)[0].tobytes()], pa.binary()),
+                pa.array([pack(counts)[0].tobytes()], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+            ], ["block", "packed", "sizes", "docs"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = texts.mapInArrow(_blocks, "block long, word binary, positions binary, "
-                                       "docs array<struct<doc_id: long, n_words: long>>")
-    words = (texts.mapInArrow(_distinct, "word binary").distinct()
-             .mapInArrow(encode_words, "word binary, word_ids array<int>"))
-    return (blocks.join(words, "word", "left").select("block", "word_ids", "positions", "docs")
-            .groupBy("block").applyInArrow(_assemble, "doc_id long, token_ids array<int>"))
+    ids = texts.mapInArrow(words, part).repartition(partitions, "bucket").mapInArrow(encode_words, part)
+    own = texts.mapInArrow(positions, "block long, packed binary, sizes binary, "
+                                      "docs array<struct<doc_id: long, n_words: long>>")
+    return (ids.groupBy("block").cogroup(own.groupBy("block"))
+            .applyInArrow(_assemble, "doc_id long, token_ids array<int>"))
 
 
 def decode(tokens: DataFrame, rank_file: bytes) -> DataFrame:
@@ -153,9 +186,10 @@ def decode(tokens: DataFrame, rank_file: bytes) -> DataFrame:
             by_id[rank] = token
         table = Texts(pa.array(by_id, pa.binary()))
         starts, sizes = table.offsets[:-1], np.diff(table.offsets)
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b, "token_ids", 1 << 20)):
             lists = batch.column("token_ids")
-            ids, at = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            at = lists.offsets.to_numpy()
+            ids, at = lists.values.to_numpy(zero_copy_only=False)[at[0]:at[-1]], at - at[0]
             data = gather_runs(table.data, starts[ids], sizes[ids])
             ends = np.concatenate([[0], np.cumsum(sizes[ids])])[at]
             decoded = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [
