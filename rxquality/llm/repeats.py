@@ -174,7 +174,7 @@ class _Segments:
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], window: int, with_words: bool) -> Iterator[pa.RecordBatch]:
     """The segments of each text whose numbers ``marked`` lists."""
-    for batch in (s for b in batches for s in slices(b, "text")):
+    for batch in (s for b in batches for s in slices(b.filter(b.column("marked").is_valid()), "text")):
         texts = Texts(batch.column("text"))
         cut = _Segments(texts, window)
         lists = batch.column("marked")
@@ -270,7 +270,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     marks = written(places.join(again, "anchor", "left_semi").groupBy("doc_id").agg(
         F.collect_list("segment").alias("marked")), "marked-segments")
     shards = -(-max(1, marks.agg(F.sum(F.size("marked"))).first()[0] or 0) // SHARD_SEGMENTS)
-    marked = texts.join(marks, "doc_id")
+    marked = texts.join(marks, "doc_id", "left")  # as the last join, so that texts are shuffled once for both
     distinct = (marked.mapInArrow(lambda b: _segment_rows(b, window, True), "anchor long, digest binary, segment binary")
                 .groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("segment").alias("segment")))
     masks = (distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
