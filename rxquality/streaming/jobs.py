@@ -64,11 +64,16 @@ def _job_dir(spark: SparkSession, name: str, source: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, base: str, table: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landed files of ``table`` (``<base>/<table>.parquet`` or a folder)."""
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landed files of ``table`` (``<base>/<table>.parquet`` or a folder).
+
+    A batch takes all files that have landed, unless told otherwise: a watermark would drop rows
+    of later files if it moved on after each one.
+    """
     path = f"{base.rstrip('/')}/{table}.parquet"
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if store.is_file(spark, path):
         # A single landed file: stream it through a one-file glob.
         reader = reader.option("basePath", path.rsplit("/", 1)[0])
