@@ -94,22 +94,26 @@ def routing_agreement(calls: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- replies
 
-REPLY_SCHEMA = T.StructType([
-    T.StructField("response_text", T.StringType()),
-    T.StructField("confidence_level", T.StringType()),
-    T.StructField("human_review_required", T.BooleanType()),
-    T.StructField("tools_invoked", T.ArrayType(T.StringType())),
-    T.StructField("evidence", T.ArrayType(EVIDENCE_ITEM)),
-    T.StructField("caveats", T.ArrayType(T.StringType())),
-])
 NO_RESPONSE = "No response received."
 
 
-def _decoded(raw: Column) -> dict[str, Column]:
-    """Columns describing a raw reply: is it an object, which keys it has, values."""
-    keys = F.json_object_keys(raw)
-    return {"keys": keys, "obj": keys.isNotNull(),
-            "parsed": F.from_json(raw, REPLY_SCHEMA, {"mode": "PERMISSIVE"})}
+def _json_object(raw: Column) -> Column:
+    """``raw`` as a variant if it is one JSON object and nothing else, otherwise NULL.
+
+    The parser ignores what follows the first value.  So the reply is parsed as
+    the first item of an array, before a digest of itself: the digest is the
+    second item only if the reply is exactly one value.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), F.md5(raw), F.lit('"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == F.md5(raw)
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def _typed(value: Column, path: str, kind: str) -> Column:
+    """The value at ``path`` of a variant if it has the type ``kind``, otherwise NULL."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == kind.upper(), F.try_variant_get(value, path, kind))
 
 
 def decode_reply(df: DataFrame, raw_col: str = "raw_response") -> DataFrame:
@@ -118,28 +122,41 @@ def decode_reply(df: DataFrame, raw_col: str = "raw_response") -> DataFrame:
     Adds ``is_json_object``, ``response_text``, ``confidence_level``,
     ``human_review_required``, ``tools_invoked``, ``evidence``, ``caveats``
     and the ``_keys`` present in the reply as sent (NULL when not an object).
+    Replies are read strictly: anything but one valid JSON object is plain
+    text, as is an object that repeats a key.  A value of the wrong type is
+    NULL, in lists item by item.
     """
-    raw = F.col(raw_col)
-    d = _decoded(raw)
-    stage = df.withColumn("_keys", d["keys"]).withColumn("_p", d["parsed"])
-    obj = F.col("_keys").isNotNull()
+    raw, reply = F.col(raw_col), F.col("_reply")
+    stage = (df.withColumn("_reply", _json_object(raw))
+             .withColumn("_keys", F.when(reply.isNotNull(), F.json_object_keys(raw))))
+    obj = reply.isNotNull()
+
+    def has(key: str) -> Column:
+        return obj & F.array_contains("_keys", key)
+
+    def items(key: str, read) -> Column:
+        found = F.transform(F.try_variant_get(reply, f"$.{key}", "array<variant>"), read)
+        return F.when(has(key), found).otherwise(F.array())
+
+    def text_item(item: Column) -> Column:
+        return _typed(item, "$", "string")
 
-    def value(key: str, default: Column) -> Column:
-        return F.when(obj & F.array_contains("_keys", key), F.col(f"_p.{key}")).otherwise(default)
+    def evidence_item(item: Column) -> Column:
+        return F.when(F.schema_of_variant(item).startswith("OBJECT"), F.struct(
+            *[_typed(item, f"$.{f}", "string").alias(f) for f in EVIDENCE_ITEM.names]))
 
-    empty_s = F.array().cast("array<string>")
     text = (F.when(raw.isNull(), F.lit(NO_RESPONSE))
-            .when(~obj, raw)
-            .when(F.array_contains("_keys", "response_text"), F.col("_p.response_text"))
+            .when(has("response_text"), _typed(reply, "$.response_text", "string"))
             .otherwise(raw))
     return stage.select(
-        *[c for c in df.columns], "_keys", obj.alias("is_json_object"),
-        text.alias("response_text"),
-        value("confidence_level", F.lit("UNKNOWN")).alias("confidence_level"),
-        value("human_review_required", F.lit(True)).alias("human_review_required"),
-        value("tools_invoked", empty_s).alias("tools_invoked"),
-        value("evidence", F.array().cast(T.ArrayType(EVIDENCE_ITEM))).alias("evidence"),
-        value("caveats", empty_s).alias("caveats"))
+        *df.columns, "_keys", obj.alias("is_json_object"), text.alias("response_text"),
+        F.when(has("confidence_level"), _typed(reply, "$.confidence_level", "string"))
+        .otherwise(F.lit("UNKNOWN")).alias("confidence_level"),
+        F.when(has("human_review_required"), _typed(reply, "$.human_review_required", "boolean"))
+        .otherwise(F.lit(True)).alias("human_review_required"),
+        items("tools_invoked", text_item).alias("tools_invoked"),
+        items("evidence", evidence_item).cast(T.ArrayType(EVIDENCE_ITEM)).alias("evidence"),
+        items("caveats", text_item).alias("caveats"))
 
 
 def normalize_responses(calls: DataFrame) -> DataFrame:

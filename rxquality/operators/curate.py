@@ -1,7 +1,7 @@
 """Raw feeds to curated tables: deduplicate, clean, check, enrich.
 
-Every "latest version per key" step is an aggregation (``max_by`` over a struct
-ordering), not a window: Spark combines it map-side, so a key repeated millions
+Every "latest version per key" step is an aggregation (``max`` of a struct that
+starts with the ordering columns), not a window: Spark combines it map-side, so a key repeated millions
 of times never lands whole in one task.
 """
 
@@ -22,20 +22,18 @@ def _date(d) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (NULL is oldest).
 
     Exact repeats collapse.  Rows tied on every ordering column but differing
     elsewhere are resolved by the remaining columns in schema order, so a
-    rerun always keeps the same row.  Runs as a partial + final aggregation.
+    rerun always keeps the same row.  Runs as a partial + final aggregation
+    that moves every column once.
     """
     others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    named = {c for c in order if isinstance(c, str)}
-    tie_break = [F.col(c) for c in others if c not in named]
-    picked = F.max_by(F.struct(*[F.col(c) for c in others]),
-                      F.struct(*order_cols, *tie_break))
-    return df.groupBy(*keys).agg(picked.alias("_latest")).select(*keys, "_latest.*")
+    ranked = F.struct(*order, *[c for c in others if c not in order])
+    return (df.groupBy(*keys).agg(F.max(ranked).alias("_latest"))
+            .select(*keys, *[f"_latest.{c}" for c in others]))
 
 
 @dataclass

@@ -28,14 +28,15 @@ def load_measure_definitions(incoming: DataFrame, existing: DataFrame) -> DataFr
     """Existing rows unchanged plus one incoming row per new (code, version).
 
     Among incoming rows sharing a new key, the earliest ``_load_timestamp``
-    wins.  Keys already present are ignored even when values differ, so a
-    rerun with the same input changes nothing.
+    wins; rows without one come last.  Keys already present are ignored even
+    when values differ, so a rerun with the same input changes nothing.
     """
     cols = existing.columns
     fresh = incoming.join(existing.select(*KEY), KEY, "left_anti")
     others = [c for c in cols if c not in KEY]
+    loaded = F.col("_load_timestamp")
     first = (fresh.groupBy(*KEY)
-             .agg(F.min_by(F.struct(*others), F.col("_load_timestamp")).alias("_r"))
+             .agg(F.min_by(F.struct(*others), F.struct(loaded.isNull(), loaded)).alias("_r"))
              .select(*KEY, "_r.*"))
     return existing.unionByName(first.select(*cols))
 

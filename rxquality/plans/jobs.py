@@ -17,6 +17,7 @@ loads and publishing them as the current version:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,15 +105,18 @@ def rebuild_late_years(spark: SparkSession, raw_base: str, curated_root: str, go
     The curated layer is refreshed first (late loads may replace versions),
     then years are rebuilt one at a time in ascending order.  A marker is
     written after each finished year, so a run stopped part-way resumes from
-    the first unfinished year.  Returns the years rebuilt in this run.
+    the first unfinished year.  Markers belong to the raw data as it was:
+    claims that land later start a new rebuild under the same cutoff.
+    Returns the years rebuilt in this run.
     """
     raw = RawTables(spark, raw_base)
     # Only the handful of affected year numbers come back to the driver.
     years = sorted(r["measurement_year"] for r in
                    Q.late_claim_years(raw.raw_pharmacy_claims, cutoff)
                    .select("measurement_year").collect()
-                   if r["measurement_year"] in YEARS)
-    run = f"{gold_root}/_rebuilds/{cutoff.strftime('%Y%m%dT%H%M%S')}"
+                   if r["measurement_year"] is not None)
+    data = hashlib.sha1(raw.fingerprint().encode()).hexdigest()[:12]
+    run = f"{gold_root}/_rebuilds/{cutoff.strftime('%Y%m%dT%H%M%S')}-{data}"
     if not store.exists(spark, f"{run}/_curated"):
         curate(spark, raw_base, curated_root)
         store.create_text(spark, f"{run}/_curated", "done")

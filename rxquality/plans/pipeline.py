@@ -73,8 +73,10 @@ class Pipeline:
 
     @classmethod
     def for_dir(cls, spark: SparkSession, base: str) -> "Pipeline":
-        """One pipeline per session and folder, so tables are built once."""
-        key = (id(spark), store.qualified(spark, base), checkpoint_dir(spark))
+        """One pipeline per session, folder and contents, so tables are built
+        once and again after new data has landed."""
+        key = (id(spark), store.qualified(spark, base), checkpoint_dir(spark),
+               RawTables(spark, base).fingerprint())
         with _PIPELINES_LOCK:
             if key not in _PIPELINES:
                 _PIPELINES[key] = cls(spark, base)

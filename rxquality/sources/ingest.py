@@ -73,15 +73,20 @@ def ingest_files(spark: SparkSession, source: str, table: str, target: str,
     """Append landing files at ``source`` to the raw table at ``target``.
 
     Rows keep their values and gain ``_null_key`` / ``_too_long`` flags and
-    lineage (``_source_file``, ``_ingested_at``).  Files already present in
-    the target are skipped; returns the number of rows appended.
+    lineage (``_source_file``, ``_source_bytes``, ``_source_modified``,
+    ``_ingested_at``).  Files already present in the target are skipped; one
+    with an old name but another size or time is new.  Returns the number of
+    rows appended.
     """
-    incoming = flag_rows(read_landing(spark, source, table, fmt), table) \
-        .withColumn("_source_file", F.input_file_name()) \
-        .withColumn("_ingested_at", F.localtimestamp())
+    landed = read_landing(spark, source, table, fmt).select(
+        "*", F.col("_metadata.file_path").alias("_source_file"),
+        F.col("_metadata.file_size").alias("_source_bytes"),
+        F.col("_metadata.file_modification_time").alias("_source_modified"))
+    incoming = flag_rows(landed, table).withColumn("_ingested_at", F.localtimestamp())
     if is_published(spark, target):
-        done = read_published(spark, target).select("_source_file").distinct()
-        incoming = incoming.join(done, "_source_file", "left_anti")
+        identity = ["_source_file", "_source_bytes", "_source_modified"]
+        done = read_published(spark, target).select(*identity).distinct()
+        incoming = incoming.join(done, identity, "left_anti")
     incoming = incoming.persist()
     n = incoming.count()
     if n:

@@ -199,8 +199,10 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
         rows = rows.withColumn("load_month", F.date_format("_load_timestamp", "yyyy-MM")).persist()
         seen = _written_in_periods(spark, landing, rows, "load_month")
         if seen is not None:
-            rows = rows.join(seen.select("claim_id", "_load_timestamp"),
-                             ["claim_id", "_load_timestamp"], "left_anti")
+            old = seen.select(F.col("claim_id").alias("_claim"), F.col("_load_timestamp").alias("_loaded"))
+            # Claims without a load time repeat too.
+            rows = rows.join(old, F.col("claim_id").eqNullSafe(F.col("_claim"))
+                             & F.col("_load_timestamp").eqNullSafe(F.col("_loaded")), "left_anti")
         enriched = checked(rows).persist()
         ok = F.size("failed_rules") == 0
         _write_batch(enriched.filter(ok).select(*INGEST_COLUMNS, "load_month"), landing, batch_id,
