@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import run_folder, written
+from .storage import bound_batches, run_folder, written
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BUCKET_KEYS = 100_000
@@ -169,6 +169,7 @@ def exact_duplicates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     keep_id, group_size, kept and text_sha256 (of the text without white space).  Document ids
     must be unique; either batch may be empty; other columns are ignored.
     """
+    bound_batches(earlier.sparkSession)
     old, new = written(digests(earlier), "digests"), written(digests(later), "digests")
     old_groups, new_groups = (written(batch_groups(x), "batch-groups") for x in (old, new))
     known = known_groups(later, new_groups, write_snapshot(earlier, old_groups))

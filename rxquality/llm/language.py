@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .flat import Texts, slices
-from .storage import written
+from .storage import bound_batches, written
 
 UNKNOWN = "und"
 PIECE_BYTES = 8  # longer pieces of the vocabulary are left out
@@ -204,6 +204,7 @@ def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.nda
 def identify(docs: DataFrame, rank_file: bytes, train_rows: int = 5_000) -> DataFrame:
     """Train on the labelled documents that are not held out, and predict all: doc_id, held_out,
     lang_pred and score."""
+    bound_batches(docs.sparkSession)
     langs, chances = train(docs.filter(~held_out(F.col("doc_id"))), rank_file, train_rows)
     return predict(docs, rank_file, langs, chances).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

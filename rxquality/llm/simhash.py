@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .flat import Texts, gather_runs, slices
-from .storage import written
+from .storage import bound_batches, written
 
 # Vantage points: one for each level of a tree.
 VANTAGE_POINTS = (0x243F6A8885A308D3, 0x13198A2E03707344)
@@ -122,6 +122,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     A null text counts as empty; all texts without words share the fingerprint zero.  Rows that
     repeat an id get a row each.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     prints = written(fingerprints(docs, shingle), "fingerprints")
     # All documents of a fingerprint stand behind their smallest id.
     groups = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import checkpoint_dir
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of at most 16 MB, as texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder named by ``spark.checkpoint.dir``.
 

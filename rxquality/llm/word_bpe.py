@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .flat import Texts, gather_runs, hash_words, slices
+from .storage import bound_batches
 
 # The split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,6 +125,7 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
     are ignored.  ``docs`` is read twice and must give its rows in the same order both times, as
     files do.
     """
+    bound_batches(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 2 * partitions
     part = "block long, bucket int, packed binary, sizes binary"
