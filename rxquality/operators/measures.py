@@ -358,7 +358,9 @@ def polypharmacy(claims: DataFrame, members: DataFrame, as_of, threshold: int =
     The member's contract comes from the curated member table.
     """
     day = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    active = claims.filter((F.col("fill_date") <= day)
+    # A supply lasts a year at most, so earlier partitions are not read.
+    recent = claims.filter(F.col("measurement_year").between(F.year(day) - 1, F.year(day)))
+    active = recent.filter((F.col("fill_date") <= day)
                            & (F.date_add("fill_date", F.col("days_supply").cast("int")) > day))
     drug = F.coalesce(F.upper(clean_text("drug_name")), F.concat(F.lit("NDC:"), F.col("ndc")))
     counts = (active.groupBy("member_id")
