@@ -1,10 +1,9 @@
 """Approximate aggregates for the largest tables.
 
-Both use mergeable sketches (HyperLogLog++ for distinct counts, a quantile
+Both use mergeable sketches (HyperLogLog for distinct counts, a quantile
 summary for percentiles): every map task builds a small sketch and only the
 sketches are shuffled, so a pharmacy or agent holding a tenth of all rows
-costs no more than any other.  Groups small enough for one sketch collision
-to matter are counted exactly.
+costs no more than any other.
 """
 
 from __future__ import annotations
@@ -12,40 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every
-# estimate well inside a 5% band (5 standard deviations).
-DISTINCT_RSD = 0.01
+# The distinct-count sketch keeps 2**15 registers: a standard error under 0.6%, and
+# exact counts while a group is small.
+SKETCH_BITS = 15
 # Rank accuracy of the quantile summary: relative rank error 1 / 10,000.
 QUANTILE_ACCURACY = 10000
 
 
-# Below this estimate a group is counted exactly: with few members, one hash
-# collision in the sketch is already a large relative error.
-EXACT_BELOW = 1000
-
-
-def approx_members_by_pharmacy(raw_claims: DataFrame, rsd: float = DISTINCT_RSD,
-                               exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Claim rows and estimated distinct members per pharmacy.
-
-    Every pharmacy gets a HyperLogLog++ estimate (map-side sketches, so the
-    mail-order pharmacy with a tenth of all rows costs one sketch per task).
-    Pharmacies whose estimate is under ``exact_below`` are then counted
-    exactly from their distinct (pharmacy, member) pairs; their rows are a
-    bounded share of the table by construction.
-    """
-    rows = raw_claims.filter(F.col("pharmacy_npi").isNotNull())
-    est = (rows.groupBy("pharmacy_npi")
-           .agg(F.count("*").alias("claim_rows"),
-                F.approx_count_distinct("member_id", rsd).alias("sketch")))
-    small = est.filter(F.col("sketch") < exact_below).select("pharmacy_npi")
-    exact = (rows.join(small, "pharmacy_npi", "left_semi")
-             .filter(F.col("member_id").isNotNull())
-             .select("pharmacy_npi", "member_id").distinct()
-             .groupBy("pharmacy_npi").agg(F.count("*").alias("exact")))
-    return (est.join(exact, "pharmacy_npi", "left")
-            .select("pharmacy_npi", "claim_rows",
-                    F.coalesce("exact", "sketch").alias("est_members")))
+def approx_members_by_pharmacy(raw_claims: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Claim rows and estimated distinct members per pharmacy, from one pass over the claims."""
+    return (raw_claims.filter(F.col("pharmacy_npi").isNotNull()).groupBy("pharmacy_npi")
+            .agg(F.count("*").alias("claim_rows"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("member_id", sketch_bits)).alias("est_members")))
 
 
 def approx_latency_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

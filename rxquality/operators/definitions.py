@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.joins import bounded_broadcast
 from ..sources.store import is_published, publish, read_published
 
 KEY = ["measure_code", "measure_version"]
@@ -67,7 +66,7 @@ def measure_definition_lookup(spark: SparkSession, defs: DataFrame,
                                      "pdc_threshold", "star_rating_direction", "spec_confirmed"),
                             F.struct("measurement_year", "effective_start_date",
                                      "measure_version")).alias("_d")))
-    return (wanted.join(bounded_broadcast(picked), "measure_code", "left")
+    return (wanted.join(picked, "measure_code", "left")
             .select("measure_code", F.col("_d").isNotNull().alias("found"), "_d.measure_version",
                     "_d.measurement_year", "_d.measure_name", "_d.pdc_threshold",
                     "_d.star_rating_direction", "_d.spec_confirmed"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.masks import UNRESTRICTED_ROLES, mask_financial, mask_member_id, member_token
 from ..functions.text import clean_code, clean_text, phi_issues, redact
 
@@ -25,12 +24,11 @@ def contract_row_filter(df: DataFrame, grants: DataFrame, role: str, user: str)
     """Unrestricted roles see every row; others see rows of granted contracts.
 
     A real semi join on ``contract_id``: one grant never opens another
-    contract.  The grant list is a user's handful of contracts, so it is
-    broadcast.
+    contract.
     """
     if role in UNRESTRICTED_ROLES:
         return df
-    return df.join(bounded_broadcast(granted_contracts(grants, user)), "contract_id", "left_semi")
+    return df.join(granted_contracts(grants, user), "contract_id", "left_semi")
 
 
 def governed_view(df: DataFrame, grants: DataFrame, role: str, user: str,

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import ratio_half_up
 from ..functions.text import clean_code
 from . import measures as M
@@ -96,7 +95,7 @@ def build_measure_fact(members_y: DataFrame, claims: DataFrame, interventions: D
     member_cols = members_y.select("member_id", "measurement_year", "contract_id", "plan_id")
     fact = (results
             .join(member_cols, ["member_id", "measurement_year"])
-            .join(bounded_broadcast(current), ["measure_code", "measurement_year"], "left")
+            .join(current, ["measure_code", "measurement_year"], "left")
             .join(exclusion_flags(exclusions), ["member_id", "measure_code", "measurement_year"],
                   "left")
             .join(latest_gaps(raw_gaps), ["member_id", "measure_code", "measurement_year"], "left"))
@@ -157,7 +156,7 @@ def build_contract_summary(fact: DataFrame, defs: DataFrame) -> DataFrame:
     current = M.current_definitions(defs).select(
         "measure_code", "measurement_year", "star_rating_direction", "spec_confirmed",
         *[F.col(f"cut_point_{k}").alias(f"stars_cut_point_{k}") for k in (2, 3, 4, 5)])
-    joined = counts.join(bounded_broadcast(current), ["measure_code", "measurement_year"], "left")
+    joined = counts.join(current, ["measure_code", "measurement_year"], "left")
     rate = ratio_half_up("numerator_count", "denominator_count", 4, 7)
     cuts = [F.col(f"stars_cut_point_{k}") for k in (2, 3, 4, 5)]
     return joined.select(

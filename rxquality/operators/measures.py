@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import ratio_half_up
 from ..functions.text import clean_text
 
@@ -239,7 +238,7 @@ def pdc_measure(members_y: DataFrame, claims: DataFrame, defs: DataFrame,
         .alias("threshold"))
     denom = full_year_members(members_y).select("member_id", "measurement_year", "contract_id")
     joined = (coverage.join(denom, ["member_id", "measurement_year"])
-              .join(bounded_broadcast(thresholds), ["measure_code", "measurement_year"], "left"))
+              .join(thresholds, ["measure_code", "measurement_year"], "left"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_PDC_THRESHOLD).cast("decimal(5,3)"))
     return joined.select(
         "member_id", "contract_id", "measure_code", "measurement_year", "covered_days",
@@ -375,12 +374,15 @@ def refill_runout_alerts(claims: DataFrame, members: DataFrame, as_of, horizon:
                          lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
     """Members whose shifted supply on an adherence list runs out soon or just did.
 
-    Uses the fills of the as-of year dated on or before ``as_of``.  ``days_left``
+    Uses the fills up to ``as_of`` of its year and the year before, as one series:
+    supply on hand lasts across New Year.  ``days_left``
     counts the days after ``as_of`` still covered (negative: days since the
     supply ran out).  A member is listed when ``-lapse <= days_left <= horizon``.
     """
     day = F.lit(as_of)
-    scoped = claims.filter((F.col("measurement_year") == as_of.year) & (F.col("fill_date") <= day))
+    scoped = (claims.filter(F.col("measurement_year").between(as_of.year - 1, as_of.year)
+                            & (F.col("fill_date") <= day))
+              .withColumn("measurement_year", F.lit(as_of.year)))
     shifted = shifted_supplies(scoped, [as_of.year], lists)
     per_list = shifted.groupBy("member_id", "measure_code", "measurement_year").agg(
         F.max("supply_end").alias("end_day"), F.max("fill_date").alias("last_fill_date"))

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.text import clean_code, clean_text
 from . import measures as M
 from .marts import hash_id
@@ -63,7 +62,7 @@ def formulary_alternatives(claims: DataFrame, raw_drugs: DataFrame, year: int =
             .groupBy("therapeutic_class")
             .agg(F.sort_array(F.collect_set(clean_text("drug_name"))).alias("alternatives")))
     alts = F.coalesce(F.col("alternatives"), F.array().cast("array<string>"))
-    return (dispensed.join(bounded_broadcast(safe), "therapeutic_class", "left")
+    return (dispensed.join(safe, "therapeutic_class", "left")
             .select("therapeutic_class", "drug_name", "members", alts.alias("alternatives"),
                     F.size(alts).alias("alternative_count")))
 

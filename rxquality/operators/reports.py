@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import ratio_half_up
 from ..functions.text import clean_code, clean_text
 from . import measures as M
@@ -85,7 +84,7 @@ def definitions_as_of(keys: DataFrame, defs: DataFrame) -> DataFrame:
     wanted = keys.select("measure_code", "measurement_year").distinct()
     d = defs.select(*[F.col(c).alias(f"d_{c}") if c != "measure_code" else F.col(c)
                       for c in defs.columns])
-    joined = wanted.join(bounded_broadcast(d), "measure_code").filter(
+    joined = wanted.join(d, "measure_code").filter(
         F.col("d_measurement_year") <= F.col("measurement_year"))
     others = [c for c in d.columns if c != "measure_code"]
     picked = F.max_by(F.struct(*others),
@@ -135,7 +134,7 @@ def with_direction(summary: DataFrame, defs: DataFrame) -> DataFrame:
     current = M.current_definitions(defs).select(
         "measure_code", "measurement_year",
         clean_code("star_rating_direction").alias("star_rating_direction"))
-    return summary.join(bounded_broadcast(current), ["measure_code", "measurement_year"], "left")
+    return summary.join(current, ["measure_code", "measurement_year"], "left")
 
 
 def gap_closure_impact(summary: DataFrame, defs: DataFrame, n: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
--- Members whose 2024 list supply (shifted, recursive walk) ends within 7 days after
+-- Members whose 2023 and 2024 list supply (shifted, recursive walk) ends within 7 days after
 -- 2024-12-31 or ended within the 30 days before it.
 WITH RECURSIVE {{curated}},
 listed AS (
@@ -6,7 +6,7 @@ listed AS (
            CASE WHEN therapeutic_class = 'STATIN' THEN 'PDC_STATIN'
                 WHEN therapeutic_class IN ('ACE_INHIBITOR', 'ARB') THEN 'PDC_RASA'
                 WHEN therapeutic_class IN ('BIGUANIDE', 'SULFONYLUREA') THEN 'PDC_DIAB' END AS measure_code
-    FROM claims_ok WHERE year(fill_date) = 2024 AND fill_date <= DATE '2024-12-31'
+    FROM claims_ok WHERE year(fill_date) IN (2023, 2024) AND fill_date <= DATE '2024-12-31'
 ),
 fills AS (
     SELECT member_id, measure_code, fill_date, days_supply,

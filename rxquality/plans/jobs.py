@@ -165,9 +165,10 @@ def list_years(spark: SparkSession, path: str) -> list[int]:
     return [int(v) for v in store.published_partitions(spark, path)]
 
 
-def write_sample_tables(spark: SparkSession, folder: str, members: int = 200,
+def write_sample_tables(spark: SparkSession, raw: str, folder: str, members: int = 200,
                         n_per_member: int = 15, seed: int = 42) -> list[str]:
-    """Write a seeded sample folder of raw tables that the pipeline can run on.
+    """Write a seeded sample folder of raw tables that the pipeline can run on,
+    with the codes that the tables in the folder ``raw`` use.
 
     The five generated tables are written as ``<folder>/<table>.parquet``;
     the other inputs the measures read (exclusions, definitions) are written
@@ -175,9 +176,12 @@ def write_sample_tables(spark: SparkSession, folder: str, members: int = 200,
     is replaced.  Returns the table names written.
     """
     from ..sources.schemas import SCHEMAS
-    from ..sources.synth import synthesize_tables
+    from ..sources.synth import observed_codes, synthesize_tables
+    from ..sources.tables import RawTables
 
-    tables = synthesize_tables(spark, spark.range(members), n_per_member, seed)
+    given = RawTables(spark, raw)
+    codes = observed_codes(given.raw_members, given.raw_drug_reference)
+    tables = synthesize_tables(spark, spark.range(members), codes, n_per_member, seed)
     for name in ("member_exclusions", "measure_definitions"):
         tables[name] = spark.createDataFrame([], SCHEMAS[name])
     for name, df in tables.items():

@@ -564,10 +564,14 @@ def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
 
 def synthesize_sample_tables(spark: SparkSession, base: str, n_per_member: int = 15,
                              seed: int = 42) -> DataFrame:
-    """Seeded sample tables with one synthetic member per distinct member of the
-    raw member feed; returns each generated table's row and member counts."""
-    n = _p(spark, base).raw.raw_members.select("member_id").distinct().count()
-    tables = SY.synthesize_tables(spark, spark.range(n), n_per_member, seed)
+    """Seeded sample tables as large as the raw feeds and with their codes: a member
+    per distinct member and a package per listed drug; returns each generated
+    table's row and member counts."""
+    raw = _p(spark, base).raw
+    codes = SY.observed_codes(raw.raw_members, raw.raw_drug_reference)
+    n = raw.raw_members.select("member_id").distinct().count()
+    packages = max(1, raw.raw_drug_reference.count())
+    tables = SY.synthesize_tables(spark, spark.range(n), codes, n_per_member, seed, packages)
     parts = []
     for name, df in tables.items():
         members = (F.count_distinct("member_id") if "member_id" in df.columns

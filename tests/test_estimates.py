@@ -54,9 +54,41 @@ def test_learned_router_holdout_accuracy(spark, sf001):
     assert by_text.filter("n > 1").count() == 0
 
 
+# Made-up codes.
+CODES = SY.SampleCodes(["H0001", "H0002"], ["ZZ"], ["F", "M"], [], [1940, 1950], ["STATIN", "ARB"])
+
+
+def test_sample_ids_never_repeat(spark):
+    keys = spark.createDataFrame([(k,) for k in (1, 10_000_000, 100_000_000, 100_000_001, 1_000_000_000)], "id long")
+    tables = SY.synthesize_tables(spark, keys, CODES, 12)
+    for table, key in (("raw_members", "member_id"), ("raw_pharmacy_claims", "claim_id"),
+                       ("raw_mtm_interventions", "intervention_id"), ("raw_patient_safety_gaps", "gap_id")):
+        ids = [r[0] for r in tables[table].select(key).collect()]
+        assert len(ids) == len(set(ids))
+    assert tables["raw_members"].count() == 5 and tables["raw_pharmacy_claims"].count() == 60
+
+
+def test_sample_codes_are_the_well_formed_ones(spark, sf001):
+    raw = RawTables(spark, sf001)
+    codes = SY.observed_codes(raw.raw_members, raw.raw_drug_reference)
+    assert codes.contracts and all(len(c) == 5 for c in codes.contracts)
+    assert "STATIN" in codes.drug_classes and None not in codes.states
+
+
+def test_large_pharmacy_estimate(spark):
+    # Made-up claims: a pharmacy with 150,000 members, one with a single member, one with none named.
+    big = spark.range(300_000).selectExpr("'big' AS pharmacy_npi", "concat('m', id % 150000) AS member_id")
+    small = spark.createDataFrame([("one", "m1"), ("one", "m1"), ("none", None), (None, "m1")],
+                                  "pharmacy_npi string, member_id string")
+    got = {r[0]: (r[1], r[2]) for r in A.approx_members_by_pharmacy(big.unionByName(small)).collect()}
+    assert got.keys() == {"big", "one", "none"}
+    assert got["one"] == (2, 1) and got["none"] == (1, 0)
+    assert got["big"][0] == 300_000 and abs(got["big"][1] - 150_000) < 0.05 * 150_000
+
+
 def test_synthetic_tables_are_seeded_and_partition_independent(spark):
-    a = SY.synthesize_tables(spark, spark.range(300), 5, seed=7)
-    b = SY.synthesize_tables(spark, spark.range(300).repartition(5), 5, seed=7)
+    a = SY.synthesize_tables(spark, spark.range(300), CODES, 5, seed=7)
+    b = SY.synthesize_tables(spark, spark.range(300).repartition(5), CODES, 5, seed=7)
     for name in a:
         cols = a[name].columns
         assert a[name].exceptAll(b[name].select(*cols)).count() == 0
@@ -64,6 +96,9 @@ def test_synthetic_tables_are_seeded_and_partition_independent(spark):
     assert claims.count() == 1500 and claims.select("claim_id").distinct().count() == 1500
     members = a["raw_members"].select("member_id")
     assert claims.join(members, "member_id", "left_anti").count() == 0
+    drugs = a["raw_drug_reference"].select("ndc", F.col("therapeutic_class").alias("drug_class"))
+    assert drugs.select("ndc").distinct().count() == drugs.count() == SY.PACKAGES
+    assert claims.join(drugs, ["ndc", "drug_class"], "left_anti").count() == 0
     gaps = a["raw_patient_safety_gaps"]
     assert gaps.groupBy("member_id", "measure_code").count().filter("count > 1").count() == 0
     assert gaps.filter((F.col("risk_score") < 0.1) | (F.col("risk_score") > 1)).count() == 0

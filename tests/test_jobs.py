@@ -111,13 +111,13 @@ def test_definitions_load_is_append_only_and_idempotent(spark, small, out):
     assert stored.filter("measure_name = 'changed'").count() == 0
 
 
-def test_sample_folder_runs_through_the_measures(spark, out):
+def test_sample_folder_runs_through_the_measures(spark, sf001, out):
     from pyspark.sql import functions as F
 
     from rxquality.plans import queries as Q
 
     folder = f"{out}/sample"
-    assert "raw_pharmacy_claims" in J.write_sample_tables(spark, folder, members=400, seed=5)
+    assert "raw_pharmacy_claims" in J.write_sample_tables(spark, sf001, folder, members=400, seed=5)
     fact = Q.build_measure_fact(spark, folder)
     codes = {r["measure_code"] for r in fact.select("measure_code").distinct().collect()}
     assert {"HRM_V1", "PDC_STATIN", "DDI_WARFARIN_NSAID"} <= codes

@@ -154,3 +154,12 @@ def test_refill_runout_uses_shifted_supply(spark):
     out = M.refill_runout_alerts(claims_df(spark, rows), members, D(2024, 12, 31)).collect()
     assert [(r["member_id"], r["supply_through"], r["days_left"]) for r in out] == [
         ("m1", D(2024, 12, 30), -1)]
+
+
+def test_supply_lasts_across_new_year(spark):
+    # 30 days from December 10 end on January 8; a July fill has long run out.
+    claims = claims_df(spark, [("c1", "m1", "STATIN", D(2024, 12, 10), 30),
+                               ("c2", "m2", "STATIN", D(2024, 7, 1), 30)])
+    members = members_df(spark, [("m1", 1950, D(2020, 1, 1), None, 2025), ("m2", 1950, D(2020, 1, 1), None, 2025)])
+    got = M.refill_runout_alerts(claims, members, D(2025, 1, 5)).collect()
+    assert [(r["member_id"], r["supply_through"], r["days_left"]) for r in got] == [("m1", D(2025, 1, 8), 3)]

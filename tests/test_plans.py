@@ -43,14 +43,3 @@ def test_claim_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     text = plan_text(Q.open_gaps_topk(spark, sf001))
     assert "WindowGroupLimit" in text
-
-
-def test_broadcast_only_under_the_row_bound(spark):
-    from rxquality.functions.joins import bounded_broadcast
-
-    big = spark.range(50).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    hinted = big.join(bounded_broadcast(small, max_rows=10), "k")
-    unhinted = big.join(bounded_broadcast(big.select("k"), max_rows=10), "k")
-    assert "BROADCAST" in hinted._jdf.queryExecution().analyzed().toString().upper()
-    assert "broadcast" not in unhinted._jdf.queryExecution().logical().toString().lower()
