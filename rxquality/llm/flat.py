@@ -102,7 +102,8 @@ def _mix(lane: np.ndarray, seed: np.ndarray) -> np.ndarray:
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts (or lists) hold about ``most`` bytes (or values).
 
-    A longer one stands alone."""
+    A longer one stands alone.  Memory that Arrow holds back goes to the system after each run, as
+    idle Python workers would otherwise keep it from the others on their executor."""
     values = batch.column(column)
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -112,6 +113,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         stop = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
         yield batch.slice(at, stop - at)
         at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def gather_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from .storage import bound_batches, written
 UNKNOWN = "und"
 PIECE_BYTES = 8  # longer pieces of the vocabulary are left out
 RUN_BYTES = 32  # longer words are scored in runs of so many bytes
-SCORED_WORDS = 20_000  # at a time, to bound memory
+SCORED_WORDS = 10_000  # at a time, to bound memory
 _LETTER = re.compile(r"[^\W\d_]")
 _ONES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -187,12 +187,12 @@ def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.nda
             if langs and len(cut):
                 scores = np.concatenate([word_scores(Texts(coded.dictionary.slice(at, SCORED_WORDS)), pieces, chances)
                                          for at in range(0, len(coded.dictionary), SCORED_WORDS)])
-                scores = scores[coded.indices.to_numpy()]
-                full = np.flatnonzero(np.diff(first))
-                sums[full] = np.add.reduceat(scores, first[full])
+                full, words = np.flatnonzero(np.diff(first)), coded.indices.to_numpy()
+                for k in range(len(langs)):  # one at a time, as a text has many more words than languages
+                    sums[full, k] = np.add.reduceat(scores[:, k][words], first[full])
             best = sums.argmax(axis=1)
             score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-            known = np.array([bool(langs and t and _LETTER.search(t)) for t in batch.column("text").to_pylist()])
+            known = np.array([bool(langs and _LETTER.search(t.as_py() or "")) for t in batch.column("text")])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([langs[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
                  pa.array(np.where(known, score, 0.0))], ["doc_id", "lang_pred", "score"])

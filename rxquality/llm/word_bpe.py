@@ -101,6 +101,7 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
 
 def _assemble(coded: pa.Table, own: pa.Table) -> pa.Table:
     """One block's documents with their ids in order."""
+    pa.default_memory_pool().release_unused()  # what the block before held
     coded, own = coded.sort_by("bucket").combine_chunks(), own.combine_chunks()
     docs = own.column("docs").combine_chunks().flatten()
     ids, sizes, at, counts = (
@@ -155,6 +156,7 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("bucket"), pa.array(packed, pa.binary()), pa.array(sizes, pa.binary())],
                 ["block", "bucket", "packed", "sizes"])
+            pa.default_memory_pool().release_unused()
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch, block in _blocks(batches, buckets):
