@@ -180,7 +180,7 @@ def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.nda
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(rank_file)
-        for batch in (s for b in batches for s in slices(b, "text")):
+        for batch in (s for b in batches for s in slices(b, "text", 2 << 20)):
             cut, first = Texts(batch.column("text")).pieces()
             coded = cut.dictionary_encode()
             sums = np.zeros((batch.num_rows, max(1, len(langs))))

@@ -12,8 +12,8 @@ from ..session import checkpoint_dir
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Hand rows to Python in batches of at most 16 MB, as texts may be long."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    """Hand rows to Python in batches of about 8 MB, as texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -28,7 +28,7 @@ from .storage import bound_batches
 
 # The split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 9 << 20  # a little over a batch, so that a batch is one block
 
 
 @lru_cache(maxsize=1)
