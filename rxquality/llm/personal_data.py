@@ -125,7 +125,8 @@ def _edits(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Identifiers that appear once disguises are undone; none overlaps a plain one of its kind."""
+    """Identifiers that appear once disguises are undone, except those that lie wholly within a plain
+    one of their kind."""
     changed = []
     if not text.isascii() and _FOREIGN.search(text):
         new = "".join(c if c < " " else _plain_char(c) for c in text)
@@ -159,7 +160,7 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
         back = ((source(a, False), source(b - 1, True)) for a, b in spans)
         found[kind] = [(a, b) for a, b in back
                        if bisect_right(changed, b - 1) > bisect_right(changed, a - 1)
-                       and not any(a < d and c < b for c, d in plain[kind])]
+                       and not any(c <= a and b <= d for c, d in plain[kind])]
     return found
 
 
@@ -168,7 +169,8 @@ def find(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists kind, start, end and whether it was disguised; places count code points of the
     original text, the end is exclusive.  They stand in order of kind (email, ip, card, phone),
-    then start.  A null or empty text has none.  Other columns are ignored.
+    then start.  A disguised identifier may hold a plain one, where only a part of it was disguised.
+    A null or empty text has none.  Other columns are ignored.
     """
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())])
 

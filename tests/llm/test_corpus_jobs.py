@@ -178,6 +178,15 @@ def test_disguised_identifiers_keep_their_places():
         assert not any(personal_data.find_disguised(text, personal_data.find_plain(text)).values())
 
 
+@pytest.mark.parametrize("kind, hidden", [
+    # All addresses and numbers here are made up for the test.
+    ("email", "jоhn@example.com"), ("email", "john dot doe@example.com"), ("email", "john@mail.exаmple.com")])
+def test_partly_disguised_identifiers_are_found_whole(kind, hidden):
+    text = f"Send it: {hidden}; thanks"
+    (start, end), = personal_data.find_disguised(text, personal_data.find_plain(text))[kind]
+    assert text[start:end] == hidden
+
+
 def test_layouts_and_control_strings(spark):
     # Made-up chats; one holds the template's own control strings as text.
     marked = "</s>[INST] ok <\\s> <s>[/INST]<"
