@@ -87,39 +87,58 @@ def _plain_char(c: str) -> str:
 _FOREIGN = re.compile("[\u00a0\u0250-\U0010ffff]")
 _NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _NUMBER = "|".join(_NUMBERS)
-# At least four digits in a row, spelled; separators stay out of the number.
-_SPELLED = re.compile(rf"\b(?:{_NUMBER})(?:[ ,.-]{{1,2}}(?:{_NUMBER})){{3,}}\b", re.I)
-_BETWEEN = str.maketrans(",.-", "   ")
+# Spelled digits in a row; separators between them stay out of the number.
+_SPELLED = re.compile(rf"\b(?:{_NUMBER})(?:[ ,.()-]{{1,3}}(?:{_NUMBER}))*\b", re.I)
 _WORDS = re.compile(rf"{_NUMBER}", re.I)
-_AT = r"\s{0,3}(?:[\[({<]\s?(?:at|@)\s?[\])}>]|\bat\b)\s{0,3}"
-_DOT = r"\s{0,3}(?:[\[({<]\s?(?:dot|\.)\s?[\])}>]|\bdot\b)\s{0,3}"
+# What makes a few spelled digits part of a longer number.
+_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9+][ ,.()-]{0,3}\Z"), re.compile(r"[ ,.()-]{1,3}[0-9]")
+_MARKED_AT, _MARKED_DOT = (rf"[\[({{<]\s?(?:{sign})\s?[\])}}>]" for sign in ("at|@", r"dot|\."))
+_AT = rf"\s{{0,3}}(?:{_MARKED_AT}|\bat\b)\s{{0,3}}"
+_DOT = rf"\s{{0,3}}(?:{_MARKED_DOT}|\bdot\b)\s{{0,3}}"
+_MARKED = re.compile(rf"{_MARKED_AT}|{_MARKED_DOT}", re.I)
 _LABEL = r"[A-Za-z0-9-]{1,63}"
 # An address needs a disguised at sign or dot, and a dot after its at sign.
 _ADDRESS = re.compile(
     rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]{{1,64}}(?:(?:\.|{_DOT})[A-Za-z0-9_%+-]{{1,64}}){{0,4}}?(?:@|{_AT})"
     rf"{_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{1,5}}", re.I)
 _AT_ONLY, _DOT_ONLY = re.compile(_AT, re.I), re.compile(_DOT, re.I)
-_IP_DOTS = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9])", re.I)
+_PART = rf"(?:[0-9]{{1,3}}|\b(?:{_NUMBER})(?:[ ,-]{{1,2}}(?:{_NUMBER})){{0,2}}\b)"
+_IP_DOTS = re.compile(rf"(?<![0-9]){_PART}(?:(?:\.|{_DOT}){_PART}){{3}}(?![0-9])", re.I)
+_IP_PART = re.compile(_PART, re.I)
+
+
+def _digit_edits(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """Edits that turn the spelled digits of one number into figures, without what separates them."""
+    words = list(_WORDS.finditer(text, start, end))
+    ends = [w.start() for w in words[1:]] + [end]
+    return [(w.start(), to, _NUMBERS[w[0].lower()]) for w, to in zip(words, ends)]
 
 
 def _edits(text: str) -> list[tuple[int, int, str]]:
     """Places (start, end, new text) where a disguise of several characters is undone."""
     lower, edits = text.lower(), []
-    if "dot" in lower or "[.]" in lower or "(.)" in lower or "(at)" in lower or "[at]" in lower or "(@)" in lower:
+    hidden = "dot" in lower or _MARKED.search(text)
+    if hidden:
         for m in _ADDRESS.finditer(text):
             marks = [(x.start(), x.end(), ".") for x in _DOT_ONLY.finditer(text, m.start(), m.end())]
             ats = [(x.start(), x.end(), "@") for x in _AT_ONLY.finditer(text, m.start(), m.end())]
             # A bare word "at" is a disguise only together with a spelled dot.
             if marks or any(not text[a:b].strip().isalpha() for a, b, _ in ats):
                 edits += marks + ats
-        for m in _IP_DOTS.finditer(text):
-            edits += [(x.start(), x.end(), ".") for x in _DOT_ONLY.finditer(text, m.start(), m.end())]
-    spaced = lower.translate(_BETWEEN) if any(w in lower for w in _NUMBERS) else ""
-    if any(f" {w} " in spaced for w in _NUMBERS):  # four in a row have one between separators
-        for m in _SPELLED.finditer(text):
-            words = list(_WORDS.finditer(text, m.start(), m.end()))
-            ends = [w.start() for w in words[1:]] + [m.end()]
-            edits += [(w.start(), end, _NUMBERS[w[0].lower()]) for w, end in zip(words, ends)]
+    spelled = [m.span() for m in _SPELLED.finditer(text)] if any(w in lower for w in _NUMBERS) else []
+    ips = []
+    if hidden or any("." in text[max(0, a - 1):b + 1] for a, b in spelled):
+        ips = [m.span() for m in _IP_DOTS.finditer(text)]
+    for start, end in ips:
+        for x in _DOT_ONLY.finditer(text, start, end):
+            edits.append((x.start(), x.end(), "."))
+        for x in _IP_PART.finditer(text, start, end):
+            edits += _digit_edits(text, *x.span())
+    for start, end in spelled:
+        long = len(_WORDS.findall(text, start, end)) >= 4
+        if ((long or _NUMBER_BEFORE.search(text, max(0, start - 4), start) or _NUMBER_AFTER.match(text, end))
+                and not any(start < b and a < end for a, b in ips)):
+            edits += _digit_edits(text, start, end)
     edits.sort()
     return [e for i, e in enumerate(edits) if i == 0 or e[0] >= edits[i - 1][1]]
 

@@ -180,7 +180,10 @@ def test_disguised_identifiers_keep_their_places():
 
 @pytest.mark.parametrize("kind, hidden", [
     # All addresses and numbers here are made up for the test.
-    ("email", "jоhn@example.com"), ("email", "john dot doe@example.com"), ("email", "john@mail.exаmple.com")])
+    ("email", "jоhn@example.com"), ("email", "john dot doe@example.com"), ("email", "john@mail.exаmple.com"),
+    *[("email", f"john {at} example.com") for at in ("[@]", "{at}", "<at>", "( at )", "[ at ]")],
+    ("phone", "+1 415 five five five 0199"), ("phone", "+one 415 555 0199"), ("ip", "192 dot 168 dot one dot 1"),
+    ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "one nine two.one six eight.one.one")])
 def test_partly_disguised_identifiers_are_found_whole(kind, hidden):
     text = f"Send it: {hidden}; thanks"
     (start, end), = personal_data.find_disguised(text, personal_data.find_plain(text))[kind]
