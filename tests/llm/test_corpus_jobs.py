@@ -144,6 +144,21 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links <= near[i].sum() - 1 for i in range(len(data)))
 
 
+def test_most_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(3)
+    base, other = rng.normal(size=(2, 1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(axis=1, keepdims=True) * base
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = np.repeat([0.9501, 0.96, 0.97], 500)[:, None]
+    data = np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * other])
+    found = vectors.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>"))
+    linked = np.zeros(len(data), bool)
+    linked[[r.vec_id for r in found.filter("n_links = 1").collect()]] = True
+    assert linked[:1500].reshape(3, 500).mean(axis=1).min() >= 0.95
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "w " * (i % 9), ["a", "b", None][i % 3]) for i in range(3000)]
     found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
