@@ -19,33 +19,52 @@ from rxquality.llm import exact_dedup, language, mixing, queries, simhash, word_
 from rxquality.llm.storage import written
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; those are written first, so that Spark knows their
-    size and moves the texts only if the ids are too many to send around."""
-    ids = written(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number that no other row has: the document's id if all ids are
+    present and different, else a new one, written so that it stays."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_row", F.col("doc_id"))
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents with the row's number as their id."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered documents without the rows in ``dropped``; those are written first, so that Spark
+    knows their size and moves the texts only if they are too many to send around."""
+    gone = written(dropped.select(F.col("doc_id").alias("_dropped")), "dropped")
+    return rows.join(gone, rows["_row"] == gone["_dropped"], "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those without text or without any letter."""
-    found = language.identify(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return _without(docs, found.filter(F.col("lang_pred") == language.UNKNOWN))
+    rows = _numbered(docs)
+    found = language.identify(_by_row(rows), queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return _without(rows, found.filter(F.col("lang_pred") == language.UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that differ in white space only, keep the longest."""
-    return _without(docs, exact_dedup.exact_duplicates(*queries.two_deliveries(docs)).filter("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, exact_dedup.exact_duplicates(*queries.two_deliveries(_by_row(rows))).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints link."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=3).filter("doc_id <> component_id"))
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(_by_row(rows), shingle=3, max_bits=3)
+    return _without(rows, found.filter("doc_id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take every document as often as the mix of sources asks for: not at all, once or twice."""
-    taken = mixing.mix(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(taken, docs["doc_id"] == taken["_id"])
+    rows = _numbered(docs)
+    taken = mixing.mix(_by_row(rows)).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    return (rows.join(taken, rows["_row"] == taken["_id"])
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns))
 
 
