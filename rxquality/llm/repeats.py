@@ -5,7 +5,8 @@ inside them with the smallest hash, so they always meet in the same shard:
 
 1. Anchors are counted over the corpus.  Windows whose anchor occurs once cannot repeat.
 2. Neighbouring windows with the same anchor form a segment.  Segments with a repeated anchor go
-   to the shard of that anchor, equal ones as one row with a count.
+   to the shard of that anchor, equal ones as one row with a count.  If an anchor has too many
+   segments for one shard, each of their windows goes to a shard of its own hash instead.
 3. Every shard builds a compressed full-text index (an FM-index: the Burrows-Wheeler transform in
    a wavelet matrix) of its segments and streams them through it.  Backward search finds how far
    each match reaches to the left while it still occurs twice; stretches as long as a window are
@@ -28,6 +29,7 @@ from .storage import written
 
 ANCHOR_WORDS = 8
 SHARD_SEGMENTS = 10_000
+BATCH_SEGMENTS = 20_000  # handed on at a time, to bound memory
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,30 +175,43 @@ class _Segments:
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], window: int, with_words: bool) -> Iterator[pa.RecordBatch]:
-    """The segments of each text whose numbers ``marked`` lists."""
+    """The segments of each text whose numbers ``marked`` lists; those in ``crowded`` as single windows."""
     for batch in (s for b in batches for s in slices(b.filter(b.column("marked").is_valid()), "text")):
         texts = Texts(batch.column("text"))
         cut = _Segments(texts, window)
-        lists = batch.column("marked")
-        sizes = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         own = np.searchsorted(cut.text, np.arange(len(texts)))
-        pick = np.sort(np.repeat(own, sizes) + lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-        word, n = cut.word[pick], cut.windows[pick] + window - 1
-        # The segment's words with one space after each.
-        at = gather_runs(np.arange(len(cut.starts)), word, n)
-        size = cut.ends[at] - cut.starts[at] + 1
-        data = gather_runs(texts.padded, cut.starts[at], size)
-        data[np.cumsum(size) - 1] = 32
-        bounds = np.concatenate([[0], np.cumsum(size)])[np.append(0, np.cumsum(n))].astype(np.int32)
-        segments = pa.BinaryArray.from_buffers(pa.binary(), len(pick), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        digest = [hashlib.blake2b(x, digest_size=16).digest() for x in map(memoryview, segments.to_pylist())]
-        columns = {"anchor": pa.array(cut.anchor[pick].view(np.int64)), "digest": pa.array(digest, pa.binary())}
-        if with_words:
-            columns |= {"segment": segments}
-        else:
-            columns |= {"doc_id": batch.column("doc_id").take(pa.array(cut.text[pick])),
-                        "word": pa.array(word - cut.first[cut.text[pick]])}
-        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        pick, crowded = (np.sort(_listed(batch.column(name), own)) for name in ("marked", "crowded"))
+        alone = np.isin(pick, crowded)
+        times = np.where(alone, cut.windows[pick], 1)
+        step = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+        pick, alone = np.repeat(pick, times), np.repeat(alone, times)
+        words, sizes = cut.word[pick] + step, np.where(alone, 1, cut.windows[pick]) + window - 1
+        for first in range(0, len(pick), BATCH_SEGMENTS):
+            part = slice(first, first + BATCH_SEGMENTS)
+            word, n, text = words[part], sizes[part], cut.text[pick[part]]
+            # The segment's words with one space after each.
+            at = gather_runs(np.arange(len(cut.starts)), word, n)
+            size = cut.ends[at] - cut.starts[at] + 1
+            data = gather_runs(texts.padded, cut.starts[at], size)
+            data[np.cumsum(size) - 1] = 32
+            bounds = np.concatenate([[0], np.cumsum(size)])[np.append(0, np.cumsum(n))].astype(np.int32)
+            segments = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+            digest = [hashlib.blake2b(x, digest_size=16).digest() for x in map(memoryview, segments.to_pylist())]
+            hashed = np.frombuffer(b"".join(digest), np.int64)[::2]
+            columns = {"anchor": pa.array(np.where(alone[part], hashed, cut.anchor[pick[part]].view(np.int64))),
+                       "digest": pa.array(digest, pa.binary())}
+            if with_words:
+                columns |= {"segment": segments}
+            else:
+                columns |= {"doc_id": batch.column("doc_id").take(pa.array(text)),
+                            "word": pa.array(word - cut.first[text])}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _listed(lists: pa.Array, first: np.ndarray) -> np.ndarray:
+    """All numbers in ``lists``, each counted from its row's ``first``."""
+    sizes = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(first, sizes) + lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _search_shard(table: pa.Table, window: int) -> pa.Table:
@@ -244,6 +259,32 @@ def _keep(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
              pa.array(text, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def mark_segments(texts: DataFrame, window: int) -> DataFrame:
+    """(doc_id, marked, crowded): numbers of the segments in each text whose anchor is repeated, and
+    of those among them whose anchor has more segments than a shard should hold."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b, "text")):
+            cut = _Segments(Texts(batch.column("text")), window)
+            number = np.arange(len(cut.text)) - np.searchsorted(cut.text, cut.text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(cut.text)), pa.array(number.astype(np.int32)),
+                 pa.array(cut.anchor.view(np.int64)), pa.array(cut.times.astype(np.int32))],
+                ["doc_id", "segment", "anchor", "times"])
+
+    places = texts.mapInArrow(anchors, "doc_id long, segment int, anchor long, times int")
+    # Written first, so that the join can split the places of a common anchor.
+    again = written(places.groupBy("anchor").agg(F.sum("times").alias("n"), F.count("*").alias("segments")).filter("n > 1")
+                    .select("anchor", (F.col("segments") > SHARD_SEGMENTS).alias("many")), "repeated-anchors")
+    return places.join(again, "anchor").groupBy("doc_id").agg(
+        F.collect_list("segment").alias("marked"), F.collect_list(F.when(F.col("many"), F.col("segment"))).alias("crowded"))
+
+
+def distinct_segments(marked: DataFrame, window: int) -> DataFrame:
+    """The different segments to search, with the number of their copies."""
+    return (marked.mapInArrow(lambda b: _segment_rows(b, window, True), "anchor long, digest binary, segment binary")
+            .groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("segment").alias("segment")))
+
+
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) of every row of ``docs`` (doc_id, text).
 
@@ -255,25 +296,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     if not ANCHOR_WORDS <= window <= 64:
         raise ValueError(f"window must be {ANCHOR_WORDS} to 64 words")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in slices(b, "text")):
-            cut = _Segments(Texts(batch.column("text")), window)
-            number = np.arange(len(cut.text)) - np.searchsorted(cut.text, cut.text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(cut.text)), pa.array(number.astype(np.int32)),
-                 pa.array(cut.anchor.view(np.int64)), pa.array(cut.times.astype(np.int32))],
-                ["doc_id", "segment", "anchor", "times"])
-
-    places = texts.mapInArrow(anchors, "doc_id long, segment int, anchor long, times int")
-    again = places.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1").select("anchor")
-    marks = written(places.join(again, "anchor", "left_semi").groupBy("doc_id").agg(
-        F.collect_list("segment").alias("marked")), "marked-segments")
-    shards = -(-max(1, marks.agg(F.sum(F.size("marked"))).first()[0] or 0) // SHARD_SEGMENTS)
+    marks = written(mark_segments(texts, window), "marked-segments")
+    rows = marks.agg(F.sum(F.size("marked") + F.size("crowded") * (window - min(ANCHOR_WORDS, window)))).first()[0]
+    shards = -(-max(1, rows or 0) // SHARD_SEGMENTS)
     marked = texts.join(marks, "doc_id", "left")  # as the last join, so that texts are shuffled once for both
-    distinct = (marked.mapInArrow(lambda b: _segment_rows(b, window, True), "anchor long, digest binary, segment binary")
-                .groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("segment").alias("segment")))
-    masks = (distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
+    masks = (distinct_segments(marked, window).groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
              .applyInArrow(lambda table: _search_shard(table, window), "anchor long, digest binary, mask long"))
     hits = (marked.mapInArrow(lambda b: _segment_rows(b, window, False), "anchor long, digest binary, doc_id long, word long")
             .join(masks, ["anchor", "digest"]).groupBy("doc_id")

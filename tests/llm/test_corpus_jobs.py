@@ -48,8 +48,9 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-@pytest.mark.parametrize("window", [8, 35])
-def test_repeated_passages_match_counting_all_windows(docs, rows, window):
+@pytest.mark.parametrize("window, shard", [(8, 10_000), (35, 10_000), (8, 3), (35, 3)])
+def test_repeated_passages_match_counting_all_windows(docs, rows, window, shard, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_SEGMENTS", shard)
     texts = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = [tuple(w[k:k + window]) for w in texts.values() for k in range(len(w) - window + 1)]
     twice = {w for w in seen if seen.count(w) > 1} if len(seen) < 3000 else None
@@ -63,6 +64,16 @@ def test_repeated_passages_match_counting_all_windows(docs, rows, window):
         assert (row.n_words, row.n_removed, row.kept_text) == (len(words), len(gone), " ".join(kept))
 
 
+def test_a_common_sentence_is_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_SEGMENTS", 50)
+    common = " ".join(f"c{k}" for k in range(20))
+    texts = spark.createDataFrame([(i, " ".join([f"a{i}-{k}" for k in range(40)] + [common] + [f"b{i}-{k}" for k in range(40)]))
+                                   for i in range(300)], "doc_id long, text string")
+    marked = texts.join(repeats.mark_segments(texts, 35), "doc_id", "left")
+    sizes = repeats.distinct_segments(marked, 35).groupBy("anchor").count()
+    assert 0 < sizes.agg(F.max("count")).first()[0] <= 50
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
