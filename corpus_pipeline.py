@@ -41,10 +41,11 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without text or without any letter."""
+    """Drop documents in no language: those without text or without any letter.  If no language could
+    be learned, all others stay."""
     rows = _numbered(docs)
     found = language.identify(_by_row(rows), queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return _without(rows, found.filter(F.col("lang_pred") == language.UNKNOWN))
+    return _without(rows, found.filter((F.col("lang_pred") == language.UNKNOWN) & (F.col("score") == 0)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

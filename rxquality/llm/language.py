@@ -125,13 +125,15 @@ def expected_pieces(words: Texts, weights: np.ndarray, pieces: Pieces, chances:
 
 
 def train(docs: DataFrame, rank_file: bytes, train_rows: int = 5_000, rounds: int = 3) -> tuple[list[str], np.ndarray]:
-    """Languages and piece probabilities from at most ``train_rows`` rows of ``docs`` (doc_id, text, lang).
+    """Languages and piece probabilities from ``docs`` (doc_id, text, lang).
 
-    The rows are those with the smallest hashes of their id.  Their words are counted and their
+    Every labelled language is learned, from all its rows or, if it has more than ``train_rows``, from
+    about so many, drawn by a hash.  Their words are counted and their
     pieces estimated on the executors; a table of pieces by languages comes back each round.
     """
     labelled = docs.filter("lang is not null and text is not null")
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows).distinct()
+    share = labelled.groupBy("lang").agg((F.lit(float(train_rows)) / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
@@ -140,7 +142,7 @@ def train(docs: DataFrame, rank_file: bytes, train_rows: int = 5_000, rounds: in
             counted = pa.table({"lang": langs, "word": cut}).group_by(["lang", "word"]).aggregate([([], "count_all")])
             yield from counted.rename_columns(["lang", "word", "n"]).combine_chunks().to_batches()
 
-    words = written(labelled.join(chosen, "doc_id", "left_semi").select("text", "lang")
+    words = written(labelled.join(F.broadcast(share), "lang").filter(draw < F.col("share")).select("text", "lang")
                     .mapInArrow(count, "lang string, word binary, n long")
                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
     langs = sorted(r[0] for r in words.select("lang").distinct().collect())
@@ -176,7 +178,8 @@ def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.nda
     """(doc_id, lang_pred, score) of every row of ``docs`` (doc_id, text), from the text alone.
 
     ``score`` is the probability of the predicted language among all learned ones.  A text that is
-    null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+    null or has no letter is ``und`` with score 0.  If nothing was learned, all others are ``und``
+    with a null score.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(rank_file)
@@ -192,10 +195,11 @@ def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.nda
                     sums[full, k] = np.add.reduceat(scores[:, k][words], first[full])
             best = sums.argmax(axis=1)
             score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-            known = np.array([bool(langs and _LETTER.search(t.as_py() or "")) for t in batch.column("text")])
+            letters = np.array([bool(_LETTER.search(t.as_py() or "")) for t in batch.column("text")], bool)
+            known = letters & bool(langs)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([langs[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
-                 pa.array(np.where(known, score, 0.0))], ["doc_id", "lang_pred", "score"])
+                 pa.array(np.where(known, score, 0.0), mask=letters & ~known)], ["doc_id", "lang_pred", "score"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(label, "doc_id long, lang_pred string, score double"))

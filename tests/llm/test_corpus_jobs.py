@@ -191,6 +191,13 @@ def test_language_of_held_out_texts(spark):
     assert found[7].held_out == (zlib.crc32(b"7") % 4 == 2)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the thing with words", "aa") for i in range(2000)] + [(2000 + i, "schön nicht der", "bb") for i in range(5)]
+    found = language.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                              tokenizer_file("byte_bpe_multi_50k.tiktoken"), train_rows=20)
+    assert {tuple(r) for r in found.filter("doc_id >= 2000").select("lang_pred").collect()} == {("bb",)}
+
+
 def test_disguised_identifiers_keep_their_places():
     # All addresses and numbers here are made up for the test.
     for text, kind, hidden in [

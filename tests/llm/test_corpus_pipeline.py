@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -26,7 +27,9 @@ def test_one_of_several_equal_rows_stays(spark, docs, stage):
     assert Counter(map(tuple, stage(spark, written, "").collect())) == Counter(set(map(tuple, written.collect())))
 
 
-def test_documents_without_text_leave_and_no_others(spark, docs):
+@pytest.mark.parametrize("lang", ["en", None])
+def test_documents_without_text_leave_and_no_others(spark, docs, lang):
+    docs = docs.withColumn("lang", F.lit(lang).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert Counter(map(tuple, kept)) == Counter(map(tuple, docs.filter("text rlike '[a-z]'").collect()))
 
