@@ -44,10 +44,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and the number of the first word of each text (one more
-        at the end).  A word is a longest run of bytes other than ASCII white space."""
-        solid = ~WHITE[self.data]
+        at the end).  A word is a longest run of the bytes marked in ``inside``; of bytes other than
+        ASCII white space by default."""
+        solid = ~WHITE[self.data] if inside is None else inside[self.data]
         edge = np.ones(len(solid) + 1, bool)
         edge[1:-1] = ~(solid[1:] & solid[:-1])
         edge[self.offsets] = True
@@ -55,6 +56,16 @@ class Texts:
         ends = np.flatnonzero(edge[1:] & solid) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def coded(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+        """Each word as a number that equal words share, and the bytes that the numbers stand for."""
+        if not len(starts):
+            return np.zeros(0, np.int32), pa.array([], pa.binary())
+        # Words and the gaps between them by turns, so that no byte is copied.
+        cuts = np.stack([starts, ends], axis=1).astype(np.int32).ravel()
+        coded = pa.BinaryArray.from_buffers(
+            pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(self.data)]).dictionary_encode()
+        return coded.indices.to_numpy()[::2], coded.dictionary
+
     def pieces(self) -> tuple[pa.BinaryArray, np.ndarray]:
         """All texts cut before every space that a plain character follows, and the number of the
         first piece of each text (one more at the end).

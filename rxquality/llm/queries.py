@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language, mixing, personal_data, repeats, simhash, token_files, vectors, word_bpe
+from . import (
+    contamination, exact_dedup, language, mixing, personal_data, ranked_search, repeats, simhash, token_files, vectors, word_bpe)
 from .storage import run_folder
 
 
@@ -91,3 +92,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words or more that occur elsewhere."""
     return repeats.remove_repeats(_table(spark, folder, "documents"), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    found = contamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", F.size("covered").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("covered") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
