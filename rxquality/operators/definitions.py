@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.store import is_published, publish, read_published
+from ..sources.tables import load_table, read_table, table_exists
 
 KEY = ["measure_code", "measure_version"]
 
@@ -40,17 +40,17 @@ def load_measure_definitions(incoming: DataFrame, existing: DataFrame) -> DataFr
     return existing.unionByName(first.select(*cols))
 
 
-def append_measure_definitions(spark: SparkSession, incoming: DataFrame, path: str) -> int:
-    """Append new versions to the definitions table at ``path``; returns rows added."""
-    if is_published(spark, path):
-        existing = read_published(spark, path).select(*incoming.columns)
+def append_measure_definitions(spark: SparkSession, incoming: DataFrame, name: str) -> int:
+    """Append new versions to the catalog's definitions table ``name``; returns rows added."""
+    if table_exists(spark, name):
+        existing = read_table(spark, name).select(*incoming.columns)
     else:
         existing = spark.createDataFrame([], incoming.schema)
     result = load_measure_definitions(incoming, existing)
     added = result.join(existing.select(*KEY), KEY, "left_anti").persist()
     n = added.count()
     if n:
-        publish(added, path, "append")
+        load_table(added, name)
     added.unpersist()
     return n
 

@@ -1,16 +1,5 @@
--- One version per (claim, load time) -- higher amount, then supply -- that passes the claim checks, enriched.
+-- Of the claim rows that pass the checks, one per claim and load time -- higher amount, then supply -- enriched.
 WITH {{curated}},
-loads AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY claim_id, _load_timestamp
-            ORDER BY paid_amount DESC NULLS LAST, days_supply DESC NULLS LAST,
-                     member_id DESC NULLS LAST, contract_id DESC NULLS LAST, plan_id DESC NULLS LAST,
-                     ndc DESC NULLS LAST, drug_class DESC NULLS LAST, fill_date DESC NULLS LAST,
-                     quantity_dispensed DESC NULLS LAST, pharmacy_npi DESC NULLS LAST,
-                     prescriber_npi DESC NULLS LAST, measurement_year DESC NULLS LAST) AS rn
-        FROM raw_pharmacy_claims) WHERE rn = 1
-),
 cleaned AS (
     SELECT claim_id, _load_timestamp, member_id,
            upper(regexp_replace(contract_id, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g')) AS contract_id,
@@ -18,13 +7,17 @@ cleaned AS (
                 THEN '0' || regexp_replace(ndc, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g')
                 ELSE regexp_replace(ndc, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g') END AS ndc,
            days_supply, fill_date, paid_amount
-    FROM loads
+    FROM raw_pharmacy_claims
 )
+SELECT * EXCLUDE (rn) FROM (
 SELECT c.claim_id, c._load_timestamp, c.member_id, c.contract_id, c.ndc, c.days_supply, c.fill_date,
        c.paid_amount, d.therapeutic_class,
        regexp_replace(d.drug_name, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g') AS drug_name,
-       d.is_high_risk_elderly
+       d.is_high_risk_elderly,
+       row_number() OVER (PARTITION BY c.claim_id, c._load_timestamp
+                          ORDER BY c.paid_amount DESC NULLS LAST, c.days_supply DESC NULLS LAST, c.member_id DESC NULLS LAST,
+                                   c.contract_id DESC NULLS LAST, c.ndc DESC NULLS LAST, c.fill_date DESC NULLS LAST) AS rn
 FROM cleaned c LEFT JOIN raw_drug_reference d ON d.ndc = c.ndc
 WHERE c.fill_date IS NOT NULL AND c.fill_date <= DATE '2024-12-31' AND c.ndc IS NOT NULL
   AND length(c.ndc) = 11 AND c.days_supply BETWEEN 1 AND 365
-  AND c.member_id IN (SELECT member_id FROM members_ok)
+  AND c.member_id IN (SELECT member_id FROM members_ok)) WHERE rn = 1

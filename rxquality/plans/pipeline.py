@@ -2,10 +2,9 @@
 
 ``Pipeline`` wires the curated and gold layers together lazily.  When the
 session names a shared ``spark.checkpoint.dir``, the curated and gold tables
-are written there once (versioned Parquet tables, the gold tables partitioned
-by ``measurement_year``), keyed by the raw folder's contents and the code
-version, and every later query reads them back: the long lineage from raw
-files is cut, a lost executor only recomputes from the written tables, and
+are written there once for each session and state of the raw folder (the gold
+tables partitioned by ``measurement_year``), and every later query reads them
+back: the long lineage from raw files is cut, a lost executor only recomputes from the written tables, and
 the many reports over the fact do not rebuild it.  Without the setting, the
 shared tables are persisted (memory and disk) for the session.
 """
@@ -16,6 +15,7 @@ import datetime as dt
 import hashlib
 import os
 import threading
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import curate as C
 from ..operators import marts as MT
 from ..session import apply_job_conf, checkpoint_dir
-from ..sources import store
+from ..sources.files import qualified
 from ..sources.tables import RawTables
 
 AS_OF = dt.date(2024, 12, 31)
@@ -31,7 +31,7 @@ YEARS = (2022, 2023, 2024)
 
 
 def _source_hash() -> str:
-    """Hash of this package's source, so materialised tables follow code changes."""
+    """Hash of this package's source, so streams start anew when it changes."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     h = hashlib.sha1()
     for folder, _, files in sorted(os.walk(root)):
@@ -46,7 +46,7 @@ _CODE_VERSION = _source_hash()
 
 
 def code_version() -> str:
-    """Short hash of the library source; keys materialised tables and stream state."""
+    """Short hash of the library source; keys stream state."""
     return _CODE_VERSION
 
 
@@ -64,18 +64,13 @@ class Pipeline:
         self._cache: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
         root = checkpoint_dir(spark) if materialize else None
-        if root:
-            key = hashlib.sha1((store.qualified(spark, base) + "|" + self.raw.fingerprint() + "|"
-                                + _CODE_VERSION).encode()).hexdigest()[:16]
-            self.store = f"{root.rstrip('/')}/rxquality-tables/{key}"
-        else:
-            self.store = None
+        self.store = f"{root.rstrip('/')}/rxquality-tables/{uuid.uuid4().hex}" if root else None
 
     @classmethod
     def for_dir(cls, spark: SparkSession, base: str) -> "Pipeline":
         """One pipeline per session, folder and contents, so tables are built
         once and again after new data has landed."""
-        key = (id(spark), store.qualified(spark, base), checkpoint_dir(spark),
+        key = (id(spark), qualified(spark, base), checkpoint_dir(spark),
                RawTables(spark, base).fingerprint())
         with _PIPELINES_LOCK:
             if key not in _PIPELINES:
@@ -94,9 +89,9 @@ class Pipeline:
         df = build()
         if self.store:
             path = f"{self.store}/{name}"
-            if not store.is_published(self.spark, path):
-                store.publish(df, path, "replace", partition_by[0] if partition_by else None)
-            df = store.read_published(self.spark, path).select(*df.columns)
+            df.write.partitionBy(*partition_by or []).parquet(path)
+            # With its schema, as an empty table has no files to tell it.
+            df = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         else:
             # No shared folder: keep the table for this session's later queries.
             # Lost blocks are recomputed from lineage.

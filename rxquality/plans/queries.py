@@ -4,6 +4,8 @@ and returns a DataFrame.  They are thin: the work lives in ``operators``."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +24,11 @@ from ..operators import reports as R
 from ..operators import router as RT
 from ..operators import search as S
 from ..sources import synth as SY
-from ..sources.ingest import ingest_report
+from ..sources.ingest import landed_report
+from ..sources.tables import table_exists
 from ..streaming import jobs as ST
-from .pipeline import AS_OF, Pipeline
+from . import jobs as J
+from .pipeline import AS_OF, YEARS, Pipeline
 
 
 def _p(spark: SparkSession, base: str) -> Pipeline:
@@ -275,8 +279,47 @@ def member_outreach_list(spark: SparkSession, base: str, role: str = "ANALYST",
 # ---------------------------------------------------------------- ingestion and quality
 
 def ingest_raw_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Rows read, rows missing a key and rows with an over-long string, per raw table."""
-    return ingest_report(spark, base)
+    """Land the raw feeds in the catalog, with flags and lineage, and report per table: rows read, rows
+    missing a key and rows with an over-long string.  Files that were landed before add nothing."""
+    schema = f"schema_landing_{hashlib.sha1(_p(spark, base).raw.fingerprint().encode()).hexdigest()[:12]}"
+    J.land_raw_tables(spark, base, schema)
+    return landed_report(spark, schema)
+
+
+def publish_catalog_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the raw, curated and gold tables under their names in the catalog, and count the rows and
+    members that a query by name finds in each."""
+    wanted = {**dict.fromkeys(J.publish_tables(spark, base))}
+    wanted.pop(f"{J.CURATED}.interventions")  # an intermediate table that no reader asks for by name
+    parts = []
+    for name in wanted:
+        table = spark.table(name)
+        members = F.count_distinct("member_id") if "member_id" in table.columns else F.lit(None).cast("long")
+        parts.append(table.agg(F.count("*").alias("row_count"), members.alias("member_count"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "member_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rebuild_late_claim_years(spark: SparkSession, base: str, cutoff: str = "2024-12-31 00:00:00") -> DataFrame:
+    """Rebuild the published gold tables for the years that late claims touched, and count what these
+    years hold afterwards.  Years without published tables are listed, but not rebuilt."""
+    J.rebuild_late_years(spark, base, dt.datetime.fromisoformat(cutoff))
+    years = recompute_late_claim_years(spark, base, cutoff).select("measurement_year").withColumn(
+        "rebuilt", F.coalesce(F.col("measurement_year").isin(*YEARS), F.lit(False)))
+    counts = {"stars_measure_fact": {"fact_rows": F.lit(True), "numerator_rows": F.col("in_numerator"),
+                                     "open_gap_rows": F.col("gap_status") == "OPEN"},
+              "contract_performance_summary": {"summary_rows": F.lit(True)},
+              "member_risk_profile": {"profile_rows": F.lit(True), "high_risk_profiles": F.col("priority_tier") == "HIGH"}}
+    for name, columns in counts.items():
+        if table_exists(spark, f"{J.GOLD}.{name}"):
+            found = spark.table(f"{J.GOLD}.{name}").groupBy("measurement_year").agg(
+                *[F.count_if(test).alias(c) for c, test in columns.items()])
+            years = years.join(found, "measurement_year", "left")
+        else:
+            years = years.withColumns(dict.fromkeys(columns, F.lit(None).cast("long")))
+    names = [c for columns in counts.values() for c in columns]
+    return years.select("measurement_year", "rebuilt", *[
+        F.when(F.col("rebuilt"), F.coalesce(c, F.lit(0))).alias(c) for c in names])
 
 
 def load_measure_definitions(spark: SparkSession, base: str) -> DataFrame:

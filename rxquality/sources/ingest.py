@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import is_blank
 from .schemas import DEFAULT_STRING_WIDTH, REQUIRED_KEYS, SCHEMAS, STRING_WIDTHS
-from .store import is_published, publish, read_published
+from .tables import load_table, read_table, table_exists
 
 CORRUPT = "_corrupt_record"
 RAW_TABLES = ("raw_members", "raw_pharmacy_claims", "raw_drug_reference",
@@ -54,23 +54,18 @@ def flag_rows(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("_null_key", null_key(table)).withColumn("_too_long", too_long(table))
 
 
-def landing_report(df: DataFrame, table: str) -> DataFrame:
-    """One row: rows read, rows with a missing key, rows with an over-long string."""
-    return df.agg(F.lit(table).alias("table_name"), F.count("*").alias("rows_read"),
-                  F.count_if(null_key(table)).alias("rows_null_key"),
-                  F.count_if(too_long(table)).alias("rows_too_long"))
-
-
-def ingest_report(spark: SparkSession, base: str, tables=RAW_TABLES,
-                  fmt: str = "parquet") -> DataFrame:
-    """The landing report of every raw table stored as ``<base>/<table>.<fmt>``."""
-    parts = [landing_report(read_landing(spark, f"{base}/{t}.{fmt}", t, fmt), t) for t in tables]
-    return reduce(DataFrame.unionByName, parts)
+def landed_report(spark: SparkSession, schema: str, tables=RAW_TABLES) -> DataFrame:
+    """Per landed table of a catalog schema: all rows, rows with a missing key, rows with an over-long string."""
+    return reduce(DataFrame.unionByName, [
+        read_table(spark, f"{schema}.{t}").agg(
+            F.lit(t).alias("table_name"), F.count("*").alias("rows_read"),
+            F.count_if("_null_key").alias("rows_null_key"), F.count_if("_too_long").alias("rows_too_long"))
+        for t in tables])
 
 
 def ingest_files(spark: SparkSession, source: str, table: str, target: str,
                  fmt: str = "parquet") -> int:
-    """Append landing files at ``source`` to the raw table at ``target``.
+    """Append landing files at ``source`` to the catalog's raw table ``target``.
 
     Rows keep their values and gain ``_null_key`` / ``_too_long`` flags and
     lineage (``_source_file``, ``_source_bytes``, ``_source_modified``,
@@ -83,14 +78,14 @@ def ingest_files(spark: SparkSession, source: str, table: str, target: str,
         F.col("_metadata.file_size").alias("_source_bytes"),
         F.col("_metadata.file_modification_time").alias("_source_modified"))
     incoming = flag_rows(landed, table).withColumn("_ingested_at", F.localtimestamp())
-    if is_published(spark, target):
+    if table_exists(spark, target):
         identity = ["_source_file", "_source_bytes", "_source_modified"]
-        done = read_published(spark, target).select(*identity).distinct()
+        done = read_table(spark, target).select(*identity).distinct()
         incoming = incoming.join(done, identity, "left_anti")
     incoming = incoming.persist()
     n = incoming.count()
     if n:
-        publish(incoming, target, "append")
+        load_table(incoming, target)
     incoming.unpersist()
     return n
 

@@ -3,12 +3,11 @@
 Every job reads landed files as a stream with the declared schema, runs an
 ``availableNow`` trigger (process everything available, then stop; schedule it
 as often as freshness requires) and is checkpointed, so a restart resumes at
-the first unfinished micro-batch.  Sinks are versioned tables
-(``sources.store``): each micro-batch is published once, with its batch id
-recorded in the same step, so a batch re-run after a failure is skipped and
-never doubles output; nothing is deleted.  Exactness across batches
-(a repeat arriving in a later batch) comes from an anti join against the rows
-already written, not from unbounded streaming state.
+the first unfinished micro-batch.  A sink keeps each micro-batch in a folder of
+its own, which a batch re-run after a failure writes anew, so output never
+doubles.  Exactness across batches comes from the sinks, not from streaming
+state: repeats are found by an anti join with earlier batches, and counts are
+kept as one partial count for each batch.  So no row is ever too late.
 """
 
 from __future__ import annotations
@@ -17,20 +16,20 @@ import datetime as dt
 import hashlib
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import audit as AU
 from ..operators import curate as C
 from ..operators import search as S
 from ..functions.text import phi_issues
-from ..plans.pipeline import code_version
+from ..plans.pipeline import Pipeline, code_version
 from ..session import checkpoint_dir
-from ..sources import store
+from ..sources.files import exists, is_file, qualified
 from ..sources.schemas import SCHEMAS
 
-DEDUP_WATERMARK = "1 day"
-MONITOR_WATERMARK = "1 hour"
+BATCH = "batch_id"
 
 
 def stream_root(spark: SparkSession) -> str:
@@ -58,100 +57,65 @@ def _job_dir(spark: SparkSession, name: str, source: str) -> str:
     same code resumes from its checkpoint, while changed logic starts a new
     stream rather than resuming state written by different code.
     """
-    key = hashlib.sha1((store.qualified(spark, source) + "|" + code_version()).encode()) \
-        .hexdigest()[:12]
+    key = hashlib.sha1((qualified(spark, source) + "|" + code_version()).encode()).hexdigest()[:12]
     return f"{stream_root(spark)}/streams/{name}-{key}"
 
 
 def read_table_stream(spark: SparkSession, base: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the landed files of ``table`` (``<base>/<table>.parquet`` or a folder).
-
-    A batch takes all files that have landed, unless told otherwise: a watermark would drop rows
-    of later files if it moved on after each one.
-    """
+    """Stream the landed files of ``table`` (``<base>/<table>.parquet`` or a folder)."""
     path = f"{base.rstrip('/')}/{table}.parquet"
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if store.is_file(spark, path):
+    if is_file(spark, path):
         # A single landed file: stream it through a one-file glob.
         reader = reader.option("basePath", path.rsplit("/", 1)[0])
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int,
-                 partition_col: str | None = None) -> None:
-    """Publish one micro-batch's rows to the sink exactly once.
+class Sink:
+    """Rows that a stream has written, one folder for each micro-batch and, within it, each month.
 
-    The batch id is recorded in the sink's manifest in the same step that
-    publishes the rows, so a batch replayed after a failure is skipped.
-    """
-    spark = df.sparkSession
-    tag = f"batch-{batch_id}"
-    if store.has_tag(spark, path, tag):
-        return
-    store.publish(df.withColumn("batch_id", F.lit(batch_id)), path, "append",
-                  partition_col=partition_col, tag=tag)
-
-
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows the sink already holds from earlier batches."""
-    if not store.is_published(spark, path):
-        return None
-    return store.read_published(spark, path)
-
-
-def _written_in_periods(spark: SparkSession, path: str, batch: DataFrame,
-                        period: str) -> DataFrame | None:
-    """Earlier rows of the sink in the periods (``period`` partitions, months)
-    present in ``batch``: a repeat always falls in the same month as its
-    original, so only those partitions are read, not the whole sink."""
-    seen = _written(spark, path)
-    if seen is None:
-        return None
-    # One value per distinct month of the micro-batch.
-    values = [r[0] for r in batch.select(period).distinct().collect()]
-    present = [v for v in values if v is not None]
-    keep = F.col(period).isin(*present) if present else F.lit(False)
-    if len(present) < len(values):
-        keep = keep | F.col(period).isNull()
-    return seen.filter(keep)
-
-
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    Months are those of ``period``, a text column; a repeat must fall in the month of its original,
+    so that looking for it never reads the whole sink."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, period: str | None = None):
+        self.spark, self.path, self.period = spark, path, period
+        self.schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
-def _read_sink(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """The sink's rows, or ``empty`` (same columns, no rows) when nothing landed."""
-    if store.is_published(spark, path):
-        return store.read_published(spark, path).select(*empty.columns)
-    return empty
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch; if a stopped run has written it before, those rows are replaced."""
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self.schema.names)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH, *[self.period] if self.period else []).parquet(self.path))
 
+    def read(self) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of earlier batches in the months that ``batch`` has."""
+        # One value for each different month of the micro-batch.
+        months = [r[0] for r in batch.select(self.period).distinct().collect()]
+        known = F.col(self.period).isin([m for m in months if m is not None])
+        return self.read().filter((F.col(BATCH) < batch_id) & (known | F.col(self.period).isNull() if None in months else known))
 
-def _empty_source(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])
 
+def _month(column: str) -> Column:
+    return F.date_format(column, "yyyy-MM")
 
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
 
+def _run(stream: DataFrame, process, job: str) -> None:
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{job}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed
-    incrementally) unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(key, ROCKSDB_PROVIDER)
-        except Exception:  # locked by the cluster: keep its provider
-            pass
+
+def _empty_source(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS[table])
 
 
 # ---------------------------------------------------------------- claims
@@ -162,59 +126,45 @@ INGEST_COLUMNS = ["claim_id", "_load_timestamp", "member_id", "contract_id", "nd
 
 
 def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
-    """Continuous claim loading: drop repeated submissions of the same load,
-    check and enrich as curation does, quarantine failures, append the rest.
-
-    Exact repeats are dropped within a one-day watermark on arrival time (so a
-    load 400 days behind others is never "late"); each batch keeps one row per
-    (claim, load time) and is anti-joined with the landing table for repeats
-    arriving after the watermark.  Resubmissions with a new load time are all
-    kept; curation picks the current version later.
+    """Continuous claim loading: check and enrich as curation does, quarantine failures, and append
+    one row for each claim and load time to the landing table.
+
+    Every landed row is checked before repeats are dropped, so a rejected version never hides an
+    accepted one.  Repeats are dropped however late they arrive.  Resubmissions with a new load time
+    are all kept; curation picks the current version later.
     """
     job = _job_dir(spark, "ingest_claims", base)
-    landing, quarantine = f"{job}/landing", f"{job}/quarantine"
-    members = C.curate_members(
-        spark.read.schema(SCHEMAS["raw_members"]).parquet(f"{base}/raw_members.parquet"), as_of)
-    drugs = spark.read.schema(SCHEMAS["raw_drug_reference"]).parquet(
-        f"{base}/raw_drug_reference.parquet")
-    if not (spark.sparkContext.master or "").startswith("local"):
-        _use_rocksdb_state(spark)
-    raw = read_table_stream(spark, base, "raw_pharmacy_claims")
-    source_columns = raw.columns
-    # Exact repeats are dropped in the stream, keyed on the whole row, with
-    # state kept for one day of arrival time.
-    stream = (raw.withColumn("_arrived_at", F.current_timestamp())
-              .withWatermark("_arrived_at", DEDUP_WATERMARK)
-              .dropDuplicatesWithinWatermark(source_columns))
+    pipeline = Pipeline.for_dir(spark, base)
+    members = pipeline.members() if as_of == dt.date(2024, 12, 31) else C.curate_members(pipeline.raw.raw_members, as_of)
+    drugs = C.drug_dimension(pipeline.raw.raw_drug_reference)
+    months = {"load_month": _month("_load_timestamp")}
 
     def checked(rows: DataFrame) -> DataFrame:
-        out = C.check_claims_rows(rows, members, as_of)
-        return out.join(C.drug_dimension(drugs), "ndc", "left")
+        return (C.check_claims_rows(rows.drop("_source_system"), members, as_of).join(drugs, "ndc", "left")
+                .select(*INGEST_COLUMNS, "failed_rules").withColumns(months))
+
+    schema = checked(_empty_source(spark, "raw_pharmacy_claims")).schema
+    landing = Sink(spark, f"{job}/landing", T.StructType([f for f in schema if f.name != "failed_rules"]), "load_month")
+    quarantine = Sink(spark, f"{job}/quarantine", schema, "load_month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Differing rows sharing a (claim, load time) pair: keep one, chosen as
-        # curation chooses versions (higher amount, then higher supply).
-        rows = C.latest_per_key(batch.drop("_arrived_at", "_source_system"),
-                                ["claim_id", "_load_timestamp"], ["paid_amount", "days_supply"])
-        rows = rows.withColumn("load_month", F.date_format("_load_timestamp", "yyyy-MM")).persist()
-        seen = _written_in_periods(spark, landing, rows, "load_month")
-        if seen is not None:
-            old = seen.select(F.col("claim_id").alias("_claim"), F.col("_load_timestamp").alias("_loaded"))
-            # Claims without a load time repeat too.
-            rows = rows.join(old, F.col("claim_id").eqNullSafe(F.col("_claim"))
-                             & F.col("_load_timestamp").eqNullSafe(F.col("_loaded")), "left_anti")
-        enriched = checked(rows).persist()
+        rows = checked(batch).persist()
         ok = F.size("failed_rules") == 0
-        _write_batch(enriched.filter(ok).select(*INGEST_COLUMNS, "load_month"), landing, batch_id,
-                     "load_month")
-        _write_batch(enriched.filter(~ok).select(*INGEST_COLUMNS, "load_month", "failed_rules"),
-                     quarantine, batch_id, "load_month")
-        enriched.unpersist()
+        # Of differing accepted rows that share a pair, keep one as curation chooses versions.
+        accepted = C.latest_per_key(rows.filter(ok).drop("failed_rules"), ["claim_id", "_load_timestamp"],
+                                    ["paid_amount", "days_supply"])
+        old = landing.earlier(rows, batch_id).select(F.col("claim_id").alias("_claim"), F.col("_load_timestamp").alias("_loaded"))
+        # Claims without a load time repeat too.
+        landing.write(accepted.join(old, F.col("claim_id").eqNullSafe(F.col("_claim"))
+                                    & F.col("_load_timestamp").eqNullSafe(F.col("_loaded")), "left_anti"), batch_id)
+        digest = F.sha2(F.to_json(F.struct(*INGEST_COLUMNS)), 256)
+        seen = quarantine.earlier(rows, batch_id).select(digest.alias("_digest"))
+        rejected = rows.filter(~ok).distinct().withColumn("_digest", digest)
+        quarantine.write(rejected.join(seen, "_digest", "left_anti"), batch_id)
         rows.unpersist()
 
-    _run(stream.writeStream.foreachBatch(process), f"{job}/checkpoint")
-    empty = checked(_empty_source(spark, "raw_pharmacy_claims").drop("_source_system"))
-    return _read_sink(spark, landing, empty.select(*INGEST_COLUMNS))
+    _run(read_table_stream(spark, base, "raw_pharmacy_claims"), process, job)
+    return landing.read().select(*INGEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- search terms
@@ -223,63 +173,52 @@ def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
     """Keep the corpora's term tables current from newly landed chunks.
 
     A chunk already indexed by an earlier batch is skipped, so a repeated
-    chunk arriving later is never counted twice.
+    chunk arriving later is never counted twice.  Only the ids of chunks loaded
+    in the same months are looked up.
     """
     job = _job_dir(spark, "search_terms", base)
-    sink = f"{job}/terms"
-    stream = read_table_stream(spark, base, "raw_document_chunks")
+    terms = Sink(spark, f"{job}/terms", S.search_terms(_empty_source(spark, "raw_document_chunks")).schema)
+    ids = Sink(spark, f"{job}/chunks", T.StructType().add("chunk_id", "string").add("load_month", "string"), "load_month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        chunks = batch
-        seen = _written(spark, sink)
-        if seen is not None:
-            chunks = chunks.join(seen.select("chunk_id").distinct(), "chunk_id", "left_anti")
-        _write_batch(S.search_terms(chunks), sink, batch_id)
+        chunks = batch.withColumn("load_month", _month("_load_timestamp")).persist()
+        new = chunks.join(ids.earlier(chunks, batch_id).select("chunk_id"), "chunk_id", "left_anti")
+        terms.write(S.search_terms(new), batch_id)
+        ids.write(new.select("chunk_id", "load_month").distinct(), batch_id)
+        chunks.unpersist()
 
-    _run(stream.writeStream.foreachBatch(process), f"{job}/checkpoint")
-    return _read_sink(spark, sink, S.search_terms(_empty_source(spark, "raw_document_chunks")))
+    _run(read_table_stream(spark, base, "raw_document_chunks"), process, job)
+    return terms.read().drop(BATCH)
 
 
 # ---------------------------------------------------------------- audit monitor
 
-def hourly_monitor(log: DataFrame) -> DataFrame:
+MONITOR_KEY, MONITOR_COUNTS = ["window_start", "agent_name"], ["events", "slow_responses", "phi_failures"]
+
+
+def hourly_counts(log: DataFrame) -> DataFrame:
     """Events, slow responses and identifier failures per clock hour and agent."""
+    hour = F.date_trunc("hour", F.col("query_timestamp").cast("timestamp"))
     return (log.filter(F.col("query_timestamp").isNotNull())
-            .withColumn("event_time", F.col("query_timestamp").cast("timestamp"))
-            .withWatermark("event_time", MONITOR_WATERMARK)
-            .groupBy(F.window("event_time", "1 hour").alias("w"), "agent_name")
+            .groupBy(hour.alias("window_start"), "agent_name")
             .agg(F.count("*").alias("events"),
                  F.count_if(F.col("latency_ms") > AU.SLOW_MS).alias("slow_responses"),
-                 F.count_if(F.size(phi_issues("response_summary")) > 0).alias("phi_failures"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "agent_name", "events", "slow_responses", "phi_failures"))
+                 F.count_if(F.size(phi_issues("response_summary")) > 0).alias("phi_failures")))
 
 
 def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
     """Hourly slow responses and identifier-pattern failures per agent.
 
-    Event time is ``query_timestamp`` with a one-hour watermark; windows are
-    clock hours.  The stream runs in update mode into a sink that keeps the
-    newest version of each (window, agent), so every window appears, including
-    those of the last hour, which an append-mode sink would hold back until
-    later data moved the watermark past them.
+    Each micro-batch adds its own counts of the hours it touches, and readers sum them up.  So a
+    window is there as soon as its first row is, and a late row corrects it however late it comes.
     """
     job = _job_dir(spark, "audit_monitor", base)
-    sink = f"{job}/windows"
-    windows = hourly_monitor(read_table_stream(spark, base, "agent_audit_log"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, sink, batch_id)
-
-    _run(windows.writeStream.outputMode("update").foreachBatch(process), f"{job}/checkpoint")
-    empty = hourly_monitor(_empty_source(spark, "agent_audit_log"))
-    if not store.is_published(spark, sink):
-        return empty
-    latest = (store.read_published(spark, sink).groupBy("window_start", "agent_name")
-              .agg(F.max_by(F.struct("window_end", "events", "slow_responses", "phi_failures"),
-                            F.col("batch_id")).alias("v")))
-    return latest.select("window_start", "v.window_end", "agent_name", "v.events",
-                         "v.slow_responses", "v.phi_failures")
+    counts = Sink(spark, f"{job}/counts", hourly_counts(_empty_source(spark, "agent_audit_log")).schema)
+    _run(read_table_stream(spark, base, "agent_audit_log"),
+         lambda batch, batch_id: counts.write(hourly_counts(batch), batch_id), job)
+    return (counts.read().groupBy(*MONITOR_KEY).agg(*[F.sum(c).alias(c) for c in MONITOR_COUNTS])
+            .select("window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
+                    "agent_name", *MONITOR_COUNTS))
 
 
 # ---------------------------------------------------------------- audit log
@@ -287,19 +226,14 @@ def stream_audit_monitor(spark: SparkSession, base: str) -> DataFrame:
 def stream_log_agent_responses(spark: SparkSession, base: str) -> DataFrame:
     """Append audit-log rows as agent calls arrive; one row per audit id, ever."""
     job = _job_dir(spark, "agent_log", base)
-    sink = f"{job}/log"
-    calls = read_table_stream(spark, base, "agent_calls")
+    columns = AU.log_agent_responses(_empty_source(spark, "agent_calls")).schema
+    log = Sink(spark, f"{job}/log", T.StructType([*columns, T.StructField("query_month", T.StringType())]), "query_month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        logged = (AU.log_agent_responses(batch.dropDuplicates(["audit_id"]))
-                  .withColumn("query_month", F.date_format("query_timestamp", "yyyy-MM"))
-                  .persist())
-        rows = logged
-        seen = _written_in_periods(spark, sink, logged, "query_month")
-        if seen is not None:
-            rows = rows.join(seen.select("audit_id"), "audit_id", "left_anti")
-        _write_batch(rows, sink, batch_id, "query_month")
-        logged.unpersist()
-
-    _run(calls.writeStream.foreachBatch(process), f"{job}/checkpoint")
-    return _read_sink(spark, sink, AU.log_agent_responses(_empty_source(spark, "agent_calls")))
+        rows = (AU.log_agent_responses(batch.dropDuplicates(["audit_id"]))
+                .withColumn("query_month", _month("query_timestamp")).persist())
+        log.write(rows.join(log.earlier(rows, batch_id).select("audit_id"), "audit_id", "left_anti"), batch_id)
+        rows.unpersist()
+
+    _run(read_table_stream(spark, base, "agent_calls"), process, job)
+    return log.read().select(*columns.names)

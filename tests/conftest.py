@@ -35,6 +35,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="rxq-tests-", dir="/tmp")
     session = build_session(master="local[4]", shuffle_partitions=4,
                             extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+                                   "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                                    "spark.driver.memory": "4g"})
     yield session
     session.stop()

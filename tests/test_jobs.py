@@ -6,12 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxquality.plans import jobs as J
-from rxquality.sources import store
-from rxquality.sources.tables import RawTables, read_table
+from rxquality.plans import queries as Q
+from rxquality.sources.schemas import SCHEMAS
+from rxquality.sources.tables import RawTables, load_table, read_table, replace_year
 
 
 @pytest.fixture(scope="module")
@@ -29,59 +32,92 @@ def _same(a, b):
         b.exceptAll(a.select(*b.columns)).count() == 0
 
 
-def test_curate_rerun_gives_the_same_tables(spark, small, out):
-    J.curate(spark, small, f"{out}/c1")
-    J.curate(spark, small, f"{out}/c2")
-    for table in ("members", "claims", "interventions", "members_quarantine"):
-        assert _same(read_table(spark, f"{out}/c1/{table}"),
-                     read_table(spark, f"{out}/c2/{table}"))
-    bad = read_table(spark, f"{out}/c1/claims_quarantine")
-    assert bad.filter("size(failed_rules) = 0").count() == 0
-
-
-def test_rebuilding_one_year_leaves_the_others(spark, small, out):
-    J.curate(spark, small, f"{out}/cur")
-    J.build_gold(spark, small, f"{out}/cur", f"{out}/gold")
-    fact_dir = f"{out}/gold/measure_fact"
-    assert J.list_years(spark, fact_dir) == [2022, 2023, 2024]
-    before = store.current_manifest(spark, fact_dir)["parts"]
-    full = read_table(spark, fact_dir).persist()
-    full.count()
-    J.build_gold(spark, small, f"{out}/cur", f"{out}/gold", [2023])
-    after = store.current_manifest(spark, fact_dir)["parts"]
-    assert after["2022"] == before["2022"] and after["2024"] == before["2024"]
-    assert after["2023"] != before["2023"]
-    assert _same(full, read_table(spark, fact_dir))
-
-
-def test_late_year_rebuild_resumes(spark, small, out):
-    first = J.rebuild_late_years(spark, small, f"{out}/cur", f"{out}/gold",
-                                 dt.datetime(2024, 6, 30))
-    assert first == sorted(first) and first
-    assert J.rebuild_late_years(spark, small, f"{out}/cur", f"{out}/gold",
-                                dt.datetime(2024, 6, 30)) == []
-
-
-def test_audit_log_appends_each_call_once(spark, small, out):
+def test_publishing_again_gives_the_same_tables(spark, small):
+    names = J.publish_tables(spark, small)
+    assert len(names) == len(set(names)) and {n.split(".")[0] for n in names} == {"schema_raw", "schema_curated", "schema_gold"}
+    before = {n: spark.table(n).count() for n in names}
+    assert J.publish_tables(spark, small) == names
+    assert {n: spark.table(n).count() for n in names} == before
+    J.quarantine(spark, small)
+    assert read_table(spark, "schema_curated.pharmacy_claims_quarantine").filter("size(failed_rules) = 0").count() == 0
+
+
+def test_rebuilding_years_leaves_the_others(spark, small):
+    J.build_gold(spark, small)
+    fact = "schema_gold.stars_measure_fact"
+    full = spark.createDataFrame(spark.table(fact).collect(), spark.table(fact).schema)
+    # Make every year wrong; the rebuilt ones are right again afterwards.
+    load_table(full.withColumn("risk_score", F.lit("0.123").cast("decimal(5,3)")), fact, True, ["measurement_year"])
+    years = J.rebuild_late_years(spark, small, dt.datetime(2024, 6, 30), years=(2023, 2024))
+    assert years and set(years) <= {2023, 2024}
+    after = spark.table(fact)
+    assert _same(full.filter(F.col("measurement_year").isin(years)), after.filter(F.col("measurement_year").isin(years)))
+    assert after.filter(~F.col("measurement_year").isin(years)).filter("risk_score <> 0.123").count() == 0
+
+
+def test_a_stopped_rebuild_resumes_with_the_first_unfinished_year(spark, small, monkeypatch):
+    cutoff = dt.datetime(2023, 1, 1)
+    J.build_gold(spark, small)
+    whole, stopped = J._gold_tables, []
+
+    def stop(p, years):
+        if years == [2024]:
+            stopped.append(years)
+            raise RuntimeError("stopped")
+        return whole(p, years)
+
+    monkeypatch.setattr(J, "_gold_tables", stop)
+    with pytest.raises(RuntimeError):
+        J.rebuild_late_years(spark, small, cutoff)
+    monkeypatch.setattr(J, "_gold_tables", whole)
+    assert stopped and J.rebuild_late_years(spark, small, cutoff) == [2024]
+    assert J.rebuild_late_years(spark, small, cutoff) == []
+    J.build_gold(spark, small)  # replaces the rebuilt tables, so they are rebuilt again
+    assert len(J.rebuild_late_years(spark, small, cutoff)) > 1
+
+
+def test_tables_have_names_of_one_to_three_parts(spark):
+    rows = spark.createDataFrame([(1, 2022), (2, 2023)], "x int, measurement_year int")
+    tag = uuid.uuid4().hex
+    for name in (f"t{tag}", f"schema_{tag}.t", f"spark_catalog.schema_{tag}.u"):
+        load_table(rows, name, partition_by=["measurement_year"])
+        load_table(rows, name, partition_by=["measurement_year"])
+        assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == 4
+        replace_year(rows.filter("x = 1"), name, 2022)
+        replace_year(rows.limit(0), name, 2023)
+        assert [tuple(r) for r in read_table(spark, name).collect()] == [(1, 2022)]
+        load_table(rows, name, replace=True)
+        assert read_table(spark, name).count() == 2
+
+
+def test_empty_raw_tables_give_empty_gold_tables(spark, small, out):
+    raw = RawTables(spark, small)
+    for name in SCHEMAS:
+        raw.read(name).limit(0).write.parquet(f"{out}/{name}.parquet")
+    assert all(getattr(Q, name)(spark, out).count() == 0 for name in (
+        "build_measure_fact", "build_contract_summary", "build_member_risk_profile", "curate_claims",
+        "stream_ingest_claims", "stream_audit_monitor", "rebuild_late_claim_years"))
+
+
+def test_audit_log_appends_each_call_once(spark, small):
     calls = RawTables(spark, small).agent_calls
-    log = f"{out}/audit_log"
+    log = f"log{uuid.uuid4().hex}"
     n = J.append_audit_log(calls, log)
     assert n == calls.count()
     assert J.append_audit_log(calls, log) == 0
     assert read_table(spark, log).select("audit_id").distinct().count() == n
 
 
-def test_landing_rerun_adds_no_rows(spark, small, out):
-    first = J.land_raw_tables(spark, small, f"{out}/raw", tables=("raw_members",))
-    again = J.land_raw_tables(spark, small, f"{out}/raw", tables=("raw_members",))
+def test_landing_rerun_adds_no_rows(spark, small):
+    schema = f"landing_{uuid.uuid4().hex}"
+    first = J.land_raw_tables(spark, small, schema, tables=("raw_members",))
+    again = J.land_raw_tables(spark, small, schema, tables=("raw_members",))
     assert first["raw_members"] > 0 and again["raw_members"] == 0
-    landed = read_table(spark, f"{out}/raw/raw_members")
+    landed = read_table(spark, f"{schema}.raw_members")
     assert {"_null_key", "_too_long", "_source_file", "_ingested_at"} <= set(landed.columns)
 
 
 def test_gold_tables_are_unique_at_their_grain(spark, sf001):
-    from rxquality.plans import queries as Q
-
     grains = {"build_measure_fact": ["member_id", "measure_code", "measurement_year"],
               "build_contract_summary": ["contract_id", "measure_code", "measurement_year"],
               "build_member_risk_profile": ["member_id", "measurement_year"],
@@ -93,13 +129,11 @@ def test_gold_tables_are_unique_at_their_grain(spark, sf001):
         assert df.filter(" OR ".join(f"{k} IS NULL" for k in keys)).count() == 0, name
 
 
-def test_definitions_load_is_append_only_and_idempotent(spark, small, out):
-    from pyspark.sql import functions as F
-
+def test_definitions_load_is_append_only_and_idempotent(spark, small):
     from rxquality.operators.definitions import append_measure_definitions
 
     defs = RawTables(spark, small).measure_definitions
-    path = f"{out}/definitions"
+    path = f"definitions{uuid.uuid4().hex}"
     first = append_measure_definitions(spark, defs, path)
     assert first == defs.select("measure_code", "measure_version").distinct().count()
     assert append_measure_definitions(spark, defs, path) == 0
@@ -112,10 +146,6 @@ def test_definitions_load_is_append_only_and_idempotent(spark, small, out):
 
 
 def test_sample_folder_runs_through_the_measures(spark, sf001, out):
-    from pyspark.sql import functions as F
-
-    from rxquality.plans import queries as Q
-
     folder = f"{out}/sample"
     assert "raw_pharmacy_claims" in J.write_sample_tables(spark, sf001, folder, members=400, seed=5)
     fact = Q.build_measure_fact(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,23 +40,55 @@ def test_queries_see_members_that_land_later(spark, folder):
 
 
 def test_a_new_file_under_an_old_name_is_landed(spark, data_dir):
-    drop, out = (tempfile.mkdtemp(prefix="rxq-drop-", dir="/tmp") for _ in range(2))
+    drop = tempfile.mkdtemp(prefix="rxq-drop-", dir="/tmp")
+    out = f"landing_{uuid.uuid4().hex}"
     members = RawTables(spark, os.path.join(data_dir, "sf0.001")).raw_members.toPandas()
     for day, rows in enumerate((members.head(20), members.tail(30))):
         rows.to_parquet(f"{drop}/raw_members.parquet", coerce_timestamps="us")
         assert J.land_raw_tables(spark, drop, out, ("raw_members",)) == {"raw_members": len(rows)}, day
-    assert read_table(spark, f"{out}/raw_members").count() == 50
+    assert read_table(spark, f"{out}.raw_members").count() == 50
 
 
 def test_claims_that_land_later_start_another_rebuild(spark, folder):
-    out, cutoff = tempfile.mkdtemp(prefix="rxq-rebuild-", dir="/tmp"), dt.datetime(2024, 6, 30)
-    first = J.rebuild_late_years(spark, folder, f"{out}/cur", f"{out}/gold", cutoff)
-    before = read_table(spark, f"{out}/cur/claims").count()
-    late = RawTables(spark, folder).raw_pharmacy_claims.withColumn(
-        "claim_id", F.concat(F.lit("LATE"), "claim_id"))
+    cutoff = dt.datetime(2024, 6, 30)
+    J.build_gold(spark, folder)
+    first = J.rebuild_late_years(spark, folder, cutoff)
+    late = RawTables(spark, folder).raw_pharmacy_claims.withColumns({
+        "claim_id": F.concat(F.lit("LATE"), "claim_id"), "_load_timestamp": F.lit("2025-03-01").cast("timestamp_ntz")})
     late.coalesce(1).write.mode("append").parquet(f"{folder}/raw_pharmacy_claims.parquet")
-    assert set(first) <= set(J.rebuild_late_years(spark, folder, f"{out}/cur", f"{out}/gold", cutoff))
-    assert read_table(spark, f"{out}/cur/claims").count() == 2 * before
+    assert first and set(first) <= set(J.rebuild_late_years(spark, folder, cutoff))
+    for name, query in (("stars_measure_fact", Q.build_measure_fact), ("member_risk_profile", Q.build_member_risk_profile)):
+        assert spark.table(f"schema_gold.{name}").exceptAll(query(spark, folder).select(
+            *spark.table(f"schema_gold.{name}").columns)).count() == 0
+
+
+def test_rows_count_once_however_late_they_come(spark, data_dir, folder):
+    log = RawTables(spark, os.path.join(data_dir, "sf0.001")).agent_audit_log
+    path = f"{folder}/agent_audit_log.parquet"
+    late = log.withColumn("query_timestamp", F.col("query_timestamp") - F.expr("interval 9 days"))
+    totals = []
+    for part in (log, late, log.limit(5)):
+        part.coalesce(1).write.mode("append").parquet(path)
+        found = ST.stream_audit_monitor(spark, folder)
+        totals.append(found.agg(F.sum("events")).first()[0])
+    whole = ST.hourly_counts(RawTables(spark, folder).agent_audit_log)
+    assert totals[-1] == RawTables(spark, folder).agent_audit_log.filter("query_timestamp is not null").count()
+    assert found.drop("window_end").exceptAll(whole.select(*found.drop("window_end").columns)).count() == 0
+
+
+def test_a_rejected_claim_never_hides_an_accepted_one(spark, folder):
+    base = tempfile.mkdtemp(prefix="rxq-stream-", dir="/tmp")
+    raw = RawTables(spark, folder)
+    for table in ("raw_members", "raw_drug_reference"):
+        raw.read(table).write.parquet(f"{base}/{table}.parquet")
+    good = raw.raw_pharmacy_claims.join(Q.curate_claims(spark, folder), "claim_id", "left_semi").filter("days_supply > 0").limit(40)
+    good = spark.createDataFrame(good.dropDuplicates(["claim_id"]).collect(), good.schema)
+    bad = good.withColumns({"days_supply": F.lit(0), "paid_amount": (F.col("paid_amount") + 100).cast("decimal(12,2)")})
+    path = f"{base}/raw_pharmacy_claims.parquet"
+    bad.coalesce(1).write.parquet(path)  # the first batch has no accepted claim
+    assert ST.stream_ingest_claims(spark, base).count() == 0
+    good.unionByName(bad).coalesce(1).write.mode("append").parquet(path)
+    assert ST.stream_ingest_claims(spark, base).count() == good.count() > 0
 
 
 def test_repeated_claims_without_a_load_time_are_taken_once(spark, folder):

@@ -38,10 +38,8 @@ def test_claim_stream_keeps_each_load_once(spark, sf001):
     raw = RawTables(spark, sf001)
     streamed = ST.stream_ingest_claims(spark, sf001)
     members = C.curate_members(raw.raw_members)
-    rows = C.latest_per_key(raw.raw_pharmacy_claims.drop("_source_system"),
-                            ["claim_id", "_load_timestamp"], ["paid_amount", "days_supply"])
-    checked = C.check_claims_rows(rows, members, "2024-12-31")
-    expected = checked.filter(F.size("failed_rules") == 0).select("claim_id", "_load_timestamp")
+    checked = C.check_claims_rows(raw.raw_pharmacy_claims, members, "2024-12-31")
+    expected = checked.filter(F.size("failed_rules") == 0).select("claim_id", "_load_timestamp").distinct()
     assert _same(streamed.select("claim_id", "_load_timestamp"), expected)
     assert ST.stream_ingest_claims(spark, sf001).count() == streamed.count()
 
@@ -81,18 +79,11 @@ def test_claim_stream_over_several_batches_and_a_restart(spark, sf001):
     streamed = ST.stream_ingest_claims(spark, base)
     members = C.curate_members(raw.raw_members)
     checked = C.check_claims_rows(claims.drop("_source_system"), members, "2024-12-31")
-    by_pair = checked.groupBy("claim_id", "_load_timestamp").agg(
-        F.max(F.size("failed_rules") == 0).alias("any_ok"),
-        F.min(F.size("failed_rules") == 0).alias("all_ok"))
+    accepted = checked.filter(F.size("failed_rules") == 0).select("claim_id", "_load_timestamp").distinct()
     pairs = streamed.select("claim_id", "_load_timestamp")
     assert pairs.count() == pairs.distinct().count()
     assert 0 < partial < pairs.count()
-    # Pairs whose versions all pass are present; nothing appears unless some
-    # version of its pair passes (differing versions keep any one).
-    must = by_pair.filter("all_ok").select("claim_id", "_load_timestamp")
-    may = by_pair.filter("any_ok").select("claim_id", "_load_timestamp")
-    assert must.exceptAll(pairs).count() == 0
-    assert pairs.exceptAll(may).count() == 0
+    assert _same(pairs, accepted)
 
 
 def test_term_stream_with_repeats_in_later_batches(spark, sf001):
