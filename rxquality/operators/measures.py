@@ -11,6 +11,8 @@ The measure logic is illustrative, not an official specification.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,6 +200,46 @@ def adherence_gap_days(claims: DataFrame, years=DEFAULT_YEARS,
                       F.greatest("inner_gap", trailing).cast("int").alias("longest_gap_days"))
 
 
+def adherence_recovery_targets(members_y: DataFrame, claims: DataFrame, defs: DataFrame, as_of: dt.date,
+                               lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
+    """Which full-year members can still reach the adherence threshold in the year of ``as_of``, and the
+    last day on which unbroken supply must start for that.
+
+    Days that the shifted supplies leave open after ``as_of`` are stretches between supplies.  Taken from
+    the end of the year backwards, the stretch that makes up the missing days holds the last useful day.
+    """
+    grp = ["member_id", "measure_code", "measurement_year"]
+    days = F.col("days_in_year")
+    start, end, before = (F.least(F.greatest(F.coalesce(c, F.lit(0)), F.lit(as_of.timetuple().tm_yday)), days)
+                          for c in ("supply_start", "supply_end", "prev_end"))
+    s = shifted_supplies(claims, [as_of.year], lists)
+    total = s.groupBy(*grp).agg(
+        F.first(days).alias("days_in_year"), F.max(end).alias("last_end"),
+        F.sum(F.greatest(F.lit(0), F.least("supply_end", days) - F.col("supply_start"))).alias("covered_days"))
+    # Open stretches: before each supply, and after the last one.
+    stretches = (s.select(*grp, before.alias("a"), start.alias("b")).unionByName(
+        total.select(*grp, F.col("last_end").alias("a"), days.cast("long").alias("b"))).filter("a < b"))
+    # At most one stretch for every other day of the year.
+    later = Window.partitionBy(*grp).orderBy(F.desc("a")).rowsBetween(Window.unboundedPreceding, -1)
+    listed = (stretches.withColumn("after", F.coalesce(F.sum(F.col("b") - F.col("a")).over(later), F.lit(0)))
+              .groupBy(*grp).agg(F.collect_list(F.struct("a", "b", "after")).alias("open"),
+                                 F.sum(F.col("b") - F.col("a")).alias("open_days")))
+    threshold = F.coalesce("pdc_threshold", F.lit(DEFAULT_PDC_THRESHOLD).cast("decimal(5,3)"))
+    rows = (total.join(full_year_members(members_y), ["member_id", "measurement_year"]).join(listed, grp, "left")
+            .join(current_definitions(defs).select("measure_code", "measurement_year", "pdc_threshold"),
+                  ["measure_code", "measurement_year"], "left")
+            .withColumns({"open_days": F.coalesce("open_days", F.lit(0)),
+                          "required_days": F.ceil(threshold * days.cast("decimal(10,0)")).cast("int")}))
+    short = F.col("required_days") - F.col("covered_days")
+    status = F.when(short <= 0, "MET").when(short <= F.col("open_days"), "REACHABLE").otherwise("MISSED")
+    last = F.filter("open", lambda x: (x["after"] < short) & (short <= x["after"] + x["b"] - x["a"]))
+    day = F.get(F.transform(last, lambda x: x["b"] - (short - x["after"])), F.lit(0))
+    return rows.withColumn("status", status).select(
+        "member_id", "contract_id", "measure_code", F.col("covered_days").cast("int").alias("covered_days"), "required_days",
+        F.col("open_days").cast("int").alias("open_days"), "status",
+        F.when(F.col("status") == "REACHABLE", F.date_add(F.lit(dt.date(as_of.year, 1, 1)), day.cast("int"))).alias("refill_by"))
+
+
 def pdc_simple(claims: DataFrame, years=DEFAULT_YEARS,
                lists: dict[str, tuple[str, ...]] = PDC_LISTS) -> DataFrame:
     """Supply inside the year over days in the year (overlaps count twice), capped at 1."""

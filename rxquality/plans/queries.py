@@ -10,11 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.masks import mask_member_id
+from ..functions.masks import mask_member_id, suppress_small_cells
 from ..operators import approx as A
 from ..operators import audit as AU
 from ..operators import curate as C
 from ..operators import definitions as D
+from ..operators import evidence as EV
+from ..operators import forecast as FC
 from ..operators import gaps as G
 from ..operators import governance as Gov
 from ..operators import measures as M
@@ -139,6 +141,25 @@ def polypharmacy(spark: SparkSession, base: str, as_of=AS_OF, threshold: int = 1
     return M.polypharmacy(claims, members, as_of, threshold)
 
 
+def adherence_recovery_targets(spark: SparkSession, base: str, as_of=dt.date(2024, 9, 30)) -> DataFrame:
+    """Members who can still reach the adherence threshold by the end of the year, and by when a refill
+    must start."""
+    p = _p(spark, base)
+    members = C.curate_members(p.raw.raw_members, as_of)
+    claims = C.curate_claims(p.raw.raw_pharmacy_claims, p.raw.raw_drug_reference, members, as_of)
+    return M.adherence_recovery_targets(C.members_by_year_from_curated(members, [as_of.year]), claims, p.definitions(), as_of)
+
+
+def predict_nonadherence(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """The chance that each member on an adherence list in the year before ``year`` fails it in ``year``."""
+    p = _p(spark, base)
+    years = [y for y in range(YEARS[0], year)]
+    claims = p.claims_for(year - 1).filter(F.col("measurement_year") < year)
+    members = reduce(DataFrame.unionByName, [p.members_for(y) for y in years])
+    features = FC.adherence_features(members, claims, p.interventions(), years)
+    return FC.predict_nonadherence(features, M.pdc_measure(members, claims, p.definitions(), years), year)
+
+
 # ---------------------------------------------------------------- gold
 
 def build_measure_fact(spark: SparkSession, base: str) -> DataFrame:
@@ -344,6 +365,11 @@ def orphan_claims(spark: SparkSession, base: str) -> DataFrame:
     return Q.orphan_claims(p.raw.raw_pharmacy_claims, p.raw.raw_members, p.members())
 
 
+def claims_runout(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """How complete each fill month's claims are by ``as_of``, and how many to expect in the end."""
+    return FC.claims_runout(_p(spark, base).raw.raw_pharmacy_claims, as_of)
+
+
 def member_quality_checks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Raw member rows failing each declared data-quality rule."""
     return Q.member_quality_checks(_p(spark, base).raw.raw_members, as_of)
@@ -378,6 +404,29 @@ def governed_risk_profiles(spark: SparkSession, base: str, role: str = "ANALYST"
     return Gov.governed_risk_profiles(p.profile(), p.raw.contract_user_access_map, role, user)
 
 
+def governed_members(spark: SparkSession, base: str, role: str = "ANALYST", user: str = "analyst_007") -> DataFrame:
+    """Current members as ``user`` in ``role`` may see them."""
+    p = _p(spark, base)
+    return Gov.governed_view(p.members(), p.raw.contract_user_access_map, role, user).select(*C.MEMBER_COLUMNS)
+
+
+def governed_measure_facts(spark: SparkSession, base: str, role: str = "ANALYST", user: str = "analyst_007") -> DataFrame:
+    """Measure results as ``user`` in ``role`` may see them, without what can give a member away."""
+    p = _p(spark, base)
+    return Gov.governed_view(p.fact(), p.raw.contract_user_access_map, role, user).select(
+        "member_id", "contract_id", "plan_id", "measure_code", "measure_version", "measurement_year", "in_numerator",
+        "excluded", "pdc_value", "compliance_flag", "risk_score", "gap_status")
+
+
+def governed_contract_summary(spark: SparkSession, base: str, role: str = "ANALYST", user: str = "analyst_007") -> DataFrame:
+    """Contract results as ``user`` in ``role`` may see them, without cells under 11 members."""
+    p = _p(spark, base)
+    rows = suppress_small_cells(p.summary(), "denominator_count")
+    return Gov.governed_view(rows, p.raw.contract_user_access_map, role, user).select(
+        "contract_id", "measure_code", "measurement_year", "denominator_count", "numerator_count", "excluded_count",
+        "measure_rate", "estimated_star_rating", "spec_confirmed")
+
+
 def tokenize_member_ids(spark: SparkSession, base: str,
                         key: str = "audit-extract-key") -> DataFrame:
     """Risk profiles with a keyed SHA-256 pseudonym instead of the member id."""
@@ -557,6 +606,12 @@ def evaluate_responses(spark: SparkSession, base: str) -> DataFrame:
     return AU.evaluate_responses(_p(spark, base).raw.agent_audit_log)
 
 
+def verify_cited_excerpts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each excerpt that a logged answer cites stands in the document it names."""
+    raw = _p(spark, base).raw
+    return EV.verify_cited_excerpts(raw.agent_audit_log, raw.raw_document_chunks)
+
+
 def evaluation_summary(spark: SparkSession, base: str) -> DataFrame:
     """One-row verdict over all evaluated responses."""
     return AU.evaluation_summary(AU.evaluate_responses(_p(spark, base).raw.agent_audit_log))

@@ -90,6 +90,44 @@ def ingest_files(spark: SparkSession, source: str, table: str, target: str,
     return n
 
 
+# Delimited text that tells NULL (nothing between separators) from empty text (two quotes), and keeps
+# spaces, quotes and line breaks inside values.
+TEXT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": '""',
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_text_files(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """Landing files of delimited text (``csv``), JSON lines or Parquet, every value as text.
+
+    Columns are found by their names, in any order; names that a file lacks are left out."""
+    if fmt == "csv":
+        # A value that is missing reads as a mark that no text has, and so as NULL; two quotes as empty text.
+        return spark.read.options(**TEXT_OPTIONS | {"nullValue": "\1\2missing\2\1", "emptyValue": ""}).csv(path)
+    if fmt == "json":
+        return spark.read.option("primitivesAsString", "true").json(path)
+    df = spark.read.parquet(path)
+    return df.select([F.col(f"`{c}`").cast("string") for c in df.columns])
+
+
+def land_text_files(spark: SparkSession, files: dict[str, str], table: str, loaded_at=None) -> DataFrame:
+    """Land files that arrive in several formats (``files`` maps a format to a path) as one table with
+    the declared schema.
+
+    Adds ``_null_key`` and ``_too_long``, and ``_unfit``: the text of every value that does not fit its
+    declared type, by column.  Such a value becomes NULL; its row stays."""
+    parts = [conform_schema(read_text_files(spark, path, fmt), table, loaded_at) for fmt, path in files.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _unfit(name: str, kind: T.DataType) -> Column:
+    """Whether a text is no value of the type, or one that the type would round."""
+    value = F.col(name).try_cast(kind)
+    lost = value.isNull()
+    if isinstance(kind, T.DecimalType):
+        lost = lost | (value != F.col(name).try_cast("decimal(38,10)"))
+    return F.col(name).isNotNull() & lost
+
+
 def conform_schema(df: DataFrame, table: str, loaded_at=None) -> DataFrame:
     """Cast landed columns to ``table``'s declared schema and stamp lineage.
 
@@ -97,20 +135,24 @@ def conform_schema(df: DataFrame, table: str, loaded_at=None) -> DataFrame:
     that does not parse becomes NULL instead of failing the load); declared
     columns missing from the file are added as typed NULLs; ``_load_timestamp``
     is filled with ``loaded_at`` where absent.  Row flags for missing keys and
-    over-long strings are added as in ``flag_rows``.
+    over-long strings are added as in ``flag_rows``; ``_unfit`` maps columns to
+    the texts that did not fit their type.
     """
     schema = SCHEMAS[table]
     present = set(df.columns)
-    cols = []
+    cols, unfit = [], []
     for f in schema.fields:
         if f.name in present:
             c = F.col(f.name)
             cols.append((c if df.schema[f.name].dataType == f.dataType
                          else c.cast("string").try_cast(f.dataType)).alias(f.name))
+            if df.schema[f.name].dataType == T.StringType() != f.dataType:
+                unfit.append(F.when(_unfit(f.name, f.dataType), F.struct(F.lit(f.name).alias("name"), c.alias("text"))))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     extra = [c for c in df.columns if c == CORRUPT]
-    out = df.select(*cols, *extra)
+    kept = F.map_from_entries(F.array_compact(F.array(*unfit))) if unfit else F.lit(None).cast("map<string,string>")
+    out = df.select(*cols, *extra, kept.alias("_unfit"))
     if loaded_at is not None and "_load_timestamp" in out.columns:
         out = out.withColumn("_load_timestamp",
                              F.coalesce("_load_timestamp", F.lit(loaded_at).cast("timestamp_ntz")))
