@@ -7,6 +7,7 @@ words would cost a few hundred.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,11 @@ _MAYBE_SPACE[:33] = True
 _MAYBE_SPACE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 SLICE_BYTES = 4 << 20
+GATHERED = 1 << 20
+
+
+# Only some C libraries have it.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 class Texts:
@@ -66,14 +72,19 @@ class Texts:
             pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(self.data)]).dictionary_encode()
         return coded.indices.to_numpy()[::2], coded.dictionary
 
+    def divided(self) -> np.ndarray:
+        """Whether each byte is a space that a plain character follows; and one more, for the end."""
+        cut = np.zeros(len(self.data) + 1, bool)
+        cut[:-2] = (self.data[:-1] == 32) & ~_MAYBE_SPACE[self.data[1:]]
+        return cut
+
     def pieces(self) -> tuple[pa.BinaryArray, np.ndarray]:
         """All texts cut before every space that a plain character follows, and the number of the
         first piece of each text (one more at the end).
 
         Byte-level tokenizers never join characters across such a cut, so the tokens of a text
         are those of its pieces in order."""
-        cut = np.zeros(len(self.data) + 1, bool)
-        cut[:-2] = (self.data[:-1] == 32) & ~_MAYBE_SPACE[self.data[1:]]
+        cut = self.divided()
         cut[self.offsets] = True
         starts = np.flatnonzero(cut[:-1])
         offsets = np.append(starts, len(self.data)).astype(np.int32)
@@ -113,7 +124,7 @@ def _mix(lane: np.ndarray, seed: np.ndarray) -> np.ndarray:
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts (or lists) hold about ``most`` bytes (or values).
 
-    A longer one stands alone.  Memory that Arrow holds back goes to the system after each run, as
+    A longer one stands alone.  Memory that Arrow and the C library hold back goes to the system, as
     idle Python workers would otherwise keep it from the others on their executor."""
     values = batch.column(column)
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -125,11 +136,19 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         yield batch.slice(at, stop - at)
         at = stop
         pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 
 def gather_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs values[starts[i]:starts[i]+sizes[i]], one after the other."""
-    ends = np.cumsum(sizes)
-    at = np.repeat(starts - (ends - sizes), sizes)
-    at += np.arange(len(at))
-    return values[at]
+    ends = np.cumsum(sizes, dtype=np.int64)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, values.dtype)
+    # Some runs at a time, as the places take eight bytes each.
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(out), GATHERED)), len(ends)))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        begin = int(ends[a] - sizes[a])
+        at = np.repeat(starts[a:b] - (ends[a:b] - sizes[a:b]), sizes[a:b])
+        at += np.arange(begin, int(ends[b - 1]))
+        out[begin:int(ends[b - 1])] = values[at]
+    return out

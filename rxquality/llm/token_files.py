@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .flat import Texts, gather_runs, hash_words, slices
 
 FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>"
+RUN_BYTES = 1 << 16  # of new pieces, encoded at once
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -43,6 +44,10 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.capacity = capacity
+        # Byte-level tokens have one character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
@@ -51,12 +56,21 @@ class PieceEncoder:
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        if len(self.keys) + len(keys) > self.capacity:
-            self._forget()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        new = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+    def _learn(self, keys: np.ndarray, pieces: Texts) -> None:
+        """Encode new pieces, many in one run of text: no token crosses from one to the next.  The bytes
+        behind the ids tell where each piece ends.  Only a piece from the start of a text, which has no
+        space before it, begins a run of its own."""
+        starts = pieces.offsets[:-1]
+        own_run = ~pieces.divided()[starts]
+        own_run |= np.diff(starts // RUN_BYTES, prepend=-1) > 0
+        ends = np.append(starts[own_run], len(pieces.data))
+        text = pieces.data.tobytes()
+        runs = [text[a:b].decode() for a, b in zip(ends[:-1], ends[1:])]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        new = np.fromiter(chain.from_iterable(found), np.int32, sum(map(len, found)))
+        bounds = np.searchsorted(np.cumsum(self.lengths[new]), pieces.offsets, "right")
+        bounds[-1] = len(new)
+        sizes = np.diff(bounds)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys, kind="stable")
@@ -79,7 +93,7 @@ class PieceEncoder:
             if len(self.keys) + len(new) > self.capacity:
                 self._forget()
                 new = np.arange(len(keys))
-            self._learn(keys[new], coded.dictionary.take(pa.array(new)).cast(pa.string()).to_pylist())
+            self._learn(keys[new], Texts(coded.dictionary.take(pa.array(new))))
         row = np.searchsorted(self.keys, keys)[coded.indices.to_numpy()]
         sizes = self.sizes[row]
         bounds = np.concatenate([[0], np.cumsum(sizes)])[first]
