@@ -20,6 +20,8 @@ from .storage import written
 
 # Buckets are compared in blocks of about so many vectors.
 BLOCK_ROWS = 1024
+SMALL_BUCKET = 32
+SHARD_ROWS = 30_000  # compared by one call, from many buckets
 
 
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -39,39 +41,77 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _compare(table: pa.Table, threshold: float, width: int) -> pa.Table:
-    """Links within a block of a bucket, or between two blocks of it.
+def _reach(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each vector reaches by links in the matrix ``near``."""
+    least = ids
+    while True:
+        reached = np.minimum(least, np.where(near, least[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
+        if (reached == least).all():
+            return least
+        least = reached
+
+
+def _compare(table: pa.Table, threshold: float) -> pa.Table:
+    """Links within the buckets of a shard.  A bucket holds a block of vectors, or two blocks whose
+    vectors are compared across.
 
     Returns for each linked vector how many others it links with, and the smallest vector that it
-    reaches inside this block: all components stay whole without a row for every pair."""
-    table = table.combine_chunks()
-    unit, own = _unit(table.column("vector").combine_chunks()), table.column("own").to_numpy()
-    near = unit @ unit.T >= threshold
-    codes = np.stack(table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(unit), width).T)
-    for earlier in codes[:table.column("table")[0].as_py()]:
-        near &= earlier[:, None] != earlier[None, :]  # such a pair met in an earlier table
-    if table.column("low")[0].as_py() != table.column("high")[0].as_py():
-        near &= own[:, None] != own[None, :]  # pairs inside either block have their own task
-    np.fill_diagonal(near, False)
-    copies, ids = table.column("copies").to_numpy(), table.column("id").to_numpy()
-    linked = np.flatnonzero(near.any(axis=1))
-    near = near[np.ix_(linked, linked)]
-    ids, copies = ids[linked], copies[linked]
-    least = ids.copy()
-    while len(ids):
-        reached = np.minimum(least, np.where(near, least[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (reached == least).all():
+    reaches inside its bucket: all components stay whole without a row for every pair."""
+    order = np.lexsort([table[c].to_numpy() for c in ("high", "low", "key", "table")])
+    table = table.take(pa.array(order)).combine_chunks()
+    number, low, high, own, ids, copies = (table[c].to_numpy() for c in ("table", "low", "high", "own", "id", "copies"))
+    unit = _unit(table["vector"].combine_chunks())
+    keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(unit), -1)
+    bucket = np.stack([number, table["key"].to_numpy(), low, high])
+    first = np.flatnonzero(np.append(True, (bucket[:, 1:] != bucket[:, :-1]).any(axis=0)))
+    size = np.diff(np.append(first, len(unit)))
+    links, least = np.zeros(len(unit), np.int64), ids.copy()
+    # Small buckets all at once: each vector with the next, the one after that, and so on.
+    small, group = size <= SMALL_BUCKET, np.repeat(np.arange(len(size)), size)
+    pairs = []
+    for step in range(1, int(size[small].max(initial=0))):
+        a = np.flatnonzero((group[step:] == group[:-step]) & small[group[step:]])
+        a = a[(low[a] == high[a]) | (own[a] != own[a + step])]  # pairs inside either block have their own task
+        b = a + step
+        near = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
+        a, b = a[near], b[near]
+        # Pairs that met in an earlier table count there.
+        new = ~((keys[a] == keys[b]) & (np.arange(keys.shape[1]) < number[a][:, None])).any(axis=1)
+        pairs.append((a[new], b[new]))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*pairs)) if pairs else np.zeros((2, 0), np.int64)
+    np.add.at(links, a, copies[b])
+    np.add.at(links, b, copies[a])
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, least[b])
+        np.minimum.at(least, b, least[a])
+        if (before == least).all():
             break
-        least = reached
-    return pa.table({"id": ids, "links": near @ copies, "least": least})
+    for at, n in zip(first[~small], size[~small]):
+        part = slice(at, at + n)
+        near = unit[part] @ unit[part].T >= threshold
+        for earlier in keys[part, :number[at]].T:
+            near &= earlier[:, None] != earlier[None, :]
+        if low[at] != high[at]:
+            near &= own[part, None] != own[None, part]
+        np.fill_diagonal(near, False)
+        links[part], least[part] = near @ copies[part], _reach(near, ids[part])
+    return pa.table({"id": ids, "links": links, "least": least}).filter(pa.array(links > 0))
+
+
+def tables_for(threshold: float, bits: int, recall: float) -> int:
+    """How many tables of ``bits``-bit keys let a share ``recall`` of the pairs at ``threshold`` meet."""
+    same = (1 - np.arccos(threshold) / np.pi) ** bits
+    return int(np.ceil(np.log(1 - recall) / np.log(1 - same)))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95, sample_rows: int = 20_000,
-                    rotations: int = 6, substring_bits: int = 16) -> DataFrame:
+                    recall: float = 0.99) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding).
 
-    Found pairs have a cosine of at least ``threshold``.  Each rotation adds tables in which a pair
-    can meet; six find about 99 of 100 pairs with a cosine of just 0.95.  ``component_id`` is the smallest id
+    Found pairs have a cosine of at least ``threshold``.  Keys get longer with the number of vectors, so
+    that buckets stay small, and tables more, so that a share ``recall`` of the pairs right at the
+    threshold meets, and more of the closer ones.  ``component_id`` is the smallest id
     reachable by links, and the vector with that id is kept.  Null or zero vectors and those with
     null or non-finite components link with nothing; nor do vectors of different sizes.  The
     rotations are learned on at most ``sample_rows`` vectors; all are indexed.  Other columns are
@@ -84,39 +124,42 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, sample_rows: in
     # Equal vectors stand behind their smallest id.
     groups = written(rows.filter("vector is not null").groupBy("vector")
                      .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    models = _models(groups, sample_rows, rotations)
-    tables = [(r, at) for r in range(rotations) for at in range(0, 64, substring_bits)]
+    bits = max(8, int(np.ceil(np.log2(max(2, groups.count())))))
+    tables = tables_for(threshold, bits, recall)
+    models = _models(groups, sample_rows, bits, tables)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(batch.column("vector").value_lengths())
-            keys = np.zeros((batch.num_rows, len(tables)), np.int64)
+            keys = np.zeros((batch.num_rows, tables), np.int64)
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
                 unit = _unit(batch.column("vector").take(pa.array(at)))
-                mean, turns = models[int(size)] if int(size) in models else (0.0, [np.eye(int(size))] * rotations)
-                bits = [(unit - mean) @ turn >= 0 for turn in turns]
-                for t, (r, first) in enumerate(tables):
-                    part = bits[r][:, first:first + substring_bits]
-                    keys[at, t] = part @ (1 << np.arange(part.shape[1]))
+                # A size that the sample missed is rare; its vectors share a bucket.
+                mean, turns = models.get(int(size), (0.0, []))
+                own = min(bits, int(size))
+                signs = [part for turn in turns for codes in [(unit - mean) @ turn >= 0]
+                         for part in np.split(codes, range(own, size // own * own + 1, own), axis=1)[:size // own]]
+                for t, part in enumerate(signs[:tables]):
+                    keys[at, t] = part @ (1 << np.arange(own))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(
-                pa.array(np.arange(0, keys.size + 1, len(tables), dtype=np.int32)), pa.array(keys.ravel()))],
+                pa.array(np.arange(0, keys.size + 1, tables, dtype=np.int32)), pa.array(keys.ravel()))],
                 [*batch.schema.names, "keys"])
 
     coded = written(groups.mapInArrow(index, "vector array<double>, id long, copies long, keys array<long>"), "codes")
     place = coded.select("*", F.size("vector").alias("size"), F.posexplode("keys").alias("table", "key"))
     bucket = ["size", "table", "key"]
     # A full bucket is dealt over blocks, and every two blocks meet in a task of their own.
-    full = place.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1").select(
-        *bucket, F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    full = written(place.groupBy(*bucket).agg(F.count("*").alias("n")).filter("n > 1").select(
+        *bucket, "n", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "buckets")
+    shards = -(-int(full.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 1) // SHARD_ROWS)
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    met = (place.join(full, bucket).withColumn("own", own)
+    met = (place.join(full.drop("n"), bucket).withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("id", "copies", "vector", "keys", *bucket, "own", F.least("own", "other").alias("low"),
                    F.greatest("own", "other").alias("high")))
-    width = len(tables)
-    found = written(met.groupBy(*bucket, "low", "high").applyInArrow(
-        lambda table: _compare(table, threshold, width), "id long, links long, least long"), "vector-links")
+    found = written(met.groupBy("size", F.pmod(F.xxhash64("table", "key", "low", "high"), F.lit(shards)).alias("shard"))
+                    .applyInArrow(lambda table: _compare(table, threshold), "id long, links long, least long"), "vector-links")
     roots = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     result = (groups.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
               .join(roots, groups["id"] == roots["node"], "left")
@@ -128,14 +171,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, sample_rows: in
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _models(groups: DataFrame, sample_rows: int, rotations: int) -> dict[int, tuple[np.ndarray, list[np.ndarray]]]:
-    """For each vector size in a sample of at most ``sample_rows``, the mean and the rotations."""
-    sample = groups.orderBy(F.xxhash64("id")).select("vector").limit(sample_rows).toArrow()
+def _models(groups: DataFrame, sample_rows: int, bits: int, tables: int) -> dict[int, tuple[np.ndarray, list[np.ndarray]]]:
+    """For each vector size in a sample of at most ``sample_rows``, the mean and the rotations; each
+    rotation gives as many keys as fit in its code."""
+    sample = groups.filter(F.size("vector") > 0).orderBy(F.xxhash64("id")).select("vector").limit(sample_rows).toArrow()
     vectors = sample.column("vector").combine_chunks()
     sizes = np.asarray(vectors.value_lengths())
     models = {}
-    for size in np.unique(sizes):
+    for size in np.unique(sizes).tolist():
         unit = _unit(vectors.take(pa.array(np.flatnonzero(sizes == size))))
         mean = unit.mean(axis=0) if len(unit) > 1 else np.zeros(size)
-        models[int(size)] = mean, [learn_rotation(unit - mean, seed) for seed in range(rotations)]
+        models[size] = mean, [learn_rotation(unit - mean, seed) for seed in range(-(-tables // (size // min(bits, size))))]
     return models
