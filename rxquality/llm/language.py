@@ -9,35 +9,39 @@ bounded sample of labelled texts.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .flat import Texts, slices
 from .storage import bound_batches, written
 
 UNKNOWN = "und"
-PIECE_BYTES = 8  # longer pieces of the vocabulary are left out
-RUN_BYTES = 32  # longer words are scored in runs of so many bytes
+SCALED_BYTES = 16  # sums are scaled after so many bytes of a word without a natural break
+LEARNED_BYTES = 40  # longer stretches without one are scored, but teach nothing
 SCORED_WORDS = 10_000  # at a time, to bound memory
-_LETTER = re.compile(r"[^\W\d_]")
 _ONES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Pieces:
-    """Numbers the pieces of a vocabulary; any run of up to eight bytes is looked up as one integer."""
+    """Numbers the pieces of a vocabulary; each run of bytes is looked up as one integer."""
 
     SLOTS = 1 << 18
 
     def __init__(self, rank_file: bytes):
-        tokens = {base64.b64decode(line.split()[0]) for line in rank_file.splitlines()}
-        tokens = sorted({t for t in tokens if len(t) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
-        values = np.array([int.from_bytes(t, "little") for t in tokens], np.uint64)
-        lengths = np.array([len(t) for t in tokens], np.uint64)
+        tokens = sorted({base64.b64decode(line.split()[0]) for line in rank_file.splitlines()} | {bytes([b]) for b in range(256)})
+        texts = Texts(pa.array(tokens, pa.binary()))
+        lengths = np.diff(texts.offsets)
+        values, runs = np.zeros(len(tokens), np.uint64), _Runs(texts)
+        self.lengths = np.unique(lengths).tolist()
+        for length in self.lengths:
+            own = lengths == length
+            values[own] = runs.values(texts.offsets[:-1][own], length)
+        lengths = lengths.astype(np.uint64)
         self.count, self.tables, left = len(tokens), [], np.arange(len(tokens))
         while len(left):
             factor = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.tables) * 0x632BE59BD9B4E019 & (1 << 64) - 1)
@@ -49,7 +53,7 @@ class Pieces:
             shared[slot[lost]] = True
             self.tables.append((factor, table, shared))
             left = left[lost]
-        self.values, self.lengths = np.append(values, 0).astype(np.uint64), np.append(lengths, 0)
+        self.values, self.sizes = np.append(values, np.uint64(0)), np.append(lengths, np.uint64(0))
 
     def _slot(self, values: np.ndarray, length: np.ndarray | int, factor: np.uint64) -> np.ndarray:
         return ((values ^ length) * factor >> np.uint64(46)).astype(np.int64)
@@ -61,7 +65,7 @@ class Pieces:
         for factor, table, shared in self.tables:
             slot = self._slot(values[left], np.uint64(length), factor)
             got = table[slot]
-            hit = (self.values[got] == values[left]) & (self.lengths[got] == length)
+            hit = (self.values[got] == values[left]) & (self.sizes[got] == length)
             out[left] = np.where(hit, got, out[left])
             more = np.flatnonzero(shared[slot] & ~hit)
             left = more if isinstance(left, slice) else left[more]
@@ -70,58 +74,100 @@ class Pieces:
         return out
 
 
-def _runs(words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and sizes of runs of at most RUN_BYTES, and the first run of each word."""
-    size = np.diff(words.offsets)
-    n = -(-size // RUN_BYTES)
-    first = np.cumsum(n) - n
-    k = np.arange(int(n.sum())) - np.repeat(first, n)
-    return np.repeat(words.offsets[:-1], n) + k * RUN_BYTES, np.minimum(
-        RUN_BYTES, np.repeat(size, n) - k * RUN_BYTES), first
-
-
-def _lattice(words: Texts, starts: np.ndarray, sizes: np.ndarray, pieces: Pieces):
-    """For runs sorted by falling size: (end, length, number of runs that long, their pieces)."""
-    wide = np.ndarray((len(words.data) + 1,), "<u8", words.padded, strides=(1,))
-    for end in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
-        active = int(np.searchsorted(-sizes, -end, "right"))
-        for length in range(1, min(end, PIECE_BYTES) + 1):
-            yield end, length, active, pieces.find(wide[starts[:active] + end - length] & _ONES[length], length)
+class _Runs:
+    """Every run of bytes in some texts as an integer: its bytes, or a hash of more than eight."""
+
+    BASE = np.uint64(0xD1342543DE82EF95)
+    INVERSE = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
+
+    def __init__(self, texts: Texts):
+        n = len(texts.data)
+        self.wide = np.ndarray((n + 1,), "<u8", texts.padded, strides=(1,))
+        self.up, down = (np.cumprod(np.append(np.uint64(1), np.full(n, x))) for x in (self.BASE, self.INVERSE))
+        self.sums = np.append(np.uint64(0), np.cumsum((texts.data.astype(np.uint64) + np.uint64(1)) * down[:-1]))
+
+    def values(self, starts: np.ndarray, length: int) -> np.ndarray:
+        if length <= 8:
+            return self.wide[starts] & _ONES[length]
+        return (self.sums[starts + length] - self.sums[starts]) * self.up[starts]
+
+
+class Lattice:
+    """All pieces in some words, each an edge from where it starts to where it ends.
+
+    Where no piece crosses a boundary, the sum over all ways to cut a word is the product of the sums
+    on both sides.  So words fall into parts, and all parts are summed at once, byte by byte."""
+
+    def __init__(self, words: Texts, pieces: Pieces):
+        n, sizes = len(words.data), np.diff(words.offsets)
+        left = np.repeat(words.offsets[1:], sizes) - np.arange(n)
+        runs, at, edges = _Runs(words), np.arange(n), []
+        for length in pieces.lengths:
+            at = at[left[at] >= length]
+            found = pieces.find(runs.values(at, length), length)
+            hit = found < pieces.count
+            edges.append((at[hit], np.full(int(hit.sum()), length), found[hit]))
+        start, length, piece = (np.concatenate(x) for x in zip(*edges))
+        crossed = np.zeros(n + 1, np.int64)
+        np.add.at(crossed, start + 1, 1)
+        np.add.at(crossed, start + length, -1)
+        self.heads = np.flatnonzero(np.cumsum(crossed[:-1]) == 0)
+        self.size = np.diff(np.append(self.heads, n))
+        part = np.repeat(np.arange(len(self.heads)), self.size)
+        end, part = start + length, part[start]
+        depth = end - self.heads[part]
+        # A part's last boundary is also the first one of the next; it gets a number of its own.
+        end = np.where(depth == self.size[part], n + part, end)
+        order = np.lexsort((end, depth))
+        self.start, self.end, self.piece, self.part = start[order], end[order], piece[order], part[order]
+        self.levels = np.searchsorted(depth[order], np.arange(1, int(self.size.max(initial=0)) + 2))
+        self.nodes, self.longest = n + len(self.heads), pieces.lengths[-1]
+        self.first = np.searchsorted(self.heads, words.offsets[:-1])
+
+    def forward(self, chances: np.ndarray, scaled: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """For each boundary and language, the chance of all ways to reach it; and the logarithm by which
+        those at the end of each part were scaled to stay within what numbers can hold."""
+        sums, scale = np.zeros((self.nodes, chances.shape[1])), np.zeros((len(self.heads), chances.shape[1]))
+        sums[self.heads] = 1
+        for depth, (a, b) in enumerate(zip(self.levels[:-1], self.levels[1:]), 1):
+            end = self.end[a:b]
+            new = np.flatnonzero(np.diff(end, prepend=-1))
+            sums[end[new]] = np.add.reduceat(sums[self.start[a:b]] * chances[self.piece[a:b]], new)
+            if scaled and depth % SCALED_BYTES == 0:
+                going = np.flatnonzero(self.size > depth)
+                top = sums[self.heads[going] + depth]
+                scale[going] += np.log(top)
+                for back in range(min(depth, self.longest) + 1):
+                    at = self.heads[going] + depth - back
+                    sums[at] = np.minimum(sums[at] / top, 1e250)
+        return sums, scale
+
+    def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in all words, over all ways to cut them, for one language."""
+        sums, back = self.forward(chances[:, None], scaled=False)[0][:, 0], np.zeros(self.nodes)
+        n = self.nodes - len(self.heads)
+        back[n:] = 1
+        for a, b in zip(self.levels[-2::-1], self.levels[:0:-1]):
+            np.add.at(back, self.start[a:b], back[self.end[a:b]] * chances[self.piece[a:b]])
+        weights = np.repeat(weights, np.diff(np.append(self.first, len(self.heads))))[self.part]
+        learned = np.flatnonzero(self.size[self.part] <= LEARNED_BYTES)
+        start, end, piece, part = (x[learned] for x in (self.start, self.end, self.piece, self.part))
+        share = sums[start] * chances[piece] * back[end] / sums[n + part]
+        return np.bincount(piece, share * weights[learned], len(chances))
 
 
 def word_scores(words: Texts, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """The logarithm of each word's probability in each language; ``chances`` is pieces x languages."""
-    starts, sizes, first = _runs(words)
-    order = np.argsort(-sizes, kind="stable")
-    padded = np.vstack([chances, np.zeros(chances.shape[1])])
-    forward = np.zeros((RUN_BYTES + 1, len(order), chances.shape[1]))
-    forward[0] = 1
-    for end, length, active, found in _lattice(words, starts[order], sizes[order], pieces):
-        forward[end, :active] += forward[end - length, :active] * padded[found]
-    runs = np.empty((len(order), chances.shape[1]))
-    runs[order] = np.log(forward[sizes[order], np.arange(len(order))])
-    return np.add.reduceat(runs, first) if len(first) else runs
+    if not len(words):
+        return np.zeros((0, chances.shape[1]))
+    lattice = Lattice(words, pieces)
+    sums, scale = lattice.forward(chances)
+    return np.add.reduceat(np.log(sums[-len(scale):]) + scale, lattice.first)
 
 
 def expected_pieces(words: Texts, weights: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """How often each piece is expected in the words, over all ways to cut them; for one language."""
-    starts, sizes, first = _runs(words)
-    order = np.argsort(-sizes, kind="stable")
-    weights = np.repeat(weights, np.diff(np.append(first, len(starts))))[order]
-    sizes, padded = sizes[order], np.append(chances, 0.0)
-    steps = list(_lattice(words, starts[order], sizes, pieces))
-    forward, back = np.zeros((2, RUN_BYTES + 1, len(order)))
-    forward[0], back[sizes, np.arange(len(order))] = 1, 1
-    for end, length, active, found in steps:
-        forward[end, :active] += forward[end - length, :active] * padded[found]
-    total = forward[sizes, np.arange(len(order))]
-    counts = np.zeros(len(padded))
-    for end, length, active, found in reversed(steps):
-        through = padded[found] * back[end, :active]
-        back[end - length, :active] += through
-        counts += np.bincount(found, through * forward[end - length, :active] / total[:active] * weights[:active],
-                              len(counts))
-    return counts[:-1]
+    return Lattice(words, pieces).expected(chances, weights)
 
 
 def train(docs: DataFrame, rank_file: bytes, train_rows: int = 5_000, rounds: int = 3) -> tuple[list[str], np.ndarray]:
@@ -155,8 +201,9 @@ def train(docs: DataFrame, rank_file: bytes, train_rows: int = 5_000, rounds: in
                 for k, lang in enumerate(langs):
                     own = batch.filter(pa.compute.equal(batch.column("lang"), lang))
                     if own.num_rows:
-                        sums[:, k] += expected_pieces(Texts(own.column("word")), own.column("n").to_numpy(),
-                                                      pieces, chances[:, k])
+                        for part in (own.slice(at, SCORED_WORDS) for at in range(0, own.num_rows, SCORED_WORDS)):
+                            sums[:, k] += expected_pieces(Texts(part.column("word")), part.column("n").to_numpy(),
+                                                          pieces, chances[:, k])
             piece, lang = np.nonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(sums[piece, lang])],
                                              ["piece", "lang", "n"])
@@ -174,8 +221,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.ndarray) -> DataFrame:
-    """(doc_id, lang_pred, score) of every row of ``docs`` (doc_id, text), from the text alone.
+def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.ndarray, keep: list[str],
+            names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs``, and its predicted language and score under the given
+    names; both come from the column ``text`` alone.
 
     ``score`` is the probability of the predicted language among all learned ones.  A text that is
     null or has no letter is ``und`` with score 0.  If nothing was learned, all others are ``und``
@@ -195,20 +244,28 @@ def predict(docs: DataFrame, rank_file: bytes, langs: list[str], chances: np.nda
                     sums[full, k] = np.add.reduceat(scores[:, k][words], first[full])
             best = sums.argmax(axis=1)
             score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-            letters = np.array([bool(_LETTER.search(t.as_py() or "")) for t in batch.column("text")], bool)
+            letters = np.array([any(map(str.isalpha, t.as_py() or "")) for t in batch.column("text")], bool)
             known = letters & bool(langs)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([langs[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
-                 pa.array(np.where(known, score, 0.0), mask=letters & ~known)], ["doc_id", "lang_pred", "score"])
+                [*[batch.column(c) for c in keep], pa.array([langs[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
+                 pa.array(np.where(known, score, 0.0), mask=letters & ~known)], [*keep, *names])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(label, "doc_id long, lang_pred string, score double"))
+    texts = docs.withColumn("text", F.col("text").cast("string")).select(*dict.fromkeys([*keep, "text"]))
+    return texts.mapInArrow(label, T.StructType([*texts.select(*keep).schema]).add(names[0], "string").add(names[1], "double"))
+
+
+def add_language(docs: DataFrame, rank_file: bytes, names: tuple[str, str], train_rows: int = 5_000) -> DataFrame:
+    """``docs`` with the predicted language and its score in two more columns, learned as in ``identify``."""
+    bound_batches(docs.sparkSession)
+    langs, chances = train(docs.filter(~held_out(F.col("doc_id"))), rank_file, train_rows)
+    return predict(docs, rank_file, langs, chances, docs.columns, names)
 
 
 def identify(docs: DataFrame, rank_file: bytes, train_rows: int = 5_000) -> DataFrame:
     """Train on the labelled documents that are not held out, and predict all: doc_id, held_out,
     lang_pred and score."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
     bound_batches(docs.sparkSession)
-    langs, chances = train(docs.filter(~held_out(F.col("doc_id"))), rank_file, train_rows)
-    return predict(docs, rank_file, langs, chances).select(
+    langs, chances = train(rows.filter(~held_out(F.col("doc_id"))), rank_file, train_rows)
+    return predict(rows, rank_file, langs, chances, ["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
