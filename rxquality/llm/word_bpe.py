@@ -28,6 +28,7 @@ from .storage import bound_batches
 
 # The split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+KNOWN_WORDS = 200_000  # remembered with their ids at a time
 BLOCK_BYTES = 9 << 20  # a little over a batch, so that a batch is one block
 
 
@@ -63,10 +64,10 @@ def unpack(data: np.ndarray) -> np.ndarray:
     """The integers that ``pack`` wrote."""
     last = np.flatnonzero(data < 128)
     first = np.concatenate([[0], last[:-1] + 1]) if len(last) else last
-    out = np.zeros(len(last), np.int64)
+    out = np.zeros(len(last), np.int32)
     for k in range(4):
         has = np.flatnonzero(first + k <= last)
-        out[has] |= (data[first[has] + k] & 127).astype(np.int64) << 7 * k
+        out[has] |= (data[first[has] + k] & 127).astype(np.int32) << 7 * k
     return out
 
 
@@ -110,8 +111,9 @@ def _assemble(coded: pa.Table, own: pa.Table) -> pa.Table:
     heads = np.cumsum(counts) - counts
     run = np.cumsum(at)
     at = run - np.repeat(run[heads] - at[heads], counts)
-    word = np.empty(len(at), np.int64)
-    word[at] = np.repeat(np.arange(len(counts)), counts)
+    word = np.empty(len(at), np.int32)
+    word[at] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    del run, at
     bounds = np.concatenate([[0], np.cumsum(sizes[word])])[np.append(0, np.cumsum(docs.field("n_words").to_numpy()))]
     ids = gather_runs(ids.astype(np.int32), (np.cumsum(sizes) - sizes)[word], sizes[word])
     return pa.table({"doc_id": docs.field("doc_id"), "token_ids": pa.ListArray.from_arrays(
@@ -147,6 +149,8 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
             for data, widths in zip(batch.column("packed").to_pylist(), batch.column("sizes").to_pylist()):
                 ends = np.cumsum(unpack(np.frombuffer(widths, np.uint8))).tolist()
                 own = [data[a:b] for a, b in zip([0, *ends], ends)]
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 for word in own:
                     if word not in known:
                         known[word] = coder.encode_ordinary(word.decode())

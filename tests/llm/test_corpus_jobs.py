@@ -241,3 +241,48 @@ def test_empty_tables_and_clashing_columns(none):
     for frame in (repeats.remove_repeats(none), word_bpe.encode(none, ranks), exact_dedup.exact_duplicates(none, none),
                   simhash.near_duplicates(none), mixing.mix(none), language.identify(none, ranks), personal_data.find(none)):
         assert frame.collect() == []
+
+
+def test_word_scores_sum_all_ways_to_cut_a_word():
+    from decimal import Decimal
+
+    import pyarrow as pa
+
+    from rxquality.llm.flat import Texts
+
+    content = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    pieces = language.Pieces(content)
+    numbers = {t: i for i, t in enumerate(sorted(set(word_bpe._ranks(content)) | {bytes([b]) for b in range(256)}))}
+    chances = np.random.default_rng(0).random((pieces.count, 2)) ** 3
+    chances /= chances.sum(axis=0)
+    words = [w.encode() for w in (" the", " understanding", "漢字かな", "x" * 300, "-" * 150, " internationalization", "a", "né é")]
+    scores = language.word_scores(Texts(pa.array(words, pa.binary())), pieces, chances)
+    for word, found in zip(words, scores):
+        sums = [[Decimal(1)] * 2]
+        for end in range(1, len(word) + 1):
+            cuts = [(s, numbers[word[s:end]]) for s in range(max(0, end - 130), end) if word[s:end] in numbers]
+            sums.append([sum(sums[s][k] * Decimal(chances[i, k]) for s, i in cuts) for k in (0, 1)])
+        assert np.allclose(found, [float(x.ln()) for x in sums[-1]])
+
+
+def test_numerals_are_no_letters(spark):
+    rows = [(i, "the thing with words", "aa") for i in range(20)] + [(90, "½ ① ²", None), (91, "1 ª", None)]
+    found = {r.doc_id: r.lang_pred for r in language.identify(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file("byte_bpe_multi_50k.tiktoken")).collect()}
+    assert (found[90], found[91]) == ("und", "aa")
+
+
+def test_pieces_of_many_texts_are_encoded_as_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from rxquality.llm.flat import Texts
+
+    content = tokenizer_file("byte_bpe_50k.json").decode()
+    whole, encoder = Tokenizer.from_str(content), token_files.PieceEncoder(content, capacity=40)
+    whole.encode_special_tokens = True
+    texts = ["", None, "a", " a", "  a", "a  b", "a \n b", " \n", "x<|endoftext|> y", "a 　b", "'s 's", " 漢", "a" * 70_000 + " b c", " b c d e f g"] * 2
+    for part in (texts[:9], texts[9:20], texts[20:]):
+        ids, bounds = encoder.encode(Texts(pa.array(part, pa.string())))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+            whole.encode(t or "", add_special_tokens=False).ids for t in part]
