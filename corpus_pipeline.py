@@ -40,29 +40,39 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(gone, rows["_row"] == gone["_dropped"], "left_anti").drop("_row")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without text or without any letter.  If no language could
-    be learned, all others stay."""
-    rows = _numbered(docs)
-    found = language.identify(_by_row(rows), queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return _without(rows, found.filter((F.col("lang_pred") == language.UNKNOWN) & (F.col("score") == 0)))
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: list[str] | None = None) -> DataFrame:
+    """Drop documents in no language (without text or without any letter) and, if ``wanted`` lists
+    languages, those in any other.  Documents without a label get the language that was found.
+
+    If no language could be learned, only documents without a letter go.  Repeated rows and rows
+    without an id are judged each on its own."""
+    rank_file = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    found = language.add_language(docs, rank_file, ("_found", "_score"))
+    unknown = F.col("_found") == language.UNKNOWN
+    kept = ~(unknown & F.coalesce(F.col("_score") == 0, F.lit(False)))
+    if wanted is not None:
+        kept &= F.col("_found").isin(wanted)
+    return found.filter(kept).withColumn("lang", F.coalesce("lang", F.when(~unknown, F.col("_found")))).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that differ in white space only, keep the longest."""
+    """Of documents that differ in white space only, keep the longest.  One of several equal rows stays;
+    documents without text are equal."""
     rows = _numbered(docs)
     return _without(rows, exact_dedup.exact_duplicates(*queries.two_deliveries(_by_row(rows))).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints link."""
+    """Keep the first document of each group whose SimHash fingerprints link.  Documents without words
+    are one group."""
     rows = _numbered(docs)
     found = simhash.near_duplicates(_by_row(rows), shingle=3, max_bits=3)
     return _without(rows, found.filter("doc_id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take every document as often as the mix of sources asks for: not at all, once or twice."""
+    """Take every document as often as the mix of sources asks for: not at all, once or twice.  Documents
+    without a source are a source of their own; repeated rows are taken each on its own."""
     rows = _numbered(docs)
     taken = mixing.mix(_by_row(rows)).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
     return (rows.join(taken, rows["_row"] == taken["_id"])
@@ -70,7 +80,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to; none and an empty text where there
+    was none."""
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     coded = word_bpe.decode(word_bpe.encode(docs, ranks), ranks)
     return coded.select("doc_id", "token_ids", F.col("decoded").cast("string").alias("text"))
