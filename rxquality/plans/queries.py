@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.masks import mask_member_id, suppress_small_cells
 from ..operators import approx as A
 from ..operators import audit as AU
+from ..operators import comparisons as CP
 from ..operators import curate as C
 from ..operators import definitions as D
 from ..operators import evidence as EV
@@ -507,6 +508,53 @@ def provider_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return R.provider_scorecard(p.fact(), p.claims())
 
 
+def channel_adherence(spark: SparkSession, base: str) -> DataFrame:
+    """Adherence of members served by retail, mail-order and specialty pharmacies."""
+    p = _p(spark, base)
+    return CP.channel_adherence(p.fact(), p.claims(), p.raw.raw_pharmacies)
+
+
+def cohort_risk_report(spark: SparkSession, base: str) -> DataFrame:
+    """Share of members at high risk by region, age band, gender and subsidy."""
+    p = _p(spark, base)
+    return CP.cohort_risk_report(p.profile(), p.members_by_year())
+
+
+def gap_feed_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Contradictions between reported gaps and results computed from claims."""
+    p = _p(spark, base)
+    return CP.gap_feed_reconciliation(p.fact(), p.raw.raw_patient_safety_gaps)
+
+
+def intervention_effectiveness(spark: SparkSession, base: str) -> DataFrame:
+    """Recovery in the next year by kind of completed intervention, and without any."""
+    p = _p(spark, base)
+    return CP.intervention_effectiveness(p.fact(), p.interventions())
+
+
+def measure_update_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Contract results restated under the next year's measure definitions."""
+    p = _p(spark, base)
+    adherence = M.pdc_measure(p.members_by_year(), p.claims(), p.definitions(), list(YEARS))
+    return CP.measure_update_regression(p.summary(), adherence, p.definitions())
+
+
+FIRST_CONTACTS = """
+    SELECT contract_id, count(*) AS members, sum(open_gap_count) AS open_gaps, CAST(avg(overall_risk_score) AS double) AS mean_risk
+    FROM schema_gold.member_risk_profile
+    WHERE measurement_year = :year AND priority_tier = :tier AND intervention_count = 0
+    GROUP BY contract_id HAVING count(*) >= :smallest"""
+
+
+def run_sql_report(spark: SparkSession, base: str, statement: str = FIRST_CONTACTS, **values) -> DataFrame:
+    """The rows of an analyst's own SQL statement over the published tables, with values for its
+    placeholders.  By default: where high-risk members wait for a first intervention."""
+    J.publish_tables(spark, base)
+    if statement is FIRST_CONTACTS:
+        values = {"year": 2024, "tier": "HIGH", "smallest": 11} | values
+    return spark.sql(statement, args=values)
+
+
 # ---------------------------------------------------------------- definitions
 
 def measure_definition_lookup(spark: SparkSession, base: str, codes=D.DEFAULT_CODES,

@@ -82,6 +82,10 @@ REVIEW_DECISIONS = _schema(
     ("recommendation_type", S), ("status", S), ("notes", S), ("decided_by", S),
     ("decided_at", TS))
 
+RAW_PHARMACIES = _schema(
+    ("pharmacy_npi", S), ("pharmacy_name", S), ("dispensing_channel", S), ("state_code", S),
+    ("_load_timestamp", TS))
+
 DOCUMENTS = _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
 EMBEDDINGS = _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I))
@@ -99,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "agent_calls": AGENT_CALLS,
     "agent_audit_log": AGENT_AUDIT_LOG,
     "review_decisions": REVIEW_DECISIONS,
+    "raw_pharmacies": RAW_PHARMACIES,
     "documents": DOCUMENTS,
     "embeddings": EMBEDDINGS,
 }
