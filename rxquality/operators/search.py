@@ -64,38 +64,52 @@ def search_terms(chunks: DataFrame, corpora=CORPORA) -> DataFrame:
             .select("corpus", "chunk_id", "term", "term_count", "chunk_length"))
 
 
-def search_chunks(calls: DataFrame, chunks: DataFrame, doc_type: str | None = None,
-                  k: int = 5) -> DataFrame:
-    """Top ``k`` chunks per distinct question by BM25 (k1 1.2, b 0.75).
-
-    Each distinct query term counts once.  The corpus size and mean chunk
-    length are two scalars computed first; the scoring join is on ``term``, and
-    adaptive execution splits the partitions of hot terms.
-    """
-    postings = search_terms(chunks)
-    if doc_type is not None:
-        postings = postings.filter(F.col("corpus") == doc_type.strip().upper())
+def scored_postings(postings: DataFrame) -> DataFrame:
+    """(term, chunk_id, part): what a term adds to the BM25 score (k1 1.2, b 0.75) of a chunk that holds it,
+    in any question."""
     lengths = postings.select("chunk_id", "chunk_length").dropDuplicates(["chunk_id"])
     # Two corpus-wide scalars: the number of chunks and their mean length.
     stats = lengths.agg(F.count("*").alias("n"), F.avg("chunk_length").alias("avg")).first()
     n_chunks, avg_len = F.lit(float(stats["n"])), F.lit(float(stats["avg"] or 0.0))
     n_term = F.col("n_term")
     idf = (postings.groupBy("term").agg(F.count("*").alias("n_term"))
-           .select("term", F.log(F.lit(1.0) + (n_chunks - n_term + 0.5) / (n_term + 0.5))
-                   .alias("idf")))
-    queries = (calls.select(clean_text("message_text").alias("query_text"))
-               .filter(F.col("query_text").isNotNull()).distinct()
-               .select("query_text", F.explode(F.array_distinct(terms_of("query_text")))
-                       .alias("term")))
-    f = F.col("term_count").cast("double")
-    d = F.col("chunk_length").cast("double")
-    part = F.col("idf") * f * (BM25_K1 + 1) / (
-        f + BM25_K1 * (1 - BM25_B + BM25_B * d / avg_len))
-    scored = (queries.join(postings.select("chunk_id", "term", "term_count", "chunk_length"),
-                           "term")
-              .join(idf, "term")
-              .groupBy("query_text", "chunk_id").agg(F.sum(part).alias("score"))
-              .filter(F.col("score") > 0))
+           .select("term", F.log(F.lit(1.0) + (n_chunks - n_term + 0.5) / (n_term + 0.5)).alias("idf")))
+    f, d = F.col("term_count").cast("double"), F.col("chunk_length").cast("double")
+    part = F.col("idf") * f * (BM25_K1 + 1) / (f + BM25_K1 * (1 - BM25_B + BM25_B * d / avg_len))
+    return postings.join(idf, "term").select("term", "chunk_id", part.alias("part"))
+
+
+def best_chunks(questions: DataFrame, parts: DataFrame, k: int) -> DataFrame:
+    """(query_text, chunk_id, score): the ``k`` best chunks of each question and some more, with whole scores.
+
+    ``questions`` has a row for each different term.  The k-th best chunk of any single term bounds what
+    the k-th best chunk of the question scores.  Terms that can't reach that bound all together, mostly
+    the common ones, bring in no chunks of their own; they only add to chunks that another term found.
+    """
+    best = Window.partitionBy("term").orderBy(F.desc("part"), "chunk_id")
+    bounds = (parts.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= k)
+              .groupBy("term").agg(F.max("part").alias("most"), F.max(F.when(F.col("_place") == k, F.col("part"))).alias("kth")))
+    # A question has few terms.
+    terms = Window.partitionBy("query_text")
+    weaker = terms.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = (questions.join(bounds, "term").select(
+        "query_text", "term", (F.sum("most").over(weaker) >= F.coalesce(F.max("kth").over(terms), F.lit(0.0)) * (1 - 1e-9)).alias("brings")))
+    found = (marked.filter("brings").join(parts, "term").groupBy("query_text", "chunk_id").agg(F.sum("part").alias("score")))
+    rest = (found.select("query_text", "chunk_id").join(marked.filter("not brings"), "query_text")
+            .join(parts, ["term", "chunk_id"]).select("query_text", "chunk_id", F.col("part").alias("score")))
+    return found.unionByName(rest).groupBy("query_text", "chunk_id").agg(F.sum("score").alias("score"))
+
+
+def search_chunks(calls: DataFrame, chunks: DataFrame, doc_type: str | None = None,
+                  k: int = 5) -> DataFrame:
+    """Top ``k`` chunks per distinct question by BM25.  Each distinct query term counts once."""
+    postings = search_terms(chunks)
+    if doc_type is not None:
+        postings = postings.filter(F.col("corpus") == doc_type.strip().upper())
+    questions = (calls.select(clean_text("message_text").alias("query_text"))
+                 .filter(F.col("query_text").isNotNull()).distinct()
+                 .select("query_text", F.explode(F.array_distinct(terms_of("query_text"))).alias("term")))
+    scored = best_chunks(questions, scored_postings(postings), k).filter(F.col("score") > 0)
     w = Window.partitionBy("query_text").orderBy(F.col("score").desc(), "chunk_id")
     top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     doc_of = chunks.select("chunk_id", "doc_id").dropDuplicates(["chunk_id"])
