@@ -153,8 +153,12 @@ def known_groups(docs: DataFrame, groups: DataFrame, snapshot: Snapshot) -> Data
         keys = new.column("digest").to_numpy().view(np.uint64)
         return new.filter(pa.array(may_contain(filters.column("filter")[0].as_py(), keys))).select(["group_id", "digest"])
 
-    asked = groups.select("group_id", "digest", F.pmod("digest", F.lit(snapshot.buckets)).cast("int").alias("bucket"))
-    passed = asked.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(
+    # A large batch asks a small snapshot in several parts, each with a copy of the bucket's filter.
+    parts = -(-max(1, groups.count()) // (BUCKET_KEYS * snapshot.buckets))
+    asked = groups.select("group_id", "digest", F.pmod("digest", F.lit(snapshot.buckets)).cast("int").alias("bucket"),
+                          F.pmod(F.xxhash64("group_id"), F.lit(parts)).cast("int").alias("part"))
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    passed = asked.groupBy("bucket", "part").cogroup(filters.groupBy("bucket", "part")).applyInArrow(
         screen, "group_id long, digest long")
     old = snapshot.texts.select("digest", F.col("group_id").alias("known_id"), F.col("squeezed").alias("_old"))
     return (_squeezed(docs, passed).join(old, "digest").filter(F.col("squeezed") == F.col("_old"))

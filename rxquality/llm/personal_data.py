@@ -63,7 +63,7 @@ def find_plain(text: str) -> dict[str, list[Span]]:
 # ---------------------------------------------------------------- disguises
 
 # Letters of other scripts that look like Latin ones.
-_ALIKE = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁһΑΒΕΖΗΙΚΜΝΟΡΤΥΧοιν", "ABEKMHOPCTXaeopcyxijsdhABEZHIKMNOPTYXoiv"))
+_ALIKE = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁһΑΒΕΖΗΙΚΜΝΟΡΤΥΧαοινı", "ABEKMHOPCTXaeopcyxijsdhABEZHIKMNOPTYXaoivi"))
 _DASHES = "\u2010\u2011\u2012\u2013\u2014\u2212"
 _SPACES = "\u00a0\u2002\u2003\u2007\u2009\u202f\u3000"
 
@@ -83,8 +83,9 @@ def _plain_char(c: str) -> str:
     return wide if len(wide) == 1 and wide.isascii() else c
 
 
-# Characters beyond the Latin blocks, and no-break spaces, may be look-alikes.
-_FOREIGN = re.compile("[\u00a0\u0250-\U0010ffff]")
+# Characters beyond the Latin blocks, no-break spaces and the dotless i may be look-alikes.
+_FOREIGN = re.compile("[\u00a0\u00ad\u0131\u0250-\U0010ffff]")
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]+")
 _NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _NUMBER = "|".join(_NUMBERS)
 # Spelled digits in a row; separators between them stay out of the number.
@@ -153,6 +154,11 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
     else:
         new = text
     edits = _edits(new)
+    if not text.isascii():
+        # Invisible characters go, except where another edit covers them.
+        ends = [b for _, b, _ in edits]
+        unseen = [(*m.span(), "") for m in _INVISIBLE.finditer(new)]
+        edits = sorted(edits + [u for u in unseen if (k := bisect_right(ends, u[0])) == len(edits) or u[1] <= edits[k][0]])
     if not changed and not edits:
         return {}
     # Parts of the rewritten text: where each starts there and in the source, and whether it is an edit.
@@ -176,10 +182,11 @@ def find_disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Sp
 
     found = {}
     for kind, spans in find_plain("".join(out)).items():
+        begins = [c for c, _ in plain[kind]]
         back = ((source(a, False), source(b - 1, True)) for a, b in spans)
         found[kind] = [(a, b) for a, b in back
                        if bisect_right(changed, b - 1) > bisect_right(changed, a - 1)
-                       and not any(c <= a and b <= d for c, d in plain[kind])]
+                       and not ((k := bisect_right(begins, a)) and b <= plain[kind][k - 1][1])]
     return found
 
 

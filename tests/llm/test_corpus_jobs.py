@@ -104,12 +104,14 @@ def test_packed_integers_round_trip():
     assert (word_bpe.unpack(word_bpe.pack(numbers)[0]) == numbers).all()
 
 
-def test_exact_duplicates_match_grouping(docs, rows):
+@pytest.mark.parametrize("bucket", [100_000, 3])
+def test_exact_duplicates_match_grouping(docs, rows, bucket, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_KEYS", bucket)
     groups = {}
     for doc_id, text, *_ in rows:
         groups.setdefault(re.sub("[\x20\x09-\x0d]", "", text or ""), []).append((-len(text or ""), doc_id))
     expected = {doc_id: (min(g)[1], len(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for _, doc_id in g}
-    late = F.col("doc_id") % 2 == 1
+    late = F.col("doc_id") % (2 if bucket > 3 else 9) > 0  # a small snapshot, if buckets are small
     for row in exact_dedup.exact_duplicates(docs.filter(~late), docs.filter(late)).collect():
         assert (row.keep_id, row.group_size, row.text_sha256) == expected.pop(row.doc_id)
     assert not expected
@@ -213,7 +215,7 @@ def test_disguised_identifiers_keep_their_places():
 
 @pytest.mark.parametrize("kind, hidden", [
     # All addresses and numbers here are made up for the test.
-    ("email", "jоhn@example.com"), ("email", "john dot doe@example.com"), ("email", "john@mail.exаmple.com"),
+    ("email", "jo\u200bhn@example.com"), ("email", "jαne.smıth@example.com"), ("email", "jоhn@example.com"), ("email", "john dot doe@example.com"), ("email", "john@mail.exаmple.com"),
     *[("email", f"john {at} example.com") for at in ("[@]", "{at}", "<at>", "( at )", "[ at ]")],
     ("phone", "+1 415 five five five 0199"), ("phone", "+one 415 555 0199"), ("ip", "192 dot 168 dot one dot 1"),
     ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "one nine two.one six eight.one.one")])
