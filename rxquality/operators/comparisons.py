@@ -58,6 +58,38 @@ def cohort_risk_report(profile: DataFrame, members_y: DataFrame) -> DataFrame:
                   small | ((F.col("small") == 1) & (F.col("place") == 2)))
 
 
+def rate_change_drivers(fact: DataFrame) -> DataFrame:
+    """Each yearly change of a contract's measure rate, split into what members who stayed, joined and left did.
+
+    A result counts once for its own year and once as the past of the next, so both years of a member meet
+    by grouping, and the fact is never joined with itself."""
+    keys = ["contract_id", "measure_code", "measurement_year"]
+    result, absent = F.col("in_numerator"), F.lit(None).cast("boolean")
+    sides = F.explode(F.array(F.struct(F.col("measurement_year").alias("year"), result.alias("now"), absent.alias("before")),
+                              F.struct((F.col("measurement_year") + 1).alias("year"), absent.alias("now"), result.alias("before"))))
+    members = (fact.select("member_id", "contract_id", "measure_code", sides.alias("side"))
+               .groupBy("member_id", "contract_id", "measure_code", F.col("side.year").alias("measurement_year"))
+               .agg(F.max("side.now").alias("now"), F.max("side.before").alias("before")))
+    here, there = F.col("now").isNotNull(), F.col("before").isNotNull()
+    counts = members.groupBy(*keys).agg(
+        F.count("now").alias("rows_now"), F.count("before").alias("rows_before"),
+        F.count_if("now").alias("passed_now"), F.count_if("before").alias("passed_before"),
+        F.count_if(here & there).alias("stayers"), F.count_if(here & ~there).alias("joiners"), F.count_if(~here & there).alias("leavers"),
+        F.count_if(F.col("now") & there).alias("stayers_now"), F.count_if(F.col("before") & here).alias("stayers_before"))
+
+    def share(passed: str, rows: str) -> Column:
+        return F.when(F.col(rows) > 0, F.col(passed) / F.col(rows))
+
+    rates = counts.filter("rows_now > 0 and rows_before > 0").withColumns({
+        "rate": share("passed_now", "rows_now"), "prior_rate": share("passed_before", "rows_before"),
+        "stayed_now": share("stayers_now", "stayers"), "stayed_before": share("stayers_before", "stayers")}).withColumns({
+            "stayer_effect": F.col("stayed_now") - F.col("stayed_before"), "joiner_effect": F.col("rate") - F.col("stayed_now"),
+            "leaver_effect": F.col("stayed_before") - F.col("prior_rate")})
+    groups = ["stayers", "joiners", "leavers"]
+    small = [F.col(c).between(1, K_ANONYMITY - 1) for c in groups]
+    return _blank(rates, keys, [*groups, "prior_rate", "rate", "stayer_effect", "joiner_effect", "leaver_effect"], small[0] | small[1] | small[2])
+
+
 def gap_feed_reconciliation(fact: DataFrame, raw_gaps: DataFrame, years=M.DEFAULT_YEARS) -> DataFrame:
     """Members whose reported gap and measure result contradict each other, and how."""
     latest = (raw_gaps.filter(F.col("measure_code").isNotNull() & F.col("measurement_year").isin(*years))

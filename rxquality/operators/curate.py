@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_code, clean_text
@@ -65,26 +65,43 @@ MEMBER_COLUMNS = ["member_id", "contract_id", "plan_id", "state_code", "birth_ye
 CONTRACT_ID_RE = r"^H[0-9]{4}\z"
 
 
-def member_base(raw_members: DataFrame) -> DataFrame:
-    """Current, cleaned record per member, before any as-of dependent rule.
-
-    The latest load wins; codes are trimmed and upper-cased; a birth year
-    loaded as a full yyyymmdd date is cut to its year.
-    """
-    latest = latest_per_key(raw_members.drop("_source_system"), ["member_id"],
-                            ["_load_timestamp"])
+def _clean_enrollment() -> list[Column]:
+    """An enrollment record's columns: codes trimmed and upper-cased, and a birth year that was loaded
+    as a full yyyymmdd date cut to its year."""
     by = F.col("birth_year")
-    return latest.select(
-        "member_id",
+    return [
         clean_code("contract_id").alias("contract_id"),
-        "plan_id",
+        F.col("plan_id"),
         clean_code("state_code").alias("state_code"),
         F.when(by.between(10000000, 99999999), F.floor(by / 10000).cast("int"))
          .otherwise(by).alias("birth_year"),
         clean_code("gender_code").alias("gender_code"),
         clean_code("low_income_subsidy_code").alias("low_income_subsidy_code"),
-        "enrollment_start_date", "enrollment_end_date", "is_active",
-    )
+        F.col("enrollment_start_date"), F.col("enrollment_end_date"), F.col("is_active"),
+    ]
+
+
+def member_base(raw_members: DataFrame) -> DataFrame:
+    """Current, cleaned record per member, before any as-of dependent rule.  The latest load wins."""
+    latest = latest_per_key(raw_members.drop("_source_system"), ["member_id"],
+                            ["_load_timestamp"])
+    return latest.select("member_id", *_clean_enrollment())
+
+
+def enrollment_history(raw_members: DataFrame) -> DataFrame:
+    """Every version of each member's enrollment record, and from when until when it held.
+
+    Loads without a time are the oldest.  Of differing records with one load time the greatest counts;
+    loads that repeat the record before them start no version.  Rejected records are kept too.  A window
+    holds one member's different load times, not the rows loaded.
+    """
+    loads = (raw_members.select("member_id", "_load_timestamp", F.struct(*_clean_enrollment()).alias("record"))
+             .groupBy("member_id", "_load_timestamp").agg(F.max("record").alias("record")))
+    in_time = Window.partitionBy("member_id").orderBy(F.asc_nulls_first("_load_timestamp"))
+    changes = (loads.withColumn("_before", F.lag("record").over(in_time))
+               .filter(~F.col("record").eqNullSafe(F.col("_before"))))
+    return changes.select("member_id", F.row_number().over(in_time).alias("version"), F.col("_load_timestamp").alias("valid_from"),
+                          F.lead("_load_timestamp").over(in_time).alias("valid_to"), "record.*")
 
 
 def _member_rules(as_of_year: Column) -> Column:

@@ -363,6 +363,23 @@ def ddi_claim_overlaps(claims: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     return overlap_counts(a, b, ["member_id", "measurement_year"])
 
 
+def interacting_claims(anticoagulants: DataFrame, nsaids: DataFrame) -> DataFrame:
+    """Pairs of a member's claims whose supplies share a day, with the earliest such day.
+
+    Supplies meet month by month, and a pair counts in the month of its first shared day only, so fills
+    that lie years apart are never compared, whatever the number of claims under one member id."""
+    def supplies(claims: DataFrame, name: str) -> DataFrame:
+        last = F.date_add("fill_date", F.col("days_supply") - 1)
+        return claims.select("member_id", F.explode(F.sequence(F.trunc("fill_date", "month"), last, F.expr("interval 1 month"))).alias("month"),
+                             F.col("claim_id").alias(name), F.col("fill_date").alias(f"{name}_from"), last.alias(f"{name}_to"))
+
+    a, b = "anticoagulant_claim_id", "nsaid_claim_id"
+    first = F.greatest(f"{a}_from", f"{b}_from")
+    return (supplies(anticoagulants, a).join(supplies(nsaids, b), ["member_id", "month"])
+            .filter((F.col(a) != F.col(b)) & (first <= F.least(f"{a}_to", f"{b}_to")) & (F.trunc(first, "month") == F.col("month")))
+            .groupBy("member_id", a, b).agg(F.min(first).alias("first_shared_day")))
+
+
 def ddi_measure(members_y: DataFrame, claims: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     """Anticoagulant users whose supply overlapped an NSAID supply.  Lower is better."""
     per_claim = ddi_claim_overlaps(claims, years)

@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import decimal_units, ratio_half_up
 from ..functions.text import clean_code, clean_text
 from . import measures as M
-from .marts import hash_id
+from . import search as S
+from .marts import hash_id, star_rating
+from .ranking import rank_within
 
 # Recommendation types in rank order.
 RECOMMENDATION_ORDER = ("ESCALATE_CLINICAL", "MTM_REVIEW", "CMR", "PHARMACIST_CONSULT",
@@ -67,7 +70,7 @@ def formulary_alternatives(claims: DataFrame, raw_drugs: DataFrame, year: int =
                     F.size(alts).alias("alternative_count")))
 
 
-def _evidence_claims(claims: DataFrame, years) -> DataFrame:
+def evidence_claims(claims: DataFrame, years) -> DataFrame:
     """(member, code, year, claim_id) supporting each measure's flag."""
     scoped = claims.filter(F.col("measurement_year").isin(*[int(y) for y in years]))
     cls = F.col("therapeutic_class")
@@ -87,7 +90,7 @@ def flag_evidence(fact: DataFrame, claims: DataFrame, years=M.DEFAULT_YEARS) ->
     failing = fact.filter(~F.col("compliance_flag")).select(
         "member_id", "measure_code", "measurement_year", "measure_version")
     keys = ["member_id", "measure_code", "measurement_year"]
-    evidence = (_evidence_claims(claims, years).join(failing.select(*keys), keys, "left_semi")
+    evidence = (evidence_claims(claims, years).join(failing.select(*keys), keys, "left_semi")
                 .groupBy(*keys).agg(F.sort_array(F.collect_list("claim_id")).alias("ids")))
     ids = F.coalesce(F.col("ids"), F.array().cast("array<string>"))
     return (failing.join(evidence, keys, "left")
@@ -192,3 +195,80 @@ def apply_reviews(recs: DataFrame, decisions: DataFrame) -> DataFrame:
         F.col("_d.notes").alias("analyst_notes"),
         F.when(status == "ACTIONED", F.to_date("_d.decided_at")).alias("actioned_date"),
         F.coalesce("decision_count", F.lit(0)).cast("long").alias("decision_count"))
+
+
+# ---------------------------------------------------------------- where outreach pays
+
+def next_star_targets(summary: DataFrame, defs: DataFrame) -> DataFrame:
+    """Per contract, measure and year, the fewest further members that must pass for more stars
+    (``gaps_needed``), and the stars that they bring.
+
+    Solved from the cut points: rates are rounded half up to four places, so a cut of c ten-thousandths
+    is reached from (2c - 1) / 20000 of the members on, or up to just below (2c + 1) / 20000 where lower
+    is better.  The nearest cut not yet reached decides.
+    """
+    direction = M.current_definitions(defs).select("measure_code", "measurement_year", "star_rating_direction")
+    rows = (summary.filter(F.col("estimated_star_rating").isNotNull())
+            .join(direction, ["measure_code", "measurement_year"]))
+    members, passed, rate = F.col("denominator_count"), F.col("numerator_count"), F.col("measure_rate")
+    lower = clean_code("star_rating_direction") == "LOWER_IS_BETTER"
+    cuts = [F.col(f"stars_cut_point_{k}") for k in (2, 3, 4, 5)]
+
+    def missing(cut: Column) -> Column:
+        units = decimal_units(cut, 4)
+        fewer = F.when(rate > cut, passed + 1 - F.ceil(members * (units * 2 + 1) / 20000))
+        return F.when(lower, fewer).otherwise(F.when(rate < cut, F.ceil(members * (units * 2 - 1) / 20000) - passed))
+
+    rows = rows.withColumn("gaps_needed", F.least(*[missing(c) for c in cuts]))
+    then = F.when(lower, passed - F.col("gaps_needed")).otherwise(passed + F.col("gaps_needed"))
+    reached = star_rating(ratio_half_up(then, members, 4, 7), cuts, F.col("star_rating_direction"))
+    return (rows.filter(F.col("gaps_needed").isNotNull())
+            .select("contract_id", "measure_code", "measurement_year", "gaps_needed", reached.alias("target_star_rating")))
+
+
+def next_star_worklist(fact: DataFrame, summary: DataFrame, defs: DataFrame, year: int = 2024) -> DataFrame:
+    """The failing members to win back first, as many as each contract and measure needs for more stars.
+
+    Excluded members are not contacted; where the others are too few to reach more stars, none is listed."""
+    keys = ["contract_id", "measure_code", "measurement_year"]
+    failing = (fact.filter((F.col("measurement_year") == year) & ~F.col("compliance_flag") & ~F.col("excluded"))
+               .select(*keys, "member_id", "risk_score"))
+    targets = next_star_targets(summary.filter(F.col("measurement_year") == year), defs)
+    within_reach = (targets.join(failing.groupBy(*keys).agg(F.count("*").alias("_failing")), keys)
+                    .filter(F.col("gaps_needed") <= F.col("_failing")).drop("_failing"))
+    ranked = rank_within(failing.join(within_reach, keys), keys, [F.desc("risk_score"), F.asc("member_id")], "contact_rank")
+    return (ranked.filter(F.col("contact_rank") <= F.col("gaps_needed"))
+            .select(*keys, "contact_rank", "member_id", "risk_score", "gaps_needed", "target_star_rating"))
+
+
+def support_recommendations(recommendations: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The best plan policy passage for each recommendation, else the best clinical guidance, else NONE.
+
+    Passages are sought once for each type of recommendation, contract and year, not for each member."""
+    case = ["recommendation_type", "contract_id", "measurement_year"]
+    cases = recommendations.select(*case).distinct()
+    # A handful of types; each asks for its own words.
+    words = (cases.select("recommendation_type").distinct()
+             .select("recommendation_type", F.explode(F.array_distinct(S.terms_of(F.translate("recommendation_type", "_", " ")))).alias("term")))
+    # Summed in one order, so that equal passages tie.
+    total = F.aggregate(F.array_sort(F.collect_list("part")), F.lit(0.0), lambda a, x: a + x)
+    scored = (S.scored_postings(S.search_terms(chunks)).join(words, "term")
+              .groupBy("recommendation_type", "chunk_id").agg(total.alias("score")).filter("score > 0"))
+    kind = F.when(clean_code("doc_type") == "POLICY", "POLICY").when(clean_code("doc_type") == "CLINICAL_GUIDANCE", "GUIDANCE")
+    about = (chunks.dropDuplicates(["chunk_id"])
+             .select("chunk_id", "doc_id", "effective_year", kind.alias("support"),
+                     F.when(kind == "POLICY", clean_code("contract_id")).alias("_contract"))
+             .filter("support = 'GUIDANCE' or _contract is not null"))
+    first = F.struct(-F.col("score"), F.col("chunk_id"))
+    passage = F.struct("support", "chunk_id", "doc_id", "score")
+    best = (scored.join(about, "chunk_id").groupBy("recommendation_type", "support", "_contract", "effective_year")
+            .agg(F.min_by(passage, first).alias("passage")))
+    in_force = F.col("effective_year").isNull() | (F.col("effective_year") <= F.col("measurement_year"))
+    policy = cases.join(best.filter("support = 'POLICY'").withColumnRenamed("_contract", "contract_id"), ["recommendation_type", "contract_id"])
+    guidance = cases.join(best.filter("support = 'GUIDANCE'").drop("_contract"), "recommendation_type")
+    # Policy comes first, whatever the scores.
+    order = F.struct(F.col("passage.support") == "GUIDANCE", -F.col("passage.score"), F.col("passage.chunk_id"))
+    chosen = policy.unionByName(guidance).filter(in_force).groupBy(*case).agg(F.min_by("passage", order).alias("passage"))
+    return (recommendations.join(chosen, case, "left")
+            .select("recommendation_id", "member_id", "contract_id", "measurement_year", "recommendation_type",
+                    F.coalesce("passage.support", F.lit("NONE")).alias("support"), "passage.chunk_id", "passage.doc_id", "passage.score"))

@@ -56,6 +56,13 @@ def curate(spark: SparkSession, raw_base: str, schema: str = CURATED) -> list[st
     return [f"{schema}.{name}" for name in tables]
 
 
+def publish_enrollment_history(spark: SparkSession, raw_base: str, schema: str = CURATED) -> str:
+    """Publish every version of each member's enrollment record; returns the table's name."""
+    name = f"{schema}.enrollment_history"
+    load_table(C.enrollment_history(Pipeline.for_dir(spark, raw_base).raw.raw_members), name, replace=True)
+    return name
+
+
 def quarantine(spark: SparkSession, raw_base: str, schema: str = CURATED, as_of=C.DEFAULT_AS_OF) -> None:
     """Publish the members and claims that curation rejects, with the names of the failed rules."""
     raw = Pipeline.for_dir(spark, raw_base).raw

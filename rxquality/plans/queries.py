@@ -78,6 +78,11 @@ def enrollment_by_year(spark: SparkSession, base: str) -> DataFrame:
     return C.enrollment_by_year(_p(spark, base).raw.raw_members)
 
 
+def build_enrollment_history(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every version of each member's enrollment record with the time it held, and read it back."""
+    return spark.table(J.publish_enrollment_history(spark, base))
+
+
 # ---------------------------------------------------------------- measures
 
 def _year_claims(p: Pipeline, year: int) -> DataFrame:
@@ -275,6 +280,18 @@ def build_intervention_recommendations(spark: SparkSession, base: str) -> DataFr
     return _p(spark, base).recommendations()
 
 
+def support_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """The plan policy or clinical guidance passage that supports each recommended action, if there is one."""
+    p = _p(spark, base)
+    return O.support_recommendations(p.recommendations(), p.raw.raw_document_chunks)
+
+
+def next_star_worklist(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """The fewest failing members to win back for more stars, per contract and measure."""
+    p = _p(spark, base)
+    return O.next_star_worklist(p.fact(), p.summary(), p.definitions(), year)
+
+
 def apply_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Each recommendation with the status, notes and action date of its latest review."""
     p = _p(spark, base)
@@ -428,6 +445,18 @@ def governed_contract_summary(spark: SparkSession, base: str, role: str = "ANALY
         "measure_rate", "estimated_star_rating", "spec_confirmed")
 
 
+def member_audit_trail(spark: SparkSession, base: str, year: int = 2024, key: str = "audit-extract-key") -> DataFrame:
+    """Fills, gaps, interventions and decisions of each member with a failing result, in order."""
+    p = _p(spark, base)
+    return Gov.member_audit_trail(p.fact(), p.claims(), p.raw.raw_patient_safety_gaps, p.interventions(), p.raw.review_decisions, key, year)
+
+
+def deidentified_extract(spark: SparkSession, base: str, year: int = 2024, k: int = 11) -> DataFrame:
+    """Risk profiles of ``year`` without ids, in groups of at least ``k`` that share all personal attributes."""
+    p = _p(spark, base)
+    return Gov.deidentified_extract(p.profile().filter(F.col("measurement_year") == year), p.members_for(year), k)
+
+
 def tokenize_member_ids(spark: SparkSession, base: str,
                         key: str = "audit-extract-key") -> DataFrame:
     """Risk profiles with a keyed SHA-256 pseudonym instead of the member id."""
@@ -532,6 +561,11 @@ def intervention_effectiveness(spark: SparkSession, base: str) -> DataFrame:
     return CP.intervention_effectiveness(p.fact(), p.interventions())
 
 
+def rate_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Each yearly change of a contract's measure rate, by members who stayed, joined and left."""
+    return CP.rate_change_drivers(_p(spark, base).fact())
+
+
 def measure_update_regression(spark: SparkSession, base: str) -> DataFrame:
     """Contract results restated under the next year's measure definitions."""
     p = _p(spark, base)
@@ -689,6 +723,11 @@ def stream_ingest_claims(spark: SparkSession, base: str) -> DataFrame:
     return ST.stream_ingest_claims(spark, base)
 
 
+def stream_interaction_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Anticoagulant and NSAID claims that one member holds at the same time, from the claim stream."""
+    return ST.stream_interaction_alerts(spark, base)
+
+
 def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
     """Term tables kept current by the chunk stream."""
     return ST.stream_search_terms(spark, base)
@@ -730,6 +769,14 @@ def synthesize_sample_tables(spark: SparkSession, base: str, n_per_member: int =
     return out
 
 
+def synthesize_drug_reference(spark: SparkSession, base: str, packages: int | None = None, seed: int = 42) -> DataFrame:
+    """A sample drug reference with as many package codes as the claims have, spread over the listed drugs."""
+    raw = _p(spark, base).raw
+    if packages is None:
+        packages = raw.raw_pharmacy_claims.select(F.count_distinct("ndc")).first()[0]
+    return SY.spread_drug_reference(raw.raw_drug_reference, packages, seed)
+
+
 # ---------------------------------------------------------------- added reports
 
 def curation_quarantine_report(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

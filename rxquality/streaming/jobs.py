@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..operators import audit as AU
 from ..operators import curate as C
+from ..operators import measures as M
 from ..operators import search as S
 from ..functions.text import phi_issues
 from ..plans.pipeline import Pipeline, code_version
@@ -125,6 +127,15 @@ INGEST_COLUMNS = ["claim_id", "_load_timestamp", "member_id", "contract_id", "nd
                   "is_high_risk_elderly"]
 
 
+def _claim_check(spark: SparkSession, base: str, as_of: dt.date) -> Callable[[DataFrame], DataFrame]:
+    """Checks and enriches landed claim rows as curation does; ``failed_rules`` is empty for accepted ones."""
+    pipeline = Pipeline.for_dir(spark, base)
+    members = pipeline.members() if as_of == dt.date(2024, 12, 31) else C.curate_members(pipeline.raw.raw_members, as_of)
+    drugs = C.drug_dimension(pipeline.raw.raw_drug_reference)
+    return lambda rows: (C.check_claims_rows(rows.drop("_source_system"), members, as_of).join(drugs, "ndc", "left")
+                         .select(*INGEST_COLUMNS, "failed_rules"))
+
+
 def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
     """Continuous claim loading: check and enrich as curation does, quarantine failures, and append
     one row for each claim and load time to the landing table.
@@ -134,14 +145,10 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
     are all kept; curation picks the current version later.
     """
     job = _job_dir(spark, "ingest_claims", base)
-    pipeline = Pipeline.for_dir(spark, base)
-    members = pipeline.members() if as_of == dt.date(2024, 12, 31) else C.curate_members(pipeline.raw.raw_members, as_of)
-    drugs = C.drug_dimension(pipeline.raw.raw_drug_reference)
-    months = {"load_month": _month("_load_timestamp")}
+    check = _claim_check(spark, base, as_of)
 
     def checked(rows: DataFrame) -> DataFrame:
-        return (C.check_claims_rows(rows.drop("_source_system"), members, as_of).join(drugs, "ndc", "left")
-                .select(*INGEST_COLUMNS, "failed_rules").withColumns(months))
+        return check(rows).withColumn("load_month", _month("_load_timestamp"))
 
     schema = checked(_empty_source(spark, "raw_pharmacy_claims")).schema
     landing = Sink(spark, f"{job}/landing", T.StructType([f for f in schema if f.name != "failed_rules"]), "load_month")
@@ -167,6 +174,54 @@ def stream_ingest_claims(spark: SparkSession, base: str, as_of=dt.date(2024, 12,
     return landing.read().select(*INGEST_COLUMNS)
 
 
+# ---------------------------------------------------------------- interaction alerts
+
+ALERT_KEY = ["member_id", "anticoagulant_claim_id", "nsaid_claim_id"]
+SUPPLY = ["member_id", "claim_id", "therapeutic_class", "fill_date", "days_supply"]
+LONGEST_SUPPLY = 365
+
+
+def stream_interaction_alerts(spark: SparkSession, base: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
+    """Alert when an anticoagulant and an NSAID supply of one member share a day, as soon as both claims are in.
+
+    Each micro-batch is held against itself and the supplies kept from earlier ones, as far back as a
+    supply can reach.  Every accepted submission counts.  An alert is written with the batch that
+    completes its pair, and again only if a later submission moves its first shared day forward; readers see the earliest.
+    """
+    job = _job_dir(spark, "interaction_alerts", base)
+    check = _claim_check(spark, base, as_of)
+
+    def relevant(rows: DataFrame) -> DataFrame:
+        return (check(rows).filter((F.size("failed_rules") == 0) & F.col("therapeutic_class").isin(M.ANTICOAGULANT_CLASS, M.NSAID_CLASS))
+                .select(*SUPPLY).distinct().withColumn("fill_month", _month("fill_date")))
+
+    supplies = Sink(spark, f"{job}/supplies", relevant(_empty_source(spark, "raw_pharmacy_claims")).schema, "fill_month")
+    alerts = Sink(spark, f"{job}/alerts", T.StructType([*[T.StructField(c, T.StringType()) for c in ALERT_KEY],
+                                                        T.StructField("first_shared_day", T.DateType())]))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = relevant(batch).persist()
+        first, last = rows.agg(_month(F.date_sub(F.min("fill_date"), LONGEST_SUPPLY)),
+                               _month(F.date_add(F.max("fill_date"), LONGEST_SUPPLY))).first()
+        if first is not None:
+            old = supplies.read().filter((F.col(BATCH) < batch_id) & F.col("fill_month").between(first, last)).select(*SUPPLY)
+            new = rows.select(*SUPPLY).join(old, SUPPLY, "left_anti")
+
+            def of(claims: DataFrame, drug_class: str) -> DataFrame:
+                return claims.filter(F.col("therapeutic_class") == drug_class)
+
+            found = (M.interacting_claims(of(new, M.ANTICOAGULANT_CLASS), of(new.unionByName(old), M.NSAID_CLASS))
+                     .unionByName(M.interacting_claims(of(old, M.ANTICOAGULANT_CLASS), of(new, M.NSAID_CLASS)))
+                     .groupBy(*ALERT_KEY).agg(F.min("first_shared_day").alias("first_shared_day")))
+            known = (alerts.read().filter(F.col(BATCH) < batch_id).groupBy(*ALERT_KEY).agg(F.min("first_shared_day").alias("_known")))
+            alerts.write(found.join(known, ALERT_KEY, "left").filter("_known is null or first_shared_day < _known"), batch_id)
+            supplies.write(new.withColumn("fill_month", _month("fill_date")), batch_id)
+        rows.unpersist()
+
+    _run(read_table_stream(spark, base, "raw_pharmacy_claims"), process, job)
+    return alerts.read().groupBy(*ALERT_KEY).agg(F.min("first_shared_day").alias("first_shared_day"))
+
+
 # ---------------------------------------------------------------- search terms
 
 def stream_search_terms(spark: SparkSession, base: str) -> DataFrame:
