@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxquality.plans import queries as Q
 
@@ -43,3 +44,21 @@ def test_claim_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     text = plan_text(Q.open_gaps_topk(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_whole_claims_are_shuffled_once_however_many_members(spark, sf001):
+    from rxquality.operators import curate as C
+    from rxquality.sources.tables import RawTables
+
+    raw = RawTables(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many members to send around
+    try:
+        claims = C.latest_claims(raw.raw_pharmacy_claims)
+        unknown = C.unknown_members(raw.raw_pharmacy_claims, C.curate_members(raw.raw_members))
+        checked = C.curate_claims_checked(raw.raw_pharmacy_claims, F.broadcast(raw.raw_drug_reference), C.curate_members(raw.raw_members))
+        count = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                 for df in (claims, unknown, checked.accepted)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert count[2] == count[0] + count[1]
