@@ -62,3 +62,17 @@ def test_whole_claims_are_shuffled_once_however_many_members(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert count[2] == count[0] + count[1]
+
+
+def test_tasks_read_bounded_parts(spark):
+    from rxquality.session import apply_job_conf
+
+    key = "spark.sql.files.maxPartitionBytes"
+    given = spark.conf.get(key)
+    try:
+        for size, kept in (("128m", str(32 << 20)), ("1m", "1m")):
+            spark.conf.set(key, size)
+            apply_job_conf(spark)
+            assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.set(key, given)
