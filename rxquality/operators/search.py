@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,56 +126,92 @@ NEIGHBOUR_SCHEMA = T.StructType([
     T.StructField("cosine", T.DoubleType())])
 
 
-def _block_top_k(k: int):
-    def top_k(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "cosine": []})
-        for dim, q in queries.groupby("dim"):
-            c = candidates[candidates["dim"] == dim]
-            if c.empty:
-                continue
-            qm = np.vstack(q["vec"].to_numpy()).astype(np.float64)
-            cm = np.vstack(c["vec"].to_numpy()).astype(np.float64)
-            cos = (qm @ cm.T) / np.outer(q["norm"].to_numpy(), c["norm"].to_numpy())
-            qid, cid = q["id"].to_numpy(), c["id"].to_numpy()
-            cos[qid[:, None] == cid[None, :]] = -np.inf
-            take = min(k, len(cid))
-            for i in range(len(qid)):
-                row = cos[i]
-                # Highest cosine first, then the smaller id: exact tie-break.
-                order = np.lexsort((cid, -row))[:take]
-                keep = order[np.isfinite(row[order])]
-                out.append(pd.DataFrame({"query_id": qid[i], "neighbor_id": cid[keep],
-                                         "cosine": row[keep]}))
-        if not out:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "cosine": []})
-        return pd.concat(out, ignore_index=True)
-    return top_k
-
-
-def vector_search(embeddings: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
+BLOCK_ROWS = 32768
+
+
+def _matrices(vectors: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, vectors and norms by the vectors' length."""
+    out = {}
+    for dim in pc.unique(vectors["dim"]).to_pylist():
+        rows = vectors.filter(pc.equal(vectors["dim"], dim)).combine_chunks()
+        flat = pc.list_flatten(rows["vec"]).to_numpy().astype(np.float64)
+        out[dim] = rows["id"].to_numpy(), flat.reshape(-1, dim), rows["norm"].to_numpy()
+    return out
+
+
+def _kth_at_most(rough: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a value that at least ``k`` of its values reach: the k-th greatest of the maxima of 32 values
+    each, which is close to the k-th greatest value and much faster to find."""
+    m = rough.shape[1] // 32
+    if m >= 2 * k:
+        most = rough[:, :m].copy()
+        for i in range(1, 32):
+            np.maximum(most, rough[:, i * m:(i + 1) * m], out=most)
+        rough = most
+    place = max(rough.shape[1] - k, 0)
+    return np.partition(rough, place, axis=1)[:, place, None]
+
+
+def nearest(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The ``k`` nearest candidates of each query.
+
+    Products in single precision find what may be among the nearest, with room for their rounding error;
+    only those cosines are computed in double precision, pair by pair, so equal vectors tie exactly.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    others = _matrices(candidates)
+    for dim, (qid, qv, qn) in _matrices(queries).items():
+        if dim not in others:
+            continue
+        cid, cv, cn = others[dim]
+        near = (cv / cn[:, None]).astype(np.float32).T
+        slack = np.float32((dim + 8) * 2.0 ** -22)
+        same = np.isin(qid, cid)
+        step = max(1, (1 << 22) // len(cid))
+        for at in range(0, len(qid), step):
+            part = slice(at, at + step)
+            rough = (qv[part] / qn[part, None]).astype(np.float32) @ near
+            if same[part].any():
+                rough[qid[part, None] == cid] = -np.inf
+            least = np.maximum(_kth_at_most(rough, k) - slack, np.float32(-2))
+            q, c = np.divmod(np.flatnonzero(rough >= least), len(cid))
+            q += at
+            pairs = max(1, (1 << 23) // dim)
+            dots = [(qv[q[i:i + pairs]] * cv[c[i:i + pairs]]).sum(axis=1) for i in range(0, len(q), pairs)]
+            cosine = np.concatenate([np.empty(0), *dots]) / (qn[q] * cn[c])
+            # Highest cosine first, then the smaller id.
+            order = np.lexsort((cid[c], -cosine, q))
+            q, c, cosine = q[order], c[order], cosine[order]
+            best = np.arange(len(q)) - np.searchsorted(q, q) < k
+            found.append((qid[q[best]], cid[c[best]], cosine[best]))
+    return pa.table(dict(zip(NEIGHBOUR_SCHEMA.names, map(np.concatenate, zip(*found)))))
+
+
+def block_count(n: int) -> int:
+    """Into how many blocks ``n`` vectors go: enough to share the work, else as few as memory allows, as
+    each block is sent to every other one."""
+    return max(1, math.ceil(n / BLOCK_ROWS), min(8, math.ceil(n / 2048)))
+
+
+def vector_search(embeddings: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest neighbours of every non-zero vector by cosine.
 
-    Exact, without materialising pairs: vectors are hashed into B blocks, each
-    (query block, candidate block) pair is one task that multiplies two small
+    Exact, without materialising pairs: vectors are hashed into blocks, each
+    (query block, candidate block) pair is one group that multiplies two
     matrices with NumPy and keeps only its top ``k`` per query; a final
-    ``row_number() <= k`` merges the B partial lists.  B grows with the row
-    count so a block never exceeds ``block_rows`` vectors on average.
+    ``row_number() <= k`` merges the partial lists.
     """
-    v = embeddings.filter(F.col("embedding").isNotNull()).select(
-        F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vec"))
-    v = v.withColumn("dim", F.size("vec")).withColumn(
-        "norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x))) \
-        .filter(F.col("norm") > 0)
-    n = v.count()
-    blocks = max(1, math.ceil(n / block_rows))
+    v = embeddings.filter(F.col("embedding").isNotNull()).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
+    square = F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))
+    v = (v.withColumn("dim", F.size("vec")).withColumn("norm", F.sqrt(square))
+         .filter((F.col("norm") > 0) & (F.col("norm") < float("inf"))))
+    blocks = block_count(v.count())
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     q = v.withColumn("qb", block).withColumn("cb", F.explode(others))
     c = v.withColumn("cb", block).withColumn("qb", F.explode(others))
     partial = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-               .applyInPandas(_block_top_k(k), NEIGHBOUR_SCHEMA))
+               .applyInArrow(lambda left, right: nearest(k, left, right), NEIGHBOUR_SCHEMA))
     w = Window.partitionBy("query_id").orderBy(F.col("cosine").desc(), "neighbor_id")
     return (partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
