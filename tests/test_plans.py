@@ -64,13 +64,14 @@ def test_whole_claims_are_shuffled_once_however_many_members(spark, sf001):
     assert count[2] == count[0] + count[1]
 
 
-def test_tasks_read_bounded_parts(spark):
+@pytest.mark.parametrize("key, most", [("spark.sql.files.maxPartitionBytes", 32 << 20),
+                                       ("spark.sql.adaptive.advisoryPartitionSizeInBytes", 16 << 20)])
+def test_tasks_read_bounded_parts(spark, key, most):
     from rxquality.session import apply_job_conf
 
-    key = "spark.sql.files.maxPartitionBytes"
     given = spark.conf.get(key)
     try:
-        for size, kept in (("128m", str(32 << 20)), ("1m", "1m")):
+        for size, kept in (("128m", str(most)), ("1m", "1m")):
             spark.conf.set(key, size)
             apply_job_conf(spark)
             assert spark.conf.get(key) == kept
