@@ -64,6 +64,23 @@ def test_whole_claims_are_shuffled_once_however_many_members(spark, sf001):
     assert count[2] == count[0] + count[1]
 
 
+def test_no_task_holds_all_members_or_all_measures(spark, sf001):
+    from rxquality.operators import marts as MT
+    from rxquality.operators import outreach as O
+    from rxquality.plans.pipeline import YEARS, Pipeline
+
+    p = Pipeline.for_dir(spark, sf001)
+    fact = MT.build_measure_fact(p.members_by_year(), p.claims(), p.interventions(), p.raw.raw_patient_safety_gaps,
+                                 p.raw.member_exclusions, p.definitions(), YEARS)
+    for df in (fact, MT.build_member_risk_profile(p.fact(), p.interventions()),
+               O.build_recommendations(p.fact(), p.interventions(), p.claims())):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [member_id" in plan
+        assert "BroadcastHashJoin [member_id" not in plan
+    # Each of the five groups of measures ends with a shuffle of its own.
+    assert fact._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 5
+
+
 @pytest.mark.parametrize("key, most", [("spark.sql.files.maxPartitionBytes", 32 << 20),
                                        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", 16 << 20)])
 def test_tasks_read_bounded_parts(spark, key, most):
